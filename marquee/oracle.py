@@ -1,0 +1,8 @@
+"""DuckDB statements of what the catalogue queries return, used as an
+independent check of the Spark jobs.  Each statement reads views named after
+the input tables (film_catalog, film_batches, fetch_requests, api_responses).
+"""
+
+from __future__ import annotations
+
+ORACLE_SQL: dict[str, str] = {}
