@@ -119,3 +119,84 @@ def popularity_rating_points(m: DataFrame) -> DataFrame:
     """Scatter table: popularity and rating of rows with both, plus revenue for colour."""
     rows = complete_cases(m, ["vote_average", "popularity"])
     return rows.select("id", "popularity", "vote_average", "revenue_musd")
+
+
+# DuckDB statements of the chart distributions, over a view `film_catalog`.
+def _box_sql(source: str, keys: str, value: str) -> str:
+    return f"""
+WITH src AS ({source}),
+q AS (SELECT {keys}, count(*) AS n, quantile_cont({value}, 0.25) AS q1, quantile_cont({value}, 0.5) AS median,
+             quantile_cont({value}, 0.75) AS q3 FROM src GROUP BY {keys})
+SELECT {', '.join('q.' + k.strip() for k in keys.split(','))}, q.n, q.q1, q.median, q.q3,
+       least(q.q1, min(s.{value}) FILTER (WHERE s.{value} >= q.q1 - 1.5 * (q.q3 - q.q1))) AS whisker_lo,
+       greatest(q.q3, max(s.{value}) FILTER (WHERE s.{value} <= q.q3 + 1.5 * (q.q3 - q.q1))) AS whisker_hi,
+       count(*) FILTER (WHERE s.{value} < q.q1 - 1.5 * (q.q3 - q.q1) OR s.{value} > q.q3 + 1.5 * (q.q3 - q.q1))
+         AS n_outliers
+FROM q JOIN src s ON {' AND '.join(f's.{k.strip()} = q.{k.strip()}' for k in keys.split(','))}
+GROUP BY {', '.join('q.' + k.strip() for k in keys.split(','))}, q.n, q.q1, q.median, q.q3
+"""
+
+
+_ROI_TOKENS_SQL = """
+SELECT f.id, f.title, f.roi,
+       regexp_replace(string_split(f.genres, '|')[g.pos], '^\\s+|\\s+$', '', 'g') AS genre
+FROM film_catalog f,
+     LATERAL (SELECT unnest(generate_series(1, len(string_split(f.genres, '|')))) AS pos) g
+WHERE f.roi IS NOT NULL AND f.roi > 0 AND f.roi < 20
+"""
+
+_TOP_ROI_TOKENS_SQL = f"""
+SELECT * FROM ({_ROI_TOKENS_SQL}) WHERE genre IN (
+  SELECT genre FROM ({_ROI_TOKENS_SQL}) GROUP BY genre ORDER BY count(*) DESC, genre LIMIT 8)
+"""
+
+ROI_BOX_BY_GENRE_SQL = _box_sql(_TOP_ROI_TOKENS_SQL, "genre", "roi")
+
+ROI_GENRE_OUTLIERS_SQL = f"""
+WITH src AS ({_TOP_ROI_TOKENS_SQL}),
+q AS (SELECT genre, quantile_cont(roi, 0.25) AS q1, quantile_cont(roi, 0.75) AS q3 FROM src GROUP BY genre)
+SELECT s.genre, s.id, s.title, s.roi FROM src s JOIN q ON s.genre = q.genre
+WHERE s.roi < q.q1 - 1.5 * (q.q3 - q.q1) OR s.roi > q.q3 + 1.5 * (q.q3 - q.q1)
+"""
+
+BOX_BY_MOVIE_TYPE_SQL = _box_sql("""
+SELECT movie_type, measure, value FROM (
+  SELECT CASE WHEN belongs_to_collection IS NOT NULL THEN 'Franchise' ELSE 'Standalone' END AS movie_type,
+         revenue_musd, budget_musd, vote_average
+  FROM film_catalog
+  WHERE revenue_musd IS NOT NULL AND budget_musd IS NOT NULL AND vote_average IS NOT NULL)
+UNPIVOT (value FOR measure IN (revenue_musd, budget_musd, vote_average))
+""", "movie_type, measure", "value")
+
+RATING_HISTOGRAM_SQL = """
+WITH x AS (SELECT vote_average AS v FROM film_catalog WHERE vote_average IS NOT NULL),
+r AS (SELECT CASE WHEN min(v) = max(v) THEN min(v) - 0.5 ELSE min(v) END AS lo,
+             CASE WHEN min(v) = max(v) THEN max(v) + 0.5 ELSE max(v) END AS hi FROM x HAVING count(*) > 0),
+e AS (SELECT lo, (hi - lo) / 40 AS w FROM r),
+b AS (SELECT x.v, (SELECT count(*) FROM range(1, 40) t(i) WHERE x.v >= e.lo + t.i * e.w) AS bin FROM x, e)
+SELECT CAST(g.i AS INTEGER) AS bin, e.lo + g.i * e.w AS lo_edge, e.lo + (g.i + 1) * e.w AS hi_edge,
+       (SELECT count(*) FROM b WHERE b.bin = g.i) AS films
+FROM range(0, 40) g(i), e ORDER BY bin
+"""
+
+RATING_CENTER_SQL = """
+SELECT count(vote_average) AS films, avg(vote_average) AS mean_rating,
+       quantile_cont(vote_average, 0.5) AS median_rating FROM film_catalog
+"""
+
+POPULARITY_RATING_CORRELATION_SQL = """
+SELECT count(*) AS films,
+       CASE WHEN count(*) >= 2 AND var_pop(popularity) > 0 AND var_pop(vote_average) > 0
+            THEN corr(popularity, vote_average) END AS correlation
+FROM film_catalog WHERE popularity IS NOT NULL AND vote_average IS NOT NULL
+"""
+
+REVENUE_BUDGET_POINTS_SQL = """
+SELECT id, budget_musd, revenue_musd, release_year, CAST(vote_count AS DOUBLE) / 10 AS marker_size
+FROM film_catalog WHERE budget_musd IS NOT NULL AND revenue_musd IS NOT NULL
+"""
+
+POPULARITY_RATING_POINTS_SQL = """
+SELECT id, popularity, vote_average, revenue_musd
+FROM film_catalog WHERE vote_average IS NOT NULL AND popularity IS NOT NULL
+"""

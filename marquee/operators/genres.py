@@ -93,3 +93,40 @@ def genre_stats(m: DataFrame) -> DataFrame:
         round2(F.avg("revenue_musd")).alias("avg_revenue_musd"),
         round2(F.avg("popularity")).alias("avg_popularity"))
     return per_genre.orderBy(F.col("avg_revenue_musd").desc(), F.col("genre").asc())
+
+
+# DuckDB statements of the genre queries, over a view `film_catalog`.
+_TOKENS_SQL = """
+SELECT f.*, CAST(g.pos - 1 AS INTEGER) AS position,
+       regexp_replace(string_split(f.genres, '|')[g.pos], '^\\s+|\\s+$', '', 'g') AS genre
+FROM film_catalog f,
+     LATERAL (SELECT unnest(generate_series(1, len(string_split(f.genres, '|')))) AS pos) g
+"""
+
+FILM_GENRE_ROWS_SQL = f"SELECT id, position, genre FROM ({_TOKENS_SQL})"
+
+GENRE_COUNTS_SQL = f"""
+SELECT genre, count(*) AS films FROM ({_TOKENS_SQL}) GROUP BY genre ORDER BY films DESC, genre
+"""
+
+_PERF_TOKENS_SQL = (f"SELECT * FROM ({_TOKENS_SQL}) WHERE vote_average IS NOT NULL "
+                    "AND revenue_musd IS NOT NULL AND popularity IS NOT NULL")
+
+GENRE_PERFORMANCE_SQL = f"""
+WITH g AS (SELECT genre, count(*) AS films, avg(vote_average) AS avg_rating,
+                  avg(revenue_musd) AS avg_revenue_musd
+           FROM ({_PERF_TOKENS_SQL}) GROUP BY genre ORDER BY films DESC, genre LIMIT 10)
+SELECT genre, films, avg_rating, avg_revenue_musd,
+       CAST(row_number() OVER (ORDER BY films DESC, genre) AS INTEGER) AS films_rank,
+       CAST(row_number() OVER (ORDER BY avg_rating DESC, genre) AS INTEGER) AS rating_rank,
+       CAST(row_number() OVER (ORDER BY avg_revenue_musd DESC, genre) AS INTEGER) AS revenue_rank
+FROM g
+"""
+
+GENRE_STATS_SQL = f"""
+SELECT genre, count(*) AS films,
+       round_even(avg(vote_average) * 100, 0) / 100 AS avg_rating,
+       round_even(avg(revenue_musd) * 100, 0) / 100 AS avg_revenue_musd,
+       round_even(avg(popularity) * 100, 0) / 100 AS avg_popularity
+FROM ({_PERF_TOKENS_SQL}) GROUP BY genre ORDER BY avg_revenue_musd DESC, genre
+"""

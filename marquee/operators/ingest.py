@@ -127,3 +127,48 @@ def approx_unique_films(requests: DataFrame, rsd: float = 0.01) -> DataFrame:
     return requests.groupBy("list_name").agg(
         F.count(F.lit(1)).alias("requests"),
         F.approx_count_distinct("movie_id", rsd).cast("double").alias("unique_ids_estimate"))
+
+
+# DuckDB statements of the fetch-log queries, over views `fetch_requests` and `api_responses`.
+_CLASS_SQL = """CASE WHEN status = 200 THEN 'ok' WHEN status = 404 THEN 'not_found'
+  WHEN status = 429 AND attempt <= 5 THEN 'retry' WHEN status = 429 THEN 'exhausted' ELSE 'error' END"""
+
+FETCH_OUTCOMES_SQL = f"""
+WITH d AS (SELECT DISTINCT ON (response_id) *, {_CLASS_SQL} AS outcome FROM api_responses)
+SELECT movie_id, endpoint, count(*) AS responses, CAST(max(attempt) AS INTEGER) AS last_attempt,
+       CASE WHEN bool_or(outcome = 'ok') THEN 'ok'
+            ELSE arg_max(outcome, (attempt, fetched_at, response_id)) END AS outcome
+FROM d GROUP BY movie_id, endpoint
+"""
+
+_CHOSEN_SQL = """
+WITH ok AS (SELECT * FROM api_responses WHERE status = 200),
+det AS (SELECT movie_id, arg_max(body, (attempt, fetched_at, response_id)) AS body FROM ok
+        WHERE endpoint = 'details' GROUP BY movie_id),
+cre AS (SELECT movie_id, arg_max(body, (attempt, fetched_at, response_id)) AS body FROM ok
+        WHERE endpoint = 'credits' GROUP BY movie_id),
+landed AS (
+  SELECT det.movie_id, det.body AS details,
+         CASE WHEN json_valid(cre.body) AND json_type(cre.body) = 'OBJECT' THEN cre.body END AS credits
+  FROM det LEFT JOIN cre ON det.movie_id = cre.movie_id
+  WHERE det.movie_id IN (SELECT movie_id FROM fetch_requests)
+    AND json_valid(det.body) AND json_type(det.body) = 'OBJECT')
+"""
+
+LAND_FILMS_SQL = _CHOSEN_SQL + "SELECT movie_id, details, credits FROM landed"
+
+INGESTION_SUMMARY_SQL = _CHOSEN_SQL + """
+SELECT (SELECT count(*) FROM fetch_requests) AS requests,
+       (SELECT count(DISTINCT movie_id) FROM fetch_requests) AS unique_ids,
+       (SELECT count(*) - count(DISTINCT movie_id) FROM fetch_requests) AS duplicate_requests,
+       (SELECT count(*) FROM landed) AS landed
+"""
+
+RESUME_INGESTION_SQL = f"""
+WITH req AS (SELECT DISTINCT movie_id FROM fetch_requests),
+d AS (SELECT movie_id, bool_or({_CLASS_SQL} IN ('ok', 'not_found')) AS settled,
+             arg_max({_CLASS_SQL}, (attempt, fetched_at, response_id)) AS last
+      FROM api_responses WHERE endpoint = 'details' GROUP BY movie_id)
+SELECT req.movie_id, coalesce(d.last, 'unfetched') AS reason
+FROM req LEFT JOIN d ON req.movie_id = d.movie_id WHERE NOT coalesce(d.settled, false)
+"""

@@ -83,3 +83,35 @@ def stale_line_copies(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("copies"),
         F.count_distinct("batch_file").alias("batch_files"))
     return grouped.filter(F.col("copies") > 1).select("first_line_id", "copies", "batch_files")
+
+
+# DuckDB statements of the upkeep queries.
+DEDUPE_FILMS_SQL = """
+SELECT * EXCLUDE (_rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY vote_count DESC NULLS LAST, popularity DESC NULLS LAST,
+    title NULLS FIRST, tagline NULLS FIRST, release_date NULLS FIRST, genres NULLS FIRST,
+    belongs_to_collection NULLS FIRST, original_language NULLS FIRST, budget_musd NULLS FIRST,
+    revenue_musd NULLS FIRST, production_companies NULLS FIRST, production_countries NULLS FIRST,
+    vote_count NULLS FIRST, vote_average NULLS FIRST, popularity NULLS FIRST, runtime NULLS FIRST,
+    overview NULLS FIRST, spoken_languages NULLS FIRST, poster_path NULLS FIRST, "cast" NULLS FIRST,
+    cast_size NULLS FIRST, director NULLS FIRST, crew_size NULLS FIRST, profit NULLS FIRST, roi NULLS FIRST,
+    release_year NULLS FIRST) AS _rn
+  FROM film_catalog) WHERE _rn = 1
+"""
+
+POPULATED_FILMS_SQL = """
+SELECT * FROM film_catalog WHERE
+  (title IS NOT NULL)::INT + (tagline IS NOT NULL)::INT + (release_date IS NOT NULL)::INT
+  + (genres IS NOT NULL)::INT + (belongs_to_collection IS NOT NULL)::INT + (original_language IS NOT NULL)::INT
+  + (budget_musd IS NOT NULL)::INT + (revenue_musd IS NOT NULL)::INT + (production_companies IS NOT NULL)::INT
+  + (production_countries IS NOT NULL)::INT + (vote_count IS NOT NULL)::INT + (vote_average IS NOT NULL)::INT
+  + (popularity IS NOT NULL)::INT + (runtime IS NOT NULL)::INT + (overview IS NOT NULL)::INT
+  + (spoken_languages IS NOT NULL)::INT + (poster_path IS NOT NULL)::INT + ("cast" IS NOT NULL)::INT
+  + (cast_size IS NOT NULL)::INT + (director IS NOT NULL)::INT + (crew_size IS NOT NULL)::INT
+  + (profit IS NOT NULL)::INT + (roi IS NOT NULL)::INT + (release_year IS NOT NULL)::INT >= 10
+"""
+
+STALE_LINE_COPIES_SQL = """
+SELECT min(line_id) AS first_line_id, count(*) AS copies, count(DISTINCT batch_file) AS batch_files
+FROM film_batches WHERE length(line) > 0 GROUP BY line HAVING count(*) > 1
+"""

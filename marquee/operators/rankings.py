@@ -127,3 +127,61 @@ def find_films(m: DataFrame, genres: Sequence[str] = (), cast: Sequence[str] = (
     """General search by required genres, cast members and director, ordered by id."""
     cols = ["id", "title", "genres", "cast", "director", "vote_average", "release_year"]
     return match_films(m, genres, cast, director).select(*cols).orderBy(*tie_break(cols))
+
+
+# DuckDB statements of the rankings and searches, over a view `film_catalog`.
+def _top_sql(key: str, descending: bool, cols: str, where: str = "", secondary: str = "",
+             select_extra: str = "", k: int = 5) -> str:
+    direction = "DESC" if descending else "ASC"
+    ties = ", ".join(f"{c} ASC NULLS FIRST" for c in cols.split(", ") if c != key)
+    order = f"{key} {direction}{secondary}, {ties}"
+    cond = f"{key} IS NOT NULL" + (f" AND {where}" if where else "")
+    return (f"SELECT CAST(row_number() OVER (ORDER BY {order}) AS INTEGER) AS rank, {cols} "
+            f"FROM (SELECT *{select_extra} FROM film_catalog WHERE {cond}) "
+            f"QUALIFY rank <= {k} ORDER BY rank")
+
+
+_ROI_PCT = ", CASE WHEN roi <> 0 THEN (roi - 1) * 100 ELSE 0.0 END AS roi_pct"
+
+HIGHEST_REVENUE_SQL = _top_sql("revenue_musd", True, "id, title, revenue_musd, release_year")
+HIGHEST_PROFIT_SQL = _top_sql("profit", True, "id, title, profit, budget_musd, revenue_musd")
+LOWEST_PROFIT_SQL = _top_sql("profit", False, "id, title, profit, budget_musd")
+HIGHEST_ROI_SQL = _top_sql("roi", True, "id, title, roi, roi_pct, budget_musd", "budget_musd >= 10",
+                           select_extra=_ROI_PCT)
+LOWEST_ROI_SQL = _top_sql("roi", False, "id, title, roi, roi_pct, budget_musd", "budget_musd >= 10",
+                          select_extra=_ROI_PCT)
+MOST_VOTED_SQL = _top_sql("vote_count", True, "id, title, vote_count, vote_average")
+HIGHEST_RATED_SQL = _top_sql("vote_average", True, "id, title, vote_average, vote_count", "vote_count >= 10",
+                             secondary=", vote_count DESC")
+LOWEST_RATED_SQL = _top_sql("vote_average", False, "id, title, vote_average, vote_count", "vote_count >= 10",
+                            secondary=", vote_count ASC")
+MOST_POPULAR_SQL = _top_sql("popularity", True, "id, title, popularity, release_year")
+
+PREVIEW_FILMS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY id, title NULLS FIRST, tagline NULLS FIRST, release_date NULLS FIRST,
+  genres NULLS FIRST, belongs_to_collection NULLS FIRST, original_language NULLS FIRST, budget_musd NULLS FIRST,
+  revenue_musd NULLS FIRST, production_companies NULLS FIRST, production_countries NULLS FIRST,
+  vote_count NULLS FIRST, vote_average NULLS FIRST, popularity NULLS FIRST, runtime NULLS FIRST,
+  overview NULLS FIRST, spoken_languages NULLS FIRST, poster_path NULLS FIRST, "cast" NULLS FIRST,
+  cast_size NULLS FIRST, director NULLS FIRST, crew_size NULLS FIRST, profit NULLS FIRST, roi NULLS FIRST,
+  release_year NULLS FIRST) AS INTEGER) AS rank, *
+FROM film_catalog QUALIFY rank <= 3 ORDER BY rank
+"""
+
+SEARCH_GENRES_ACTOR_SQL = """
+SELECT id, title, vote_average, release_year, genres FROM film_catalog
+WHERE contains(genres, 'Science Fiction') AND contains(genres, 'Action') AND contains("cast", 'Mara Quillfeather')
+ORDER BY vote_average DESC NULLS LAST, id
+"""
+
+SEARCH_ACTOR_DIRECTOR_SQL = """
+SELECT id, title, release_year, runtime, vote_average FROM film_catalog
+WHERE contains("cast", 'Mara Quillfeather') AND director = 'Oskar Dellavine'
+ORDER BY runtime ASC NULLS FIRST, id
+"""
+
+FIND_FILMS_SQL = """
+SELECT id, title, genres, "cast", director, vote_average, release_year FROM film_catalog
+WHERE contains(genres, 'Science Fiction') AND contains(genres, 'Action') AND contains("cast", 'Mara Quillfeather')
+ORDER BY id
+"""

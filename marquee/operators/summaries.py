@@ -197,3 +197,91 @@ def year_partition_counts(m: DataFrame) -> DataFrame:
     """Rows per release year, NULL year included as its own row."""
     return (m.groupBy("release_year").agg(F.count(F.lit(1)).alias("films"))
             .orderBy(F.col("release_year").asc_nulls_first()))
+
+
+# DuckDB statements of the summaries, over a view `film_catalog`.
+GENERAL_STATS_SQL = """
+SELECT count(*) AS films, coalesce(avg(budget_musd), 0) AS avg_budget_musd,
+       coalesce(avg(revenue_musd), 0) AS avg_revenue_musd, coalesce(avg(vote_average), 0) AS avg_rating
+FROM film_catalog
+"""
+
+CATALOG_OVERVIEW_SQL = """
+SELECT count(*) AS films, CAST(min(release_year) AS INTEGER) AS first_year,
+       CAST(max(release_year) AS INTEGER) AS last_year,
+       count(belongs_to_collection) AS franchise_films, count(*) - count(belongs_to_collection) AS standalone_films,
+       avg(vote_average) AS avg_rating, quantile_cont(budget_musd, 0.5) AS median_budget_musd,
+       quantile_cont(revenue_musd, 0.5) AS median_revenue_musd
+FROM film_catalog
+"""
+
+MOVIE_TYPE_COUNTS_SQL = """
+SELECT 'Franchise' AS movie_type, count(belongs_to_collection) AS films FROM film_catalog
+UNION ALL
+SELECT 'Standalone', count(*) - count(belongs_to_collection) FROM film_catalog
+"""
+
+FRANCHISE_VS_STANDALONE_SQL = """
+SELECT movie_type, count(*) AS films, avg(revenue_musd) AS avg_revenue_musd,
+       list_sort(list(roi) FILTER (WHERE roi IS NOT NULL))[greatest(CAST(ceil(count(roi) / 2) AS BIGINT), 1)]
+         AS median_roi,
+       avg(budget_musd) AS avg_budget_musd, avg(popularity) AS avg_popularity, avg(vote_average) AS avg_rating
+FROM (SELECT *, CASE WHEN belongs_to_collection IS NOT NULL THEN 'Franchise' ELSE 'Standalone' END AS movie_type
+      FROM film_catalog)
+GROUP BY movie_type
+"""
+
+FRANCHISE_VS_STANDALONE_COMPLETE_SQL = """
+WITH t AS (SELECT * FROM (VALUES ('Franchise'), ('Standalone')) v(movie_type)),
+r AS (SELECT CASE WHEN belongs_to_collection IS NOT NULL THEN 'Franchise' ELSE 'Standalone' END AS movie_type, *
+      FROM film_catalog
+      WHERE revenue_musd IS NOT NULL AND budget_musd IS NOT NULL AND vote_average IS NOT NULL)
+SELECT t.movie_type, count(r.movie_type) AS films, avg(revenue_musd) AS avg_revenue_musd,
+       avg(budget_musd) AS avg_budget_musd, avg(vote_average) AS avg_rating, avg(popularity) AS avg_popularity
+FROM t LEFT JOIN r ON t.movie_type = r.movie_type GROUP BY t.movie_type
+"""
+
+TOP_FRANCHISES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY round(total_revenue_musd, 6) DESC NULLS LAST, collection) AS INTEGER)
+         AS rank, *
+FROM (SELECT belongs_to_collection AS collection, count(*) AS films, sum(budget_musd) AS total_budget_musd,
+             avg(budget_musd) AS mean_budget_musd, sum(revenue_musd) AS total_revenue_musd,
+             avg(revenue_musd) AS mean_revenue_musd, avg(vote_average) AS mean_rating
+      FROM film_catalog WHERE belongs_to_collection IS NOT NULL
+      GROUP BY belongs_to_collection HAVING count(*) >= 2)
+QUALIFY rank <= 10 ORDER BY rank
+"""
+
+
+def _directors_sql(where: str) -> str:
+    return f"""
+SELECT CAST(row_number() OVER (ORDER BY round(total_revenue_musd, 6) DESC NULLS LAST, director) AS INTEGER)
+         AS rank, *
+FROM (SELECT coalesce(director, 'Unknown') AS director, count(*) AS films,
+             sum(revenue_musd) AS total_revenue_musd, avg(vote_average) AS mean_rating
+      FROM film_catalog WHERE coalesce(director, 'Unknown') <> 'Unknown' {where}
+      GROUP BY 1)
+QUALIFY rank <= 10 ORDER BY rank
+"""
+
+
+TOP_DIRECTORS_SQL = _directors_sql("")
+TOP_DIRECTORS_WITH_REVENUE_SQL = _directors_sql("AND revenue_musd IS NOT NULL")
+
+DIRECTOR_REVENUE_IN_GENRE_SQL = """
+SELECT coalesce(director, 'Unknown') AS director, coalesce(sum(revenue_musd), 0) AS total_revenue_musd
+FROM film_catalog WHERE contains(genres, 'Action')
+GROUP BY 1 ORDER BY total_revenue_musd DESC, director
+"""
+
+YEARLY_TRENDS_SQL = """
+SELECT release_year, avg(revenue_musd) AS avg_revenue_musd, avg(budget_musd) AS avg_budget_musd,
+       avg(revenue_musd) - avg(budget_musd) AS profit_musd
+FROM film_catalog
+WHERE release_year IS NOT NULL AND revenue_musd IS NOT NULL AND budget_musd IS NOT NULL
+GROUP BY release_year ORDER BY release_year
+"""
+
+YEAR_PARTITION_COUNTS_SQL = """
+SELECT release_year, count(*) AS films FROM film_catalog GROUP BY release_year ORDER BY release_year NULLS FIRST
+"""

@@ -1,8 +1,68 @@
-"""DuckDB statements of what the catalogue queries return, used as an
-independent check of the Spark jobs.  Each statement reads views named after
-the input tables (film_catalog, film_batches, fetch_requests, api_responses).
+"""DuckDB statements of what the catalogue and fetch-log queries return, used
+as an independent check of the Spark jobs.  Each statement reads views named
+after the input tables (film_catalog, film_batches, fetch_requests,
+api_responses) and lives beside the operator it describes.
 """
 
 from __future__ import annotations
 
-ORACLE_SQL: dict[str, str] = {}
+from marquee.operators import distributions as D
+from marquee.operators import genres as G
+from marquee.operators import ingest as I
+from marquee.operators import maintenance as M
+from marquee.operators import rankings as R
+from marquee.operators import summaries as S
+
+ORACLE_SQL: dict[str, str] = {
+    "highest_revenue": R.HIGHEST_REVENUE_SQL,
+    "highest_profit": R.HIGHEST_PROFIT_SQL,
+    "lowest_profit": R.LOWEST_PROFIT_SQL,
+    "highest_roi": R.HIGHEST_ROI_SQL,
+    "lowest_roi": R.LOWEST_ROI_SQL,
+    "most_voted": R.MOST_VOTED_SQL,
+    "highest_rated": R.HIGHEST_RATED_SQL,
+    "lowest_rated": R.LOWEST_RATED_SQL,
+    "most_popular": R.MOST_POPULAR_SQL,
+    "preview_films": R.PREVIEW_FILMS_SQL,
+    "search_genres_actor": R.SEARCH_GENRES_ACTOR_SQL,
+    "search_actor_director": R.SEARCH_ACTOR_DIRECTOR_SQL,
+    "find_films": R.FIND_FILMS_SQL,
+    "general_stats": S.GENERAL_STATS_SQL,
+    "catalog_overview": S.CATALOG_OVERVIEW_SQL,
+    "movie_type_counts": S.MOVIE_TYPE_COUNTS_SQL,
+    "franchise_vs_standalone": S.FRANCHISE_VS_STANDALONE_SQL,
+    "franchise_vs_standalone_complete": S.FRANCHISE_VS_STANDALONE_COMPLETE_SQL,
+    "top_franchises": S.TOP_FRANCHISES_SQL,
+    "top_directors": S.TOP_DIRECTORS_SQL,
+    "top_directors_with_revenue": S.TOP_DIRECTORS_WITH_REVENUE_SQL,
+    "director_revenue_in_genre": S.DIRECTOR_REVENUE_IN_GENRE_SQL,
+    "yearly_trends": S.YEARLY_TRENDS_SQL,
+    "year_partition_counts": S.YEAR_PARTITION_COUNTS_SQL,
+    "film_genre_rows": G.FILM_GENRE_ROWS_SQL,
+    "genre_counts": G.GENRE_COUNTS_SQL,
+    "genre_performance": G.GENRE_PERFORMANCE_SQL,
+    "genre_stats": G.GENRE_STATS_SQL,
+    "roi_box_by_genre": D.ROI_BOX_BY_GENRE_SQL,
+    "roi_genre_outliers": D.ROI_GENRE_OUTLIERS_SQL,
+    "box_by_movie_type": D.BOX_BY_MOVIE_TYPE_SQL,
+    "rating_histogram": D.RATING_HISTOGRAM_SQL,
+    "rating_center": D.RATING_CENTER_SQL,
+    "popularity_rating_correlation": D.POPULARITY_RATING_CORRELATION_SQL,
+    "revenue_budget_points": D.REVENUE_BUDGET_POINTS_SQL,
+    "popularity_rating_points": D.POPULARITY_RATING_POINTS_SQL,
+    "dedupe_films": M.DEDUPE_FILMS_SQL,
+    "populated_films": M.POPULATED_FILMS_SQL,
+    "stale_line_copies": M.STALE_LINE_COPIES_SQL,
+    "fetch_outcomes": I.FETCH_OUTCOMES_SQL,
+    "land_films": I.LAND_FILMS_SQL,
+    "ingestion_summary": I.INGESTION_SUMMARY_SQL,
+    "resume_ingestion": I.RESUME_INGESTION_SQL,
+}
+
+# Queries whose row order is part of the answer.
+ORDERED = frozenset({
+    "highest_revenue", "highest_profit", "lowest_profit", "highest_roi", "lowest_roi", "most_voted",
+    "highest_rated", "lowest_rated", "most_popular", "preview_films", "search_genres_actor",
+    "search_actor_director", "find_films", "top_franchises", "top_directors", "top_directors_with_revenue",
+    "director_revenue_in_genre", "yearly_trends", "genre_counts", "genre_stats", "rating_histogram",
+})

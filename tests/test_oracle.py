@@ -1,0 +1,23 @@
+"""Every query with a DuckDB statement returns the same rows as DuckDB, on the
+regular tables and on the small tables with nulls, repeats and repeated keys."""
+
+import pytest
+
+import marquee.queries as Q
+from marquee.oracle import ORACLE_SQL, ORDERED
+from tests.conftest import data_dir
+from tests.oracle_compare import duck_rows, rows_equal
+
+SCALES = ("sf0.01", "odd")
+
+
+@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_query_matches_duckdb(spark, name, scale):
+    base = data_dir(scale)
+    df = getattr(Q, name)(spark, base)
+    cols, expected = duck_rows(base, ORACLE_SQL[name])
+    assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
+    got = [tuple(r) for r in df.collect()]
+    ok, why = rows_equal(got, expected, ordered=name in ORDERED, tol=1e-7)
+    assert ok, why
