@@ -25,6 +25,9 @@ from marquee.session import new_run_dir
 from marquee.sources.catalog import read_catalog, write_catalog
 from marquee.sources.landing import parse_film_lines, read_raw, write_landing
 from marquee.sources.tables import load_table
+from marquee.streaming import catalog_stream as CS
+from marquee.streaming import fetch_stream as FS
+from marquee.streaming import snapshot_stream as SS
 
 
 def _catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -297,3 +300,30 @@ def popularity_rating_correlation(spark: SparkSession, base: str) -> DataFrame:
     return D.popularity_rating_correlation(_catalog(spark, base))
 
 
+
+
+# Streaming -------------------------------------------------------------------
+
+def stream_build_catalog(spark: SparkSession, base: str) -> DataFrame:
+    """Run the streaming cleaning job over the landed lines until caught up; return the appended rows."""
+    run = new_run_dir(spark, "stream-catalog")
+    lines = CS.read_line_stream(spark, base, glob="film_batches.parquet")
+    for q in CS.start_catalog_stream(lines, f"{run}/catalog", f"{run}/quarantine", f"{run}/checkpoints"):
+        q.awaitTermination()
+    return read_catalog(spark, f"{run}/catalog")
+
+
+def stream_fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Run the streaming response counts until caught up; return the current counts."""
+    run = new_run_dir(spark, "stream-outcomes")
+    responses = FS.read_response_stream(spark, base, glob="api_responses.parquet")
+    FS.start_outcome_stream(responses, f"{run}/counts", f"{run}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{run}/counts")
+
+
+def stream_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
+    """Run the streaming snapshot job until caught up; return the current snapshot table."""
+    run = new_run_dir(spark, "stream-snapshot")
+    lines = CS.read_line_stream(spark, base, glob="film_batches.parquet")
+    SS.start_snapshot_stream(lines, f"{run}/snapshot", f"{run}/checkpoint").awaitTermination()
+    return SS.current_snapshot(spark, f"{run}/snapshot")
