@@ -14,6 +14,7 @@ from marquee.operators import distributions as D
 from marquee.operators import genres as G
 from marquee.operators import ingest as I
 from marquee.operators import maintenance as M
+from marquee.operators import predict as P
 from marquee.operators import rankings as R
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
@@ -302,6 +303,11 @@ def popularity_rating_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 
 
+def predict_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Fit the revenue model on the catalogue and predict every film's revenue."""
+    return P.predict_revenue(_catalog(spark, base))
+
+
 # Streaming -------------------------------------------------------------------
 
 def stream_build_catalog(spark: SparkSession, base: str) -> DataFrame:
