@@ -6,6 +6,11 @@ one task, and over an unpartitioned window sends the whole table there.
 `sorted_positions` instead range-partitions on (group, sort keys), so a hot
 group is split across many tasks, and derives each row's position from
 per-partition counts: one range shuffle plus a tiny aggregate.
+
+The counts and the rows must see the same physical partitions, so the
+range-partitioned, tagged rows are written once with a reliable checkpoint
+(to the session's checkpoint folder) and both read that copy.  This also
+cuts the lineage, so a lost executor never recomputes a different split.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.session import work_root
+
 POSITION = "_pos"
 
 
@@ -31,6 +38,8 @@ def sorted_positions(df: DataFrame, order: Sequence[Column], keys: Sequence[str]
               .sortWithinPartitions(*sort)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), 33)))
+    work_root(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     stats = tagged.groupBy("_part", *keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     before = Window.partitionBy(*keys).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
