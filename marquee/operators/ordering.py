@@ -33,8 +33,11 @@ def sorted_positions(df: DataFrame, order: Sequence[Column], keys: Sequence[str]
     group) pair, so it is bounded by partitions + groups; use this kernel for
     groupings with a bounded number of groups.
     """
-    sort = [F.col(k).asc() for k in keys] + list(order)
-    tagged = (df.repartitionByRange(*sort)
+    # A unique last sort key lets the range partitioner split runs of equal
+    # keys (one hot value, or many copies of one row) across tasks.
+    salted = df.withColumn("_salt", F.monotonically_increasing_id())
+    sort = [F.col(k).asc() for k in keys] + list(order) + [F.col("_salt").asc()]
+    tagged = (salted.repartitionByRange(*sort)
               .sortWithinPartitions(*sort)
               .withColumn("_mid", F.monotonically_increasing_id())
               .withColumn("_part", F.shiftright(F.col("_mid"), 33)))
@@ -54,11 +57,6 @@ def sorted_positions(df: DataFrame, order: Sequence[Column], keys: Sequence[str]
     return joined.select(*[tagged[c] for c in df.columns], pos)
 
 
-def group_sizes(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows per group (one row per group present), pre-aggregated map-side."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[str],
           rank_col: str = "rank") -> DataFrame:
     """The first `k` rows in `order`, numbered from 1 in `rank_col`.

@@ -182,6 +182,6 @@ ORDER BY runtime ASC NULLS FIRST, id
 
 FIND_FILMS_SQL = """
 SELECT id, title, genres, "cast", director, vote_average, release_year FROM film_catalog
-WHERE contains(genres, 'Science Fiction') AND contains(genres, 'Action') AND contains("cast", 'Mara Quillfeather')
-ORDER BY id
+ORDER BY id, title NULLS FIRST, genres NULLS FIRST, "cast" NULLS FIRST, director NULLS FIRST,
+         vote_average NULLS FIRST, release_year NULLS FIRST
 """

@@ -6,6 +6,7 @@ Each table is computed and written by Spark; only its row count comes back.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,13 +29,20 @@ CHARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def write_charts(m: DataFrame, out_root: str, mode: str = "overwrite") -> dict[str, str]:
-    """Compute and store every chart table under `out_root/<name>`; returns name -> path."""
-    paths = {}
-    for name, fn in CHARTS.items():
-        path = f"{out_root.rstrip('/')}/{name}"
-        fn(m).write.mode(mode).parquet(path)
-        paths[name] = path
+def write_charts(m: DataFrame, out_root: str, mode: str = "overwrite", parallel: int = 4) -> dict[str, str]:
+    """Compute and store every chart table under `out_root/<name>`; returns name -> path.
+
+    The tables are independent, so up to `parallel` of them are submitted as
+    concurrent Spark jobs; each is still planned and executed by Spark.
+    """
+    paths = {name: f"{out_root.rstrip('/')}/{name}" for name in CHARTS}
+
+    def write(name: str) -> None:
+        CHARTS[name](m).write.mode(mode).parquet(paths[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        for future in [pool.submit(write, name) for name in CHARTS]:
+            future.result()
     return paths
 
 

@@ -201,8 +201,8 @@ def search_actor_director(spark: SparkSession, base: str) -> DataFrame:
 
 
 def find_films(spark: SparkSession, base: str) -> DataFrame:
-    """The general search with the documented example criteria."""
-    return R.find_films(_catalog(spark, base), genres=R.DEFAULT_SEARCH_GENRES, cast=[R.DEFAULT_SEARCH_ACTOR])
+    """The general search with its default criteria (none), which lists every film by id."""
+    return R.find_films(_catalog(spark, base))
 
 
 def general_stats(spark: SparkSession, base: str) -> DataFrame:

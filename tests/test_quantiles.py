@@ -99,3 +99,22 @@ def test_approx_quantiles_within_rank_error(spark):
             lo = np.searchsorted(x, v, "left") + 1
             hi = np.searchsorted(x, v, "right")
             assert lo - (0.001 * n + 1) <= p * n <= hi + (0.001 * n + 1)
+
+
+def test_hot_value_is_split_across_tasks(spark):
+    rows = [("g", 6.5)] * 4000 + [("g", float(v)) for v in range(100)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(4)
+    # Small shuffles are merged by adaptive execution; switch that off to see the split.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        pos = sorted_positions(df, [F.col("v").asc()], ("g",))
+        sizes = pos.groupBy(F.spark_partition_id().alias("p")).count().collect()
+    finally:
+        spark.conf.set(key, before)
+    assert max(r["count"] for r in sizes) < 4000
+    assert sorted(r["_pos"] for r in pos.collect()) == list(range(1, len(rows) + 1))
+    got = interpolated_quantiles(df, "v", (0.25, 0.5, 0.75), ("g",)).collect()[0]
+    x = np.array(sorted(v for _, v in rows))
+    assert np.allclose([got["_q0_25"], got["_q0_5"], got["_q0_75"]], np.quantile(x, [0.25, 0.5, 0.75]))

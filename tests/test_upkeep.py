@@ -62,3 +62,16 @@ def test_report_sections_repeat_their_queries(spark):
     gs = rep.filter(F.col("section") == "general_stats")
     assert gs.filter(F.col("rank").isNotNull() | F.col("entity").isNotNull()).count() == 0
     assert gs.count() == 4
+
+
+def test_find_films_criteria(spark):
+    m = load_table(spark, data_dir("sf0.01"), "film_catalog")
+    assert R.find_films(m).count() == m.count()
+    hits = R.find_films(m, genres=["Action"], cast=[R.DEFAULT_SEARCH_ACTOR], director=R.DEFAULT_SEARCH_DIRECTOR)
+    rows = hits.collect()
+    assert all("Action" in r["genres"] and R.DEFAULT_SEARCH_ACTOR in r["cast"]
+               and r["director"] == R.DEFAULT_SEARCH_DIRECTOR for r in rows)
+    brute = [r for r in m.collect() if r["genres"] is not None and "Action" in r["genres"]
+             and R.DEFAULT_SEARCH_ACTOR in r["cast"] and r["director"] == R.DEFAULT_SEARCH_DIRECTOR]
+    assert sorted(r["id"] for r in rows) == sorted(r["id"] for r in brute)
+    assert [r["id"] for r in rows] == sorted(r["id"] for r in rows)
