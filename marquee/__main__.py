@@ -18,7 +18,7 @@ def main(argv: list[str]) -> int:
         print(__doc__, file=sys.stderr)
         return 2
     spark = SparkSession.builder.appName("marquee-refresh").getOrCreate()
-    results = run_refresh(spark.read.parquet(argv[1]), argv[2])
+    results = run_refresh(lambda: spark.read.parquet(argv[1]), argv[2], spark)
     for r in results:
         print(f"{r.stage}\t{r.status}\t{r.rows if r.rows is not None else ''}\t{r.error or ''}")
     return 1 if any(r.status != "ok" for r in results) else 0

@@ -62,7 +62,10 @@ def upsert_rows(stored: DataFrame, new_rows: DataFrame, key: str = "id") -> Data
     replaced, so merging the same lines again gives the same table.
     """
     latest = latest_per_id(new_rows, key=key).select(*CATALOG_COLUMNS)
-    untouched = stored.join(latest.select(key), on=key, how="left_anti")
+    # The ids alone need only the fields the row filters read, so this side
+    # parses far less than `latest` does.
+    new_ids = new_rows.select(key).distinct()
+    untouched = stored.join(new_ids, on=key, how="left_anti")
     return untouched.select(*CATALOG_COLUMNS).unionByName(latest)
 
 

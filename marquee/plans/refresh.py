@@ -8,6 +8,7 @@ into a non-zero exit status.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,9 +34,15 @@ class StageResult:
     error: str | None = None
 
 
-def run_refresh(lines: DataFrame, out_root: str) -> list[StageResult]:
-    """Run the three stages under `out_root` (catalog/, report/, charts/)."""
-    spark = lines.sparkSession
+def run_refresh(lines: DataFrame | Callable[[], DataFrame], out_root: str,
+                spark: SparkSession | None = None) -> list[StageResult]:
+    """Run the three stages under `out_root` (catalog/, report/, charts/).
+
+    `lines` may be a function returning the landed lines, so that failing to
+    read them is recorded as a failed catalogue stage.
+    """
+    load = lines if callable(lines) else (lambda: lines)
+    spark = spark or (lines.sparkSession if isinstance(lines, DataFrame) else SparkSession.active())
     root = out_root.rstrip("/")
     catalog_path, report_path, charts_root = f"{root}/catalog", f"{root}/report", f"{root}/charts"
     results = []
@@ -47,7 +54,7 @@ def run_refresh(lines: DataFrame, out_root: str) -> list[StageResult]:
             results.append(StageResult(name, "failed", None, f"{type(exc).__name__}: {exc}"))
 
     def catalog():
-        write_catalog(build_catalog(lines), catalog_path)
+        write_catalog(build_catalog(load()), catalog_path)
         return read_catalog(spark, catalog_path).count()
 
     def report():

@@ -2,7 +2,8 @@
 
 On a cluster the shared folder is the one the session names in
 `spark.checkpoint.dir`; every run takes a fresh sub-folder of it.  Only when
-the session names none (a local run or a test) is a private folder made.
+the session names none and runs in local mode (a laptop run or a test) is a
+private folder made; on a cluster an unset folder is an error.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ def work_root(spark: SparkSession) -> str:
         return root
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         configured = tempfile.mkdtemp(prefix="marquee-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
