@@ -12,7 +12,6 @@ rewrites the same version, so restarts neither lose nor repeat updates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.maintenance import latest_per_id

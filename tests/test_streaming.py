@@ -4,9 +4,7 @@ late lines, replayed copies and a restart from the checkpoint."""
 import os
 
 import pyarrow.parquet as pq
-from pyspark.sql import functions as F
 
-from marquee.operators.maintenance import latest_per_id
 from marquee.plans.cleaning import build_catalog
 from marquee.sources.catalog import read_catalog
 from marquee.sources.tables import load_table

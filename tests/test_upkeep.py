@@ -25,7 +25,10 @@ def test_upsert_replaces_relanded_films_and_is_idempotent(spark):
     lines = load_table(spark, base, "film_batches")
     merged = M.upsert_rows(stored, _new_rows(lines))
     again = M.upsert_rows(merged, _new_rows(lines))
-    key = lambda rows: sorted((tuple(r) for r in rows), key=str)
+
+    def key(rows):
+        return sorted((tuple(r) for r in rows), key=str)
+
     assert key(merged.collect()) == key(again.collect())
     best = {}
     for r in pq.read_table(f"{base}/film_batches.parquet").to_pylist():
