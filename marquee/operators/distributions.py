@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from marquee.functions.columns import movie_type
 from marquee.operators.filters import complete_cases
 from marquee.operators.genres import explode_genres, keep_top_genres
-from marquee.operators.quantiles import BOX_COLUMNS, box_outliers, box_stats, interpolated_quantiles
+from marquee.operators.quantiles import (BOX_COLUMNS, approx_quantiles, box_outliers, box_stats,
+                                         interpolated_quantiles)
 
 
 def trim_outliers(m: DataFrame, col: str = "roi", lo: float = 0.0, hi: float = 20.0) -> DataFrame:
@@ -87,11 +88,18 @@ def rating_histogram(m: DataFrame, bins: int = 40, col: str = "vote_average") ->
             .orderBy("bin"))
 
 
-def rating_center(m: DataFrame, col: str = "vote_average") -> DataFrame:
-    """Count, mean and interpolated median of the non-NULL ratings (NULLs when none)."""
+def rating_center(m: DataFrame, col: str = "vote_average", exact: bool = True,
+                  accuracy: int = 10000) -> DataFrame:
+    """Count, mean and median of the non-NULL ratings (NULLs when none).
+
+    The exact median is interpolated (mean of the two middle values for an
+    even count); with `exact=False` it is an observed value from a quantile
+    sketch with rank error at most n / accuracy.
+    """
     x = F.col(col).cast("double")
     base = m.agg(F.count(x).alias("films"), F.avg(x).alias("mean_rating"))
-    med = interpolated_quantiles(m, col, (0.5,))
+    med = (interpolated_quantiles(m, col, (0.5,)) if exact
+           else approx_quantiles(m, col, (0.5,), accuracy=accuracy))
     med_row = med.agg(F.max("_q0_5").alias("median_rating"))
     return (base.withColumn("_one", F.lit(1))
             .join(F.broadcast(med_row.withColumn("_one", F.lit(1))), "_one", "left").drop("_one"))

@@ -69,3 +69,13 @@ def write_landing(documents: DataFrame, path: str, mode: str = "errorifexists",
      .option("maxRecordsPerFile", batch_size)
      .option("encoding", "UTF-8")
      .text(path))
+
+
+def union_batches(*batches: DataFrame) -> DataFrame:
+    """Append batches by column name, keeping duplicates; a column missing from a batch is NULL there."""
+    if not batches:
+        raise ValueError("no batch to union")
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

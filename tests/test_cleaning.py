@@ -138,3 +138,11 @@ def test_dedupe_and_min_fields_options(spark):
     deduped = build_catalog(lines, dedupe=True)
     assert deduped.count() == deduped.select("id").distinct().count()
     assert build_catalog(_edge_frame(spark), min_fields=24).count() < build_catalog(_edge_frame(spark)).count()
+
+
+def test_union_batches_by_name(spark):
+    from marquee.sources.landing import union_batches
+    a = spark.createDataFrame([(1, "x")], "id long, title string")
+    b = spark.createDataFrame([("y", 2, 5.0)], "title string, id long, popularity double")
+    rows = sorted(tuple(r) for r in union_batches(a, b, a).collect())
+    assert rows == [(1, "x", None), (1, "x", None), (2, "y", 5.0)]

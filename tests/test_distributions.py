@@ -78,3 +78,10 @@ def test_approx_unique_films_within_five_percent(spark, scale):
         n, d = exact[r["list_name"]]
         assert r["requests"] == n
         assert abs(r["unique_ids_estimate"] - d) <= 0.05 * d
+
+
+def test_rating_center_sketch_is_an_observed_value(spark):
+    values = [float(v) for v in range(1, 102)]
+    row = rating_center(_ratings(spark, values), exact=False).collect()[0]
+    assert row["films"] == 101 and row["median_rating"] in values
+    assert abs(row["median_rating"] - 51.0) <= 0.001 * 101 + 1
