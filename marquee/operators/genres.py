@@ -129,3 +129,25 @@ SELECT genre, count(*) AS films,
        round_even(avg(popularity) * 100, 0) / 100 AS avg_popularity
 FROM ({_PERF_TOKENS_SQL}) GROUP BY genre ORDER BY avg_revenue_musd DESC, genre
 """
+
+
+def genre_yearly_trends(m: DataFrame) -> DataFrame:
+    """Per release year and genre token: films, mean revenue and mean rating (NULL-skipping means).
+
+    Rows without a year are left out; ordered by year, then films descending, then genre.
+    """
+    rows = explode_genres(m.filter(F.col("release_year").isNotNull()),
+                          carry=("release_year", "revenue_musd", "vote_average"))
+    agg = rows.groupBy("release_year", "genre").agg(
+        F.count(F.lit(1)).alias("films"),
+        F.avg("revenue_musd").alias("avg_revenue_musd"),
+        F.avg("vote_average").alias("avg_rating"))
+    return agg.orderBy("release_year", F.col("films").desc(), "genre")
+
+
+GENRE_YEARLY_TRENDS_SQL = f"""
+SELECT release_year, genre, count(*) AS films, avg(revenue_musd) AS avg_revenue_musd,
+       avg(vote_average) AS avg_rating
+FROM ({_TOKENS_SQL}) WHERE release_year IS NOT NULL
+GROUP BY release_year, genre ORDER BY release_year, films DESC, genre
+"""

@@ -172,3 +172,17 @@ d AS (SELECT movie_id, bool_or({_CLASS_SQL} IN ('ok', 'not_found')) AS settled,
 SELECT req.movie_id, coalesce(d.last, 'unfetched') AS reason
 FROM req LEFT JOIN d ON req.movie_id = d.movie_id WHERE NOT coalesce(d.settled, false)
 """
+
+
+def fetch_retry_profile(resp: DataFrame, max_retries: int = 5) -> DataFrame:
+    """How many attempts film fetches took: per endpoint, final outcome and last attempt, the number
+    of (film, endpoint) pairs; the table a retry budget is tuned from."""
+    outcomes = fetch_outcomes(resp, max_retries)
+    return (outcomes.groupBy("endpoint", "outcome", "last_attempt").agg(F.count(F.lit(1)).alias("films"))
+            .orderBy("endpoint", "outcome", "last_attempt"))
+
+
+FETCH_RETRY_PROFILE_SQL = f"""
+SELECT endpoint, outcome, last_attempt, count(*) AS films FROM ({FETCH_OUTCOMES_SQL})
+GROUP BY endpoint, outcome, last_attempt ORDER BY endpoint, outcome, last_attempt
+"""

@@ -10,6 +10,7 @@ from marquee.operators import distributions as D
 from marquee.operators import genres as G
 from marquee.operators import ingest as I
 from marquee.operators import maintenance as M
+from marquee.operators import quality as Qu
 from marquee.operators import rankings as R
 from marquee.operators import summaries as S
 
@@ -57,6 +58,9 @@ ORACLE_SQL: dict[str, str] = {
     "land_films": I.LAND_FILMS_SQL,
     "ingestion_summary": I.INGESTION_SUMMARY_SQL,
     "resume_ingestion": I.RESUME_INGESTION_SQL,
+    "genre_yearly_trends": G.GENRE_YEARLY_TRENDS_SQL,
+    "catalog_quality": Qu.CATALOG_QUALITY_SQL,
+    "fetch_retry_profile": I.FETCH_RETRY_PROFILE_SQL,
 }
 
 # Queries whose row order is part of the answer.
@@ -65,4 +69,5 @@ ORDERED = frozenset({
     "highest_rated", "lowest_rated", "most_popular", "preview_films", "search_genres_actor",
     "search_actor_director", "find_films", "top_franchises", "top_directors", "top_directors_with_revenue",
     "director_revenue_in_genre", "yearly_trends", "genre_counts", "genre_stats", "rating_histogram",
+    "genre_yearly_trends", "catalog_quality", "fetch_retry_profile",
 })

@@ -15,6 +15,7 @@ from marquee.operators import genres as G
 from marquee.operators import ingest as I
 from marquee.operators import maintenance as M
 from marquee.operators import predict as P
+from marquee.operators import quality as Qu
 from marquee.operators import rankings as R
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
@@ -303,6 +304,18 @@ def popularity_rating_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 
 
+def genre_yearly_trends(spark: SparkSession, base: str) -> DataFrame:
+    return G.genre_yearly_trends(_catalog(spark, base))
+
+
+def catalog_quality(spark: SparkSession, base: str) -> DataFrame:
+    return Qu.catalog_quality(_catalog(spark, base))
+
+
+def fetch_retry_profile(spark: SparkSession, base: str) -> DataFrame:
+    return I.fetch_retry_profile(_responses(spark, base))
+
+
 def predict_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Fit the revenue model on the catalogue and predict every film's revenue."""
     return P.predict_revenue(_catalog(spark, base))
