@@ -28,6 +28,16 @@ POSITION = "_pos"
 def sorted_positions(df: DataFrame, order: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
     """Add `_pos`, the 1-based position of each row within its `keys` group in `order`.
 
+    See `sorted_positions_and_sizes`, which also returns the group sizes.
+    """
+    return sorted_positions_and_sizes(df, order, keys)[0]
+
+
+def sorted_positions_and_sizes(df: DataFrame, order: Sequence[Column],
+                               keys: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Rows with `_pos` (1-based position within the `keys` group in `order`), and
+    the group sizes (keys, `n`) taken from the per-partition counts.
+
     Rows that tie on every `order` column get distinct, arbitrary positions
     among themselves.  The broadcast side holds one row per (range partition,
     group) pair, so it is bounded by partitions + groups; use this kernel for
@@ -54,7 +64,8 @@ def sorted_positions(df: DataFrame, order: Sequence[Column], keys: Sequence[str]
         on = on & tagged[k].eqNullSafe(offsets[f"_k_{k}"])
     joined = tagged.join(F.broadcast(offsets), on=on, how="inner")
     pos = (F.col("_before") + F.col("_mid") - F.col("_o_first") + F.lit(1)).alias(POSITION)
-    return joined.select(*[tagged[c] for c in df.columns], pos)
+    sizes = stats.groupBy(*keys).agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("n"))
+    return joined.select(*[tagged[c] for c in df.columns], pos), sizes
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[str],

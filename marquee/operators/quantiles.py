@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import POSITION, sorted_positions
+from marquee.operators.ordering import POSITION, sorted_positions_and_sizes
 
 VALUE = "_v"
 
@@ -31,9 +31,7 @@ def _qname(p: float) -> str:
 
 def _positioned(df: DataFrame, value: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     vals = df.select(*keys, F.col(value).cast("double").alias(VALUE)).filter(F.col(VALUE).isNotNull())
-    pos = sorted_positions(vals, [F.col(VALUE).asc()], keys)
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
-    return pos, sizes
+    return sorted_positions_and_sizes(vals, [F.col(VALUE).asc()], keys)
 
 
 def _pick(pos: DataFrame, targets: DataFrame, keys: Sequence[str], rank_cols: Sequence[str]) -> DataFrame:
