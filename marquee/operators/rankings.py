@@ -19,7 +19,7 @@ from marquee.functions.text import contains_all
 from marquee.operators.ordering import tie_break, top_k
 from marquee.schemas import CATALOG_COLUMNS
 
-# Default search terms: the project's documented example searches.
+# Default search terms of the report's two searches.
 DEFAULT_SEARCH_GENRES = ("Science Fiction", "Action")
 DEFAULT_SEARCH_ACTOR = "Mara Quillfeather"
 DEFAULT_SEARCH_DIRECTOR = "Oskar Dellavine"

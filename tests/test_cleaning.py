@@ -14,7 +14,7 @@ from marquee.sources.landing import read_raw, write_landing
 from marquee.sources.tables import load_table
 from tests.conftest import data_dir
 from tests.oracle_compare import rows_equal
-from tests.reference_cleaning import clean, reject_reason
+from tests.cleaning_rules import clean, reject_reason
 
 
 def _lines(base):
@@ -22,7 +22,7 @@ def _lines(base):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_build_catalog_matches_reference(spark, scale):
+def test_build_catalog_matches_plain_rules(spark, scale):
     base = data_dir(scale)
     expected = [r for r in (clean(x["line"]) for x in _lines(base)) if r is not None]
     got = [tuple(r) for r in build_catalog(load_table(spark, base, "film_batches")).collect()]
@@ -31,7 +31,7 @@ def test_build_catalog_matches_reference(spark, scale):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_rejects_match_reference(spark, scale):
+def test_rejects_match_plain_rules(spark, scale):
     base = data_dir(scale)
     lines = _lines(base)
     expected = sorted((x["line_id"], x["batch_file"], x["line_no"], reject_reason(x["line"]))
@@ -51,6 +51,7 @@ def _doc(**changes):
     return json.dumps(base)
 
 
+# Made-up film documents for the test, each changing one thing of a valid film.
 EDGE_LINES = [
     _doc(id=1),
     _doc(id=2, status="released"),
@@ -70,7 +71,7 @@ EDGE_LINES = [
     _doc(id=16, belongs_to_collection={"id": 1, "name": None}),
     _doc(id=17, genres=None),
     _doc(id=18, unknown_key={"a": [1, 2]}),
-    '{"id": 19, "status": "Released", "title": "t', # truncated on purpose
+    '{"id": 19, "status": "Released", "title": "t',  # truncated on purpose
     _doc(id="20"),
     "",
     "   ",

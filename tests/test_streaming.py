@@ -80,7 +80,7 @@ def test_stream_snapshot_keeps_newest_line(spark, scratch):
     assert got.count() == got.select("id").distinct().count()
     assert _sorted(got.collect()) == _sorted(expected.collect())
     # brute force: newest landed accepted line per id
-    from tests.reference_cleaning import clean
+    from tests.cleaning_rules import clean
     best = {}
     for r in pq.read_table(f"{base}/film_batches.parquet").to_pylist():
         row = clean(r["line"])

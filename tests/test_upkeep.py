@@ -12,7 +12,7 @@ from marquee.schemas import CATALOG_COLUMNS
 from marquee.sources.landing import parse_film_lines
 from marquee.sources.tables import load_table
 from tests.conftest import data_dir
-from tests.reference_cleaning import clean
+from tests.cleaning_rules import clean
 
 
 def _new_rows(lines):
