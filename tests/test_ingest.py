@@ -87,3 +87,26 @@ def test_empty_log_gives_zeros(spark):
     req, resp = _frames(spark)
     s = I.ingestion_summary(req.limit(0), resp.limit(0)).collect()[0]
     assert tuple(s) == (0, 0, 0, 0)
+
+
+def test_catalog_from_responses_matches_plain_merge_and_rules(spark):
+    import marquee.queries as Q
+    from tests.cleaning_rules import clean
+    from tests.conftest import data_dir
+    from tests.oracle_compare import duck_rows, rows_equal
+    from marquee.oracle import ORACLE_SQL
+
+    for scale in ("sf0.01", "odd"):
+        base = data_dir(scale)
+        _, landed = duck_rows(base, ORACLE_SQL["land_films"])
+        expected = []
+        for _, details, credits in landed:
+            doc = json.loads(details)
+            if credits is not None:
+                doc["credits"] = json.loads(credits)
+            row = clean(json.dumps(doc))
+            if row is not None:
+                expected.append(row)
+        got = [tuple(r) for r in Q.catalog_from_responses(spark, base).collect()]
+        ok, why = rows_equal(got, expected, ordered=False, tol=1e-12)
+        assert ok, why
