@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.columns import roi_pct
 from marquee.functions.text import contains_all
+from marquee.operators.filters import at_least
 from marquee.operators.ordering import tie_break, top_k
 from marquee.schemas import CATALOG_COLUMNS
 
@@ -48,7 +49,7 @@ def lowest_profit(m: DataFrame, k: int = 5) -> DataFrame:
 
 
 def _roi_rows(m: DataFrame, min_budget: float) -> DataFrame:
-    return (m.filter((F.col("budget_musd") >= F.lit(float(min_budget))) & F.col("roi").isNotNull())
+    return (at_least(m, "budget_musd", float(min_budget)).filter(F.col("roi").isNotNull())
             .withColumn("roi_pct", roi_pct("roi")))
 
 
@@ -69,14 +70,14 @@ def most_voted(m: DataFrame, k: int = 5) -> DataFrame:
 
 def highest_rated(m: DataFrame, k: int = 5, min_votes: int = 10) -> DataFrame:
     """Best-rated films with at least `min_votes` votes; more votes wins a tie."""
-    rows = m.filter(F.col("vote_count") >= F.lit(min_votes))
+    rows = at_least(m, "vote_count", min_votes)
     return _ranked(rows, "vote_average", True, k, ["id", "title", "vote_average", "vote_count"],
                    secondary=[F.col("vote_count").desc()])
 
 
 def lowest_rated(m: DataFrame, k: int = 5, min_votes: int = 10) -> DataFrame:
     """Worst-rated films with at least `min_votes` votes; fewer votes wins a tie."""
-    rows = m.filter(F.col("vote_count") >= F.lit(min_votes))
+    rows = at_least(m, "vote_count", min_votes)
     return _ranked(rows, "vote_average", False, k, ["id", "title", "vote_average", "vote_count"],
                    secondary=[F.col("vote_count").asc()])
 

@@ -126,10 +126,8 @@ def stale_line_copies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def year_partition_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Rows per release-year partition, counted from the catalogue stored partitioned by year."""
-    path = new_run_dir(spark, "catalog")
-    write_catalog(_catalog(spark, base), path)
-    return S.year_partition_counts(read_catalog(spark, path))
+    """Rows per release-year partition of the stored catalogue (NULL year as its own row)."""
+    return S.year_partition_counts(_catalog(spark, base))
 
 
 # Report and charts -----------------------------------------------------------

@@ -147,3 +147,13 @@ def test_union_batches_by_name(spark):
     b = spark.createDataFrame([("y", 2, 5.0)], "title string, id long, popularity double")
     rows = sorted(tuple(r) for r in union_batches(a, b, a).collect())
     assert rows == [(1, "x", None), (1, "x", None), (2, "y", 5.0)]
+
+
+def test_year_counts_survive_the_partitioned_write(spark, scratch):
+    from marquee.operators.summaries import year_partition_counts
+    m = load_table(spark, data_dir("odd"), "film_catalog")
+    write_catalog(m, f"{scratch}/stored")
+    stored = read_catalog(spark, f"{scratch}/stored")
+    assert [tuple(r) for r in year_partition_counts(stored).collect()] == \
+        [tuple(r) for r in year_partition_counts(m).collect()]
+    assert stored.filter(F.col("release_year").isNull()).count() == m.filter(F.col("release_year").isNull()).count()
