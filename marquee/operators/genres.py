@@ -151,3 +151,30 @@ SELECT release_year, genre, count(*) AS films, avg(revenue_musd) AS avg_revenue_
 FROM ({_TOKENS_SQL}) WHERE release_year IS NOT NULL
 GROUP BY release_year, genre ORDER BY release_year, films DESC, genre
 """
+
+
+def director_genre_mix(m: DataFrame) -> DataFrame:
+    """Per director (NULL counts as Unknown, which is left out) and genre: the films carrying that
+    genre and their share of the director's films.  A genre repeated within one film counts once."""
+    d = F.coalesce(F.col("director"), F.lit("Unknown"))
+    rows = m.withColumn("director", d).filter(F.col("director") != F.lit("Unknown"))
+    tokens = F.array_distinct(F.transform(F.split(F.col("genres"), "\\" + SEP), strip_ws))
+    long = rows.select("director", F.explode(tokens).alias("genre"))
+    per_genre = long.groupBy("director", "genre").agg(F.count(F.lit(1)).alias("films"))
+    totals = rows.groupBy("director").agg(F.count(F.lit(1)).alias("_all"))
+    return (per_genre.join(totals, "director")
+            .select("director", "genre", "films", (F.col("films") / F.col("_all")).alias("share"))
+            .orderBy("director", F.col("films").desc(), "genre"))
+
+
+DIRECTOR_GENRE_MIX_SQL = f"""
+WITH r AS (SELECT row_number() OVER () AS _row, * REPLACE (coalesce(director, 'Unknown') AS director)
+           FROM film_catalog WHERE coalesce(director, 'Unknown') <> 'Unknown'),
+t AS (SELECT DISTINCT r._row, r.director,
+             regexp_replace(string_split(r.genres, '|')[g.pos], '^\\s+|\\s+$', '', 'g') AS genre
+      FROM r, LATERAL (SELECT unnest(generate_series(1, len(string_split(r.genres, '|')))) AS pos) g),
+tot AS (SELECT director, count(*) AS n FROM r GROUP BY director)
+SELECT t.director, t.genre, count(*) AS films, count(*) / any_value(tot.n) AS share
+FROM t JOIN tot ON t.director = tot.director
+GROUP BY t.director, t.genre ORDER BY t.director, films DESC, t.genre
+"""

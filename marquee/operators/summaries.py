@@ -284,3 +284,30 @@ GROUP BY release_year ORDER BY release_year
 YEAR_PARTITION_COUNTS_SQL = """
 SELECT release_year, count(*) AS films FROM film_catalog GROUP BY release_year ORDER BY release_year NULLS FIRST
 """
+
+
+def collection_timeline(m: DataFrame) -> DataFrame:
+    """Per franchise: films, first and last release year, years spanned, total revenue and revenue
+    per year spanned; largest total first (NULL totals last), then by name."""
+    rows = m.filter(F.col("belongs_to_collection").isNotNull())
+    agg = rows.groupBy(F.col("belongs_to_collection").alias("collection")).agg(
+        F.count(F.lit(1)).alias("films"),
+        F.min("release_year").cast("int").alias("first_year"),
+        F.max("release_year").cast("int").alias("last_year"),
+        F.sum("revenue_musd").alias("total_revenue_musd"))
+    span = (F.col("last_year") - F.col("first_year") + F.lit(1)).cast("int")
+    out = agg.select("collection", "films", "first_year", "last_year", span.alias("span_years"),
+                     "total_revenue_musd",
+                     (F.col("total_revenue_musd") / span.cast("double")).alias("revenue_per_year_musd"))
+    return out.orderBy(F.round(F.col("total_revenue_musd"), 6).desc_nulls_last(), F.col("collection").asc())
+
+
+COLLECTION_TIMELINE_SQL = """
+SELECT collection, films, first_year, last_year, CAST(last_year - first_year + 1 AS INTEGER) AS span_years,
+       total_revenue_musd, total_revenue_musd / (last_year - first_year + 1) AS revenue_per_year_musd
+FROM (SELECT belongs_to_collection AS collection, count(*) AS films,
+             CAST(min(release_year) AS INTEGER) AS first_year, CAST(max(release_year) AS INTEGER) AS last_year,
+             sum(revenue_musd) AS total_revenue_musd
+      FROM film_catalog WHERE belongs_to_collection IS NOT NULL GROUP BY belongs_to_collection)
+ORDER BY round(total_revenue_musd, 6) DESC NULLS LAST, collection
+"""

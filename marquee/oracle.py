@@ -61,6 +61,8 @@ ORACLE_SQL: dict[str, str] = {
     "genre_yearly_trends": G.GENRE_YEARLY_TRENDS_SQL,
     "catalog_quality": Qu.CATALOG_QUALITY_SQL,
     "fetch_retry_profile": I.FETCH_RETRY_PROFILE_SQL,
+    "collection_timeline": S.COLLECTION_TIMELINE_SQL,
+    "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
 
 # Queries whose row order is part of the answer.
@@ -69,5 +71,5 @@ ORDERED = frozenset({
     "highest_rated", "lowest_rated", "most_popular", "preview_films", "search_genres_actor",
     "search_actor_director", "find_films", "top_franchises", "top_directors", "top_directors_with_revenue",
     "director_revenue_in_genre", "yearly_trends", "genre_counts", "genre_stats", "rating_histogram",
-    "genre_yearly_trends", "catalog_quality", "fetch_retry_profile",
+    "genre_yearly_trends", "catalog_quality", "fetch_retry_profile", "collection_timeline", "director_genre_mix",
 })

@@ -306,6 +306,14 @@ def genre_yearly_trends(spark: SparkSession, base: str) -> DataFrame:
     return G.genre_yearly_trends(_catalog(spark, base))
 
 
+def collection_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return S.collection_timeline(_catalog(spark, base))
+
+
+def director_genre_mix(spark: SparkSession, base: str) -> DataFrame:
+    return G.director_genre_mix(_catalog(spark, base))
+
+
 def catalog_quality(spark: SparkSession, base: str) -> DataFrame:
     return Qu.catalog_quality(_catalog(spark, base))
 
