@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from marquee.operators import distributions as D
 from marquee.operators import genres as G
 from marquee.operators import summaries as S
+from marquee.session import work_root
 
 CHARTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "revenue_budget_points": D.revenue_budget_points,
@@ -36,6 +37,7 @@ def write_charts(m: DataFrame, out_root: str, mode: str = "overwrite", parallel:
     concurrent Spark jobs; each is still planned and executed by Spark.
     """
     paths = {name: f"{out_root.rstrip('/')}/{name}" for name in CHARTS}
+    work_root(m.sparkSession)  # settle the checkpoint folder before jobs start in parallel
 
     def write(name: str) -> None:
         CHARTS[name](m).write.mode(mode).parquet(paths[name])
