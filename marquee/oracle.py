@@ -13,6 +13,7 @@ from marquee.operators import maintenance as M
 from marquee.operators import quality as Qu
 from marquee.operators import rankings as R
 from marquee.operators import summaries as S
+from marquee.plans import cleaning as K
 
 ORACLE_SQL: dict[str, str] = {
     "highest_revenue": R.HIGHEST_REVENUE_SQL,
@@ -62,6 +63,11 @@ ORACLE_SQL: dict[str, str] = {
     "catalog_quality": Qu.CATALOG_QUALITY_SQL,
     "fetch_retry_profile": I.FETCH_RETRY_PROFILE_SQL,
     "collection_timeline": S.COLLECTION_TIMELINE_SQL,
+    "build_catalog": K.BUILD_CATALOG_SQL,
+    "catalog_rejects": K.CATALOG_REJECTS_SQL,
+    "stream_build_catalog": K.BUILD_CATALOG_SQL,
+    "stream_latest_snapshot": K.LATEST_SNAPSHOT_SQL,
+    "upsert_catalog": K.UPSERT_CATALOG_SQL,
     "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
 

@@ -124,3 +124,106 @@ def catalog_rejects(lines: DataFrame) -> DataFrame:
 def write_rejects(lines: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Quarantine rejected lines, text and reason, as Parquet."""
     reject_lines(lines).write.mode(mode).parquet(path)
+
+
+# DuckDB statements of the cleaning job and its reject table, over a view `film_batches`.
+def _s(path: str) -> str:
+    return f"CASE WHEN json_type(line, '{path}') = 'VARCHAR' THEN json_extract_string(line, '{path}') END"
+
+
+def _i(path: str, sql_type: str = "BIGINT") -> str:
+    return (f"CASE WHEN json_type(line, '{path}') IN ('BIGINT', 'UBIGINT') "
+            f"THEN TRY_CAST(json_extract(line, '{path}') AS {sql_type}) END")
+
+
+def _d(path: str) -> str:
+    return (f"CASE WHEN json_type(line, '{path}') IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+            f"THEN CAST(json_extract(line, '{path}') AS DOUBLE) END")
+
+
+def _names(path: str) -> str:
+    return (f"CASE WHEN json_type(line, '{path}') = 'ARRAY' THEN array_to_string(list_filter("
+            f"list_transform(CAST(json_extract(line, '{path}') AS JSON[]), lambda e: "
+            f"CASE WHEN json_type(e, '$.name') = 'VARCHAR' THEN json_extract_string(e, '$.name') END), "
+            f"lambda v: v IS NOT NULL), '|') ELSE '' END")
+
+
+_PARSED_SQL = f"""
+SELECT line_id, batch_file, line_no, landed_at, line,
+       {_i('$.id')} AS id, {_s('$.title')} AS title, {_s('$.tagline')} AS tagline,
+       {_s('$.release_date')} AS release_date, {_s('$.status')} AS status,
+       {_names('$.genres')} AS genres,
+       CASE WHEN json_type(line, '$.belongs_to_collection') = 'OBJECT'
+            THEN {_s('$.belongs_to_collection.name')} END AS belongs_to_collection,
+       {_s('$.original_language')} AS original_language,
+       nullif({_i('$.budget')}, 0) AS budget, nullif({_i('$.revenue')}, 0) AS revenue,
+       {_names('$.production_companies')} AS production_companies,
+       {_names('$.production_countries')} AS production_countries,
+       {_i('$.vote_count')} AS vote_count, {_d('$.vote_average')} AS vote_average,
+       {_d('$.popularity')} AS popularity, {_i('$.runtime', 'INTEGER')} AS runtime,
+       {_s('$.overview')} AS overview, {_names('$.spoken_languages')} AS spoken_languages,
+       {_s('$.poster_path')} AS poster_path,
+       CASE WHEN json_type(line, '$.credits') = 'OBJECT' THEN {_names('$.credits.cast')} ELSE '' END AS "cast",
+       CASE WHEN json_type(line, '$.credits.cast') = 'ARRAY'
+            THEN CAST(json_array_length(line, '$.credits.cast') AS INTEGER) END AS cast_size,
+       coalesce(CASE WHEN json_type(line, '$.credits.crew') = 'ARRAY' THEN list_filter(
+                  CAST(json_extract(line, '$.credits.crew') AS JSON[]),
+                  lambda e: json_type(e, '$.job') = 'VARCHAR' AND json_extract_string(e, '$.job') = 'Director')[1]
+                END ->> '$.name', 'Unknown') AS director,
+       CASE WHEN json_type(line, '$.credits.crew') = 'ARRAY'
+            THEN CAST(json_array_length(line, '$.credits.crew') AS INTEGER) END AS crew_size
+FROM film_batches
+WHERE json_valid(line) AND json_type(line) = 'OBJECT'
+"""
+
+_DATE_PARTS = r"regexp_extract(release_date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})', ['y', 'm', 'd'])"
+
+_CATALOG_SELECT = """id, title, tagline, release_date, genres, belongs_to_collection, original_language,
+       budget / 1e6 AS budget_musd, revenue / 1e6 AS revenue_musd, production_companies, production_countries,
+       vote_count, vote_average, popularity, runtime, overview, spoken_languages, poster_path, "cast", cast_size,
+       director, crew_size, revenue - budget AS profit,
+       CASE WHEN budget > 0 THEN revenue / budget END AS roi,
+       CASE WHEN yy >= 1 AND mm BETWEEN 1 AND 12 AND dd >= 1
+             AND dd <= day(last_day(make_date(yy, least(greatest(mm, 1), 12), 1))) THEN yy END AS release_year"""
+
+_BUILT_SQL = f"""
+WITH p AS ({_PARSED_SQL}),
+k AS (SELECT *, {_DATE_PARTS} AS dp FROM p
+      WHERE status = 'Released' AND id IS NOT NULL AND title IS NOT NULL AND release_date IS NOT NULL),
+y AS (SELECT *, TRY_CAST(dp.y AS INTEGER) AS yy, TRY_CAST(dp.m AS INTEGER) AS mm,
+             TRY_CAST(dp.d AS INTEGER) AS dd FROM k)
+SELECT {_CATALOG_SELECT}, line_id, landed_at FROM y
+"""
+
+_CATALOG_COLUMNS_SQL = ('id, title, tagline, release_date, genres, belongs_to_collection, original_language, '
+                        'budget_musd, revenue_musd, production_companies, production_countries, vote_count, '
+                        'vote_average, popularity, runtime, overview, spoken_languages, poster_path, "cast", '
+                        'cast_size, director, crew_size, profit, roi, release_year')
+
+BUILD_CATALOG_SQL = f"SELECT {_CATALOG_COLUMNS_SQL} FROM ({_BUILT_SQL})"
+
+LATEST_SNAPSHOT_SQL = f"""
+SELECT {_CATALOG_COLUMNS_SQL}, landed_at AT TIME ZONE 'UTC' AS landed_at FROM ({_BUILT_SQL})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1
+"""
+
+UPSERT_CATALOG_SQL = f"""
+WITH latest AS ({LATEST_SNAPSHOT_SQL})
+SELECT {_CATALOG_COLUMNS_SQL} FROM film_catalog WHERE id NOT IN (SELECT id FROM latest)
+UNION ALL
+SELECT {_CATALOG_COLUMNS_SQL} FROM latest
+"""
+
+CATALOG_REJECTS_SQL = f"""
+WITH l AS (SELECT * FROM film_batches WHERE NOT regexp_full_match(line, '\\s*')),
+p AS ({_PARSED_SQL.replace('FROM film_batches', 'FROM l')})
+SELECT l.line_id, l.batch_file, l.line_no,
+       CASE WHEN p.line_id IS NULL THEN 'malformed'
+            WHEN p.status IS NULL OR p.status <> 'Released' THEN 'not_released'
+            WHEN p.id IS NULL THEN 'missing_id'
+            WHEN p.title IS NULL THEN 'missing_title'
+            WHEN p.release_date IS NULL THEN 'missing_date' END AS reason
+FROM l LEFT JOIN p ON l.line_id = p.line_id
+WHERE p.line_id IS NULL OR p.status IS NULL OR p.status <> 'Released' OR p.id IS NULL OR p.title IS NULL
+   OR p.release_date IS NULL
+"""
