@@ -141,7 +141,7 @@ SELECT movie_id, endpoint, count(*) AS responses, CAST(max(attempt) AS INTEGER)
 FROM d GROUP BY movie_id, endpoint
 """
 
-_CHOSEN_SQL = """
+LANDED_SQL = """
 WITH ok AS (SELECT * FROM api_responses WHERE status = 200),
 det AS (SELECT movie_id, arg_max(body, (attempt, fetched_at, response_id)) AS body FROM ok
         WHERE endpoint = 'details' GROUP BY movie_id),
@@ -155,9 +155,9 @@ landed AS (
     AND json_valid(det.body) AND json_type(det.body) = 'OBJECT')
 """
 
-LAND_FILMS_SQL = _CHOSEN_SQL + "SELECT movie_id, details, credits FROM landed"
+LAND_FILMS_SQL = LANDED_SQL + "SELECT movie_id, details, credits FROM landed"
 
-INGESTION_SUMMARY_SQL = _CHOSEN_SQL + """
+INGESTION_SUMMARY_SQL = LANDED_SQL + """
 SELECT (SELECT count(*) FROM fetch_requests) AS requests,
        (SELECT count(DISTINCT movie_id) FROM fetch_requests) AS unique_ids,
        (SELECT count(*) - count(DISTINCT movie_id) FROM fetch_requests) AS duplicate_requests,

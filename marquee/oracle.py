@@ -68,6 +68,7 @@ ORACLE_SQL: dict[str, str] = {
     "stream_build_catalog": K.BUILD_CATALOG_SQL,
     "stream_latest_snapshot": K.LATEST_SNAPSHOT_SQL,
     "upsert_catalog": K.UPSERT_CATALOG_SQL,
+    "catalog_from_responses": K.CATALOG_FROM_RESPONSES_SQL,
     "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
 

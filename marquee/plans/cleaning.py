@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as X
+from marquee.operators.ingest import LANDED_SQL
 from marquee.operators.maintenance import dedupe_films, min_populated
 from marquee.schemas import CATALOG_COLUMNS, UNUSED_RAW_FIELDS
 from marquee.sources.landing import parse_film_lines
@@ -227,3 +228,15 @@ FROM l LEFT JOIN p ON l.line_id = p.line_id
 WHERE p.line_id IS NULL OR p.status IS NULL OR p.status <> 'Released' OR p.id IS NULL OR p.title IS NULL
    OR p.release_date IS NULL
 """
+
+
+def _from_responses_sql() -> str:
+    docs = ("SELECT movie_id AS line_id, CAST(NULL AS VARCHAR) AS batch_file, CAST(NULL AS INTEGER) AS line_no, "
+            "CAST(NULL AS TIMESTAMPTZ) AS landed_at, CASE WHEN credits IS NULL THEN details "
+            "ELSE CAST(json_merge_patch(details, json_object('credits', json(credits))) AS VARCHAR) END AS line "
+            "FROM landed")
+    built = _BUILT_SQL.replace("FROM film_batches", "FROM docs")
+    return f"{LANDED_SQL}, docs AS ({docs}) SELECT {_CATALOG_COLUMNS_SQL} FROM ({built})"
+
+
+CATALOG_FROM_RESPONSES_SQL = _from_responses_sql()
