@@ -13,7 +13,10 @@ from marquee.operators import maintenance as M
 from marquee.operators import quality as Qu
 from marquee.operators import rankings as R
 from marquee.operators import summaries as S
+from marquee.plans import charts as C
 from marquee.plans import cleaning as K
+from marquee.plans import report as Rep
+from marquee.streaming import fetch_stream as FS
 
 ORACLE_SQL: dict[str, str] = {
     "highest_revenue": R.HIGHEST_REVENUE_SQL,
@@ -69,6 +72,9 @@ ORACLE_SQL: dict[str, str] = {
     "stream_latest_snapshot": K.LATEST_SNAPSHOT_SQL,
     "upsert_catalog": K.UPSERT_CATALOG_SQL,
     "catalog_from_responses": K.CATALOG_FROM_RESPONSES_SQL,
+    "stream_fetch_outcomes": FS.OUTCOME_COUNTS_SQL,
+    "chart_data": C.CHART_DATA_SQL,
+    "kpi_report": Rep.KPI_REPORT_SQL,
     "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
 

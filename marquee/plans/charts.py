@@ -61,3 +61,21 @@ def chart_row_counts(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
 def chart_data(m: DataFrame, out_root: str) -> DataFrame:
     """Store the chart tables and return one row per table with its row count."""
     return chart_row_counts(m.sparkSession, write_charts(m, out_root))
+
+
+
+def _chart_counts_sql() -> str:
+    statements = {
+        "revenue_budget_points": D.REVENUE_BUDGET_POINTS_SQL, "roi_box_by_genre": D.ROI_BOX_BY_GENRE_SQL,
+        "popularity_rating_points": D.POPULARITY_RATING_POINTS_SQL, "yearly_trends": S.YEARLY_TRENDS_SQL,
+        "box_by_movie_type": D.BOX_BY_MOVIE_TYPE_SQL, "movie_type_counts": S.MOVIE_TYPE_COUNTS_SQL,
+        "rating_histogram": D.RATING_HISTOGRAM_SQL, "rating_center": D.RATING_CENTER_SQL,
+        "top_directors_with_revenue": S.TOP_DIRECTORS_WITH_REVENUE_SQL,
+        "genre_performance": G.GENRE_PERFORMANCE_SQL,
+    }
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS chart, count(*) AS rows FROM ({sql})"
+                                 for name, sql in statements.items())
+
+
+# DuckDB statement of the chart job's row counts, over a view `film_catalog`.
+CHART_DATA_SQL = _chart_counts_sql()

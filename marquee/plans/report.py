@@ -73,3 +73,58 @@ def kpi_report(m: DataFrame) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*REPORT_COLUMNS)
+
+
+
+def _report_sql() -> str:
+    """The report as DuckDB SQL: each section statement unpivoted to (section, rank, entity, metric, ...)."""
+    sections = [
+        ("general_stats", S.GENERAL_STATS_SQL, None, None,
+         {"films": "n", "avg_budget_musd": "n", "avg_revenue_musd": "n", "avg_rating": "n"}),
+    ]
+    film_lists = [
+        ("highest_revenue", R.HIGHEST_REVENUE_SQL, ["revenue_musd", "release_year"]),
+        ("highest_profit", R.HIGHEST_PROFIT_SQL, ["profit", "budget_musd", "revenue_musd"]),
+        ("lowest_profit", R.LOWEST_PROFIT_SQL, ["profit", "budget_musd"]),
+        ("highest_roi", R.HIGHEST_ROI_SQL, ["roi", "roi_pct", "budget_musd"]),
+        ("lowest_roi", R.LOWEST_ROI_SQL, ["roi", "roi_pct", "budget_musd"]),
+        ("most_voted", R.MOST_VOTED_SQL, ["vote_count", "vote_average"]),
+        ("highest_rated", R.HIGHEST_RATED_SQL, ["vote_average", "vote_count"]),
+        ("lowest_rated", R.LOWEST_RATED_SQL, ["vote_average", "vote_count"]),
+        ("most_popular", R.MOST_POPULAR_SQL, ["popularity", "release_year"]),
+    ]
+    for name, sql, metrics in film_lists:
+        sections.append((name, sql, "title", "rank", {m: "n" for m in metrics}))
+    ga = R.SEARCH_GENRES_ACTOR_SQL.replace(
+        "SELECT id, title,", "SELECT CAST(row_number() OVER (ORDER BY vote_average DESC NULLS LAST, id, title, "
+        "release_year, genres) AS INTEGER) AS rank, id, title,", 1)
+    sections.append(("search_genres_actor", ga, "title", "rank",
+                     {"vote_average": "n", "release_year": "n", "genres": "t"}))
+    ad = R.SEARCH_ACTOR_DIRECTOR_SQL.replace(
+        "SELECT id, title,", "SELECT CAST(row_number() OVER (ORDER BY runtime ASC NULLS FIRST, id, title, "
+        "release_year, vote_average) AS INTEGER) AS rank, id, title,", 1)
+    sections.append(("search_actor_director", ad, "title", "rank",
+                     {"release_year": "n", "runtime": "n", "vote_average": "n"}))
+    sections.append(("movie_type_counts", S.MOVIE_TYPE_COUNTS_SQL, "movie_type", None, {"films": "n"}))
+    sections.append(("franchise_vs_standalone", S.FRANCHISE_VS_STANDALONE_SQL, "movie_type", None,
+                     {c: "n" for c in ("films", "avg_revenue_musd", "median_roi", "avg_budget_musd",
+                                       "avg_popularity", "avg_rating")}))
+    sections.append(("top_franchises", S.TOP_FRANCHISES_SQL, "collection", "rank",
+                     {c: "n" for c in ("films", "total_budget_musd", "mean_budget_musd", "total_revenue_musd",
+                                       "mean_revenue_musd", "mean_rating")}))
+    sections.append(("top_directors", S.TOP_DIRECTORS_SQL, "director", "rank",
+                     {c: "n" for c in ("films", "total_revenue_musd", "mean_rating")}))
+    parts = []
+    for name, sql, entity, rank, metrics in sections:
+        for metric, kind in metrics.items():
+            num = f'CAST("{metric}" AS DOUBLE)' if kind == "n" else "CAST(NULL AS DOUBLE)"
+            text = f'CAST("{metric}" AS VARCHAR)' if kind == "t" else "CAST(NULL AS VARCHAR)"
+            parts.append(
+                f"SELECT '{name}' AS section, {f'CAST({rank} AS INTEGER)' if rank else 'CAST(NULL AS INTEGER)'} "
+                f"AS rank, {f'CAST({entity} AS VARCHAR)' if entity else 'CAST(NULL AS VARCHAR)'} AS entity, "
+                f"'{metric}' AS metric, {num} AS value_num, {text} AS value_text FROM ({sql})")
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB statement of the report, over a view `film_catalog`.
+KPI_REPORT_SQL = _report_sql()

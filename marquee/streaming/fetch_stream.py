@@ -44,3 +44,15 @@ def start_outcome_stream(responses: DataFrame, out_path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint).foreachBatch(write_counts))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+# DuckDB statement of the final counts, over a view `api_responses`.
+OUTCOME_COUNTS_SQL = """
+SELECT endpoint, outcome, count(*) AS responses FROM (
+  SELECT DISTINCT ON (response_id) endpoint,
+         CASE WHEN status = 200 THEN 'ok' WHEN status = 404 THEN 'not_found'
+              WHEN status = 429 AND attempt <= 5 THEN 'retry' WHEN status = 429 THEN 'exhausted'
+              ELSE 'error' END AS outcome
+  FROM api_responses)
+GROUP BY endpoint, outcome
+"""
