@@ -15,6 +15,7 @@ from marquee.operators import rankings as R
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
+from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
 from marquee.streaming import fetch_stream as FS
 
@@ -75,6 +76,7 @@ ORACLE_SQL: dict[str, str] = {
     "stream_fetch_outcomes": FS.OUTCOME_COUNTS_SQL,
     "chart_data": C.CHART_DATA_SQL,
     "kpi_report": Rep.KPI_REPORT_SQL,
+    "refresh_all": Ref.REFRESH_ALL_SQL,
     "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
 

@@ -14,9 +14,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from marquee.plans.charts import write_charts
-from marquee.plans.cleaning import build_catalog
-from marquee.plans.report import kpi_report
+from marquee.plans.charts import CHARTS, write_charts
+from marquee.plans.cleaning import BUILD_CATALOG_SQL, build_catalog
+from marquee.plans.report import KPI_REPORT_SQL, kpi_report
 from marquee.sources.catalog import read_catalog, write_catalog
 
 STAGES_SCHEMA = T.StructType([
@@ -78,3 +78,14 @@ def stage_table(spark: SparkSession, results: list[StageResult]) -> DataFrame:
 def refresh_all(lines: DataFrame, out_root: str) -> DataFrame:
     """Run the refresh and return one row per stage."""
     return stage_table(lines.sparkSession, run_refresh(lines, out_root))
+
+
+def _refresh_sql() -> str:
+    return (f"WITH film_catalog AS ({BUILD_CATALOG_SQL})\n"
+            "SELECT 'catalog' AS stage, 'ok' AS status, (SELECT count(*) FROM film_catalog) AS rows\n"
+            f"UNION ALL SELECT 'report', 'ok', (SELECT count(*) FROM ({KPI_REPORT_SQL}))\n"
+            f"UNION ALL SELECT 'charts', 'ok', CAST({len(CHARTS)} AS BIGINT)")
+
+
+# DuckDB statement of the stage table on valid input: the cleaning statement feeds the report statement.
+REFRESH_ALL_SQL = _refresh_sql()
