@@ -27,3 +27,14 @@ def test_refresh_records_failures_and_continues(spark, scratch):
 def test_command_line_exit_status(spark, scratch):
     assert main(["refresh", table_path(data_dir("odd"), "film_batches"), f"{scratch}/ok"]) == 0
     assert main(["refresh", f"{scratch}/no-such-table", f"{scratch}/bad"]) != 0
+
+
+def test_command_line_stages(spark, scratch):
+    lines = table_path(data_dir("odd"), "film_batches")
+    assert main(["clean", lines, f"{scratch}/catalog"]) == 0
+    assert main(["report", f"{scratch}/catalog", f"{scratch}/report"]) == 0
+    assert main(["charts", f"{scratch}/catalog", f"{scratch}/charts"]) == 0
+    assert spark.read.parquet(f"{scratch}/report").count() > 0
+    assert spark.read.parquet(f"{scratch}/charts/rating_histogram").count() == 40
+    assert main(["report", f"{scratch}/missing", f"{scratch}/r2"]) == 1
+    assert main(["bogus", "a", "b"]) == 2
