@@ -44,9 +44,11 @@ def _pick(pos: DataFrame, targets: DataFrame, keys: Sequence[str], rank_cols: Se
 
 
 def _attach(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join two one-row-per-group tables; the right side has a row per group, so it is broadcast."""
     if not keys:
-        return left.withColumn("_one", F.lit(1)).join(right.withColumn("_one", F.lit(1)), "_one", how).drop("_one")
-    return left.join(right, on=list(keys), how=how)
+        return (left.withColumn("_one", F.lit(1))
+                .join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one", how).drop("_one"))
+    return left.join(F.broadcast(right), on=list(keys), how=how)
 
 
 def interpolated_quantiles(df: DataFrame, value: str, probs: Sequence[float],
