@@ -2,6 +2,7 @@
 
     python -m marquee refresh LINES_PARQUET OUT_DIR    clean, report and chart; exit 1 if a stage failed
     python -m marquee clean   LINES_PARQUET CATALOG_DIR   landed lines to the partitioned catalogue
+    python -m marquee clean-landing LANDING_DIR CATALOG_DIR   the same from a folder of NDJSON batch files
     python -m marquee report  CATALOG_DIR   REPORT_DIR    the KPI report of a stored catalogue
     python -m marquee charts  CATALOG_DIR   CHARTS_DIR    the chart tables of a stored catalogue
 """
@@ -13,12 +14,14 @@ import sys
 from pyspark.sql import SparkSession
 
 from marquee.plans.charts import write_charts
-from marquee.plans.cleaning import build_catalog
+from marquee.plans.cleaning import build_catalog, clean_films
 from marquee.plans.refresh import run_refresh
 from marquee.plans.report import kpi_report
+from marquee.schemas import CATALOG_COLUMNS
 from marquee.sources.catalog import read_catalog, write_catalog
+from marquee.sources.landing import read_raw
 
-COMMANDS = ("refresh", "clean", "report", "charts")
+COMMANDS = ("refresh", "clean", "clean-landing", "report", "charts")
 
 
 def main(argv: list[str]) -> int:
@@ -35,6 +38,8 @@ def main(argv: list[str]) -> int:
     try:
         if command == "clean":
             write_catalog(build_catalog(spark.read.parquet(source)), target)
+        elif command == "clean-landing":
+            write_catalog(clean_films(read_raw(spark, source)).select(*CATALOG_COLUMNS), target)
         elif command == "report":
             kpi_report(read_catalog(spark, source)).write.mode("overwrite").parquet(target)
         else:

@@ -38,3 +38,16 @@ def test_command_line_stages(spark, scratch):
     assert spark.read.parquet(f"{scratch}/charts/rating_histogram").count() == 40
     assert main(["report", f"{scratch}/missing", f"{scratch}/r2"]) == 1
     assert main(["bogus", "a", "b"]) == 2
+
+
+def test_command_line_from_landing_folder(spark, scratch):
+    import os
+    from pyspark.sql import functions as F
+    from marquee.plans.cleaning import build_catalog
+    from marquee.sources.landing import write_landing
+    lines = load_table(spark, data_dir("odd"), "film_batches")
+    write_landing(lines.filter(F.length("line") > 0).select(F.col("line").alias("document")), f"{scratch}/landing")
+    assert main(["clean-landing", f"{scratch}/landing", f"{scratch}/catalog"]) == 0
+    assert read_catalog(spark, f"{scratch}/catalog").count() == build_catalog(lines).count()
+    os.makedirs(f"{scratch}/empty")
+    assert main(["clean-landing", f"{scratch}/empty", f"{scratch}/c2"]) == 1
