@@ -58,6 +58,9 @@ def land_films(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:
+    """Final outcome per (movie_id, endpoint): `ok` if any response is ok, else the class of the latest
+    attempt; with the number of distinct responses and the last attempt.
+    """
     return I.fetch_outcomes(_responses(spark, base))
 
 
@@ -70,10 +73,12 @@ def resume_ingestion(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ingestion_summary(spark: SparkSession, base: str) -> DataFrame:
+    """One row: requests, unique_ids, duplicate_requests and landed (films with a usable details body)."""
     return I.ingestion_summary(_requests(spark, base), _responses(spark, base))
 
 
 def approx_unique_films(spark: SparkSession, base: str) -> DataFrame:
+    """Per request list: exact request count and a HyperLogLog++ estimate of distinct film ids."""
     return I.approx_unique_films(_requests(spark, base))
 
 
@@ -104,10 +109,12 @@ def catalog_from_responses(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dedupe_films(spark: SparkSession, base: str) -> DataFrame:
+    """One catalogue row per film id."""
     return M.dedupe_films(_catalog(spark, base))
 
 
 def populated_films(spark: SparkSession, base: str) -> DataFrame:
+    """Keep rows with at least `n` non-NULL columns besides `exclude`; empty strings count as present."""
     return M.min_populated(_catalog(spark, base), 10)
 
 
@@ -122,6 +129,7 @@ def upsert_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stale_line_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Landed lines whose text occurs on more than one line."""
     return M.stale_line_copies(_lines(spark, base))
 
 
@@ -140,62 +148,77 @@ def kpi_report(spark: SparkSession, base: str) -> DataFrame:
 
 
 def chart_data(spark: SparkSession, base: str) -> DataFrame:
+    """Store the chart tables and return one row per table with its row count."""
     return C.chart_data(_catalog(spark, base), new_run_dir(spark, "charts"))
 
 
 def refresh_all(spark: SparkSession, base: str) -> DataFrame:
+    """Run the refresh and return one row per stage."""
     return F.refresh_all(_lines(spark, base), new_run_dir(spark, "refresh"))
 
 
 def film_genre_rows(spark: SparkSession, base: str) -> DataFrame:
+    """(id, position, genre) for every catalogue row and genre token."""
     return G.film_genre_rows(_catalog(spark, base))
 
 
 def preview_films(spark: SparkSession, base: str) -> DataFrame:
+    """The first `n` catalogue rows by id, ties by the other columns in table order."""
     return R.preview_films(_catalog(spark, base))
 
 
 def highest_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Top films by revenue: rank, id, title, revenue_musd, release_year."""
     return R.highest_revenue(_catalog(spark, base))
 
 
 def highest_profit(spark: SparkSession, base: str) -> DataFrame:
+    """Top films by profit in dollars: rank, id, title, profit, budget_musd, revenue_musd."""
     return R.highest_profit(_catalog(spark, base))
 
 
 def lowest_profit(spark: SparkSession, base: str) -> DataFrame:
+    """Films with the lowest profit: rank, id, title, profit, budget_musd."""
     return R.lowest_profit(_catalog(spark, base))
 
 
 def highest_roi(spark: SparkSession, base: str) -> DataFrame:
+    """Top films by return among budgets of at least `min_budget` million."""
     return R.highest_roi(_catalog(spark, base))
 
 
 def lowest_roi(spark: SparkSession, base: str) -> DataFrame:
+    """Lowest return among budgets of at least `min_budget` million."""
     return R.lowest_roi(_catalog(spark, base))
 
 
 def most_voted(spark: SparkSession, base: str) -> DataFrame:
+    """Films with the most votes: rank, id, title, vote_count, vote_average."""
     return R.most_voted(_catalog(spark, base))
 
 
 def highest_rated(spark: SparkSession, base: str) -> DataFrame:
+    """Best-rated films with at least `min_votes` votes; more votes wins a tie."""
     return R.highest_rated(_catalog(spark, base))
 
 
 def lowest_rated(spark: SparkSession, base: str) -> DataFrame:
+    """Worst-rated films with at least `min_votes` votes; fewer votes wins a tie."""
     return R.lowest_rated(_catalog(spark, base))
 
 
 def most_popular(spark: SparkSession, base: str) -> DataFrame:
+    """Most popular films: rank, id, title, popularity, release_year."""
     return R.most_popular(_catalog(spark, base))
 
 
 def search_genres_actor(spark: SparkSession, base: str) -> DataFrame:
+    """Films in every genre featuring the actor, best rated first (NULL ratings last), then by id."""
     return R.search_genres_actor(_catalog(spark, base))
 
 
 def search_actor_director(spark: SparkSession, base: str) -> DataFrame:
+    """Films featuring the actor and directed by the director, shortest first (NULL runtimes first)."""
     return R.search_actor_director(_catalog(spark, base))
 
 
@@ -205,120 +228,161 @@ def find_films(spark: SparkSession, base: str) -> DataFrame:
 
 
 def general_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Film count and mean budget, revenue and rating; a mean with no values is 0."""
     return S.general_stats(_catalog(spark, base))
 
 
 def catalog_overview(spark: SparkSession, base: str) -> DataFrame:
+    """Size, year range, franchise split, mean rating and median budget and revenue."""
     return S.catalog_overview(_catalog(spark, base))
 
 
 def catalog_overview_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Size, year range, franchise split, mean rating and median budget and revenue. Sketch-based
+    (approximate) variant.
+    """
     return S.catalog_overview(_catalog(spark, base), exact=False)
 
 
 def movie_type_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Films per type, always both `Franchise` and `Standalone` (0 when none)."""
     return S.movie_type_counts(_catalog(spark, base))
 
 
 def franchise_vs_standalone(spark: SparkSession, base: str) -> DataFrame:
+    """Per type present: films, mean revenue, budget, popularity, rating and median return."""
     return S.franchise_vs_standalone(_catalog(spark, base))
 
 
 def franchise_vs_standalone_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Per type present: films, mean revenue, budget, popularity, rating and median return. Sketch-based
+    (approximate) variant.
+    """
     return S.franchise_vs_standalone(_catalog(spark, base), exact=False)
 
 
 def franchise_vs_standalone_complete(spark: SparkSession, base: str) -> DataFrame:
+    """Both types over films with known revenue, budget and rating: count and means."""
     return S.franchise_vs_standalone_complete(_catalog(spark, base))
 
 
 def top_franchises(spark: SparkSession, base: str) -> DataFrame:
+    """The `n` collections with the most revenue among those with at least `min_films` rows."""
     return S.top_franchises(_catalog(spark, base))
 
 
 def top_directors(spark: SparkSession, base: str) -> DataFrame:
+    """The `n` directors whose films earned the most (`Unknown` excluded)."""
     return S.top_directors(_catalog(spark, base))
 
 
 def top_directors_with_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """`top_directors` over films with known revenue only, as the director chart uses."""
     return S.top_directors_with_revenue(_catalog(spark, base))
 
 
 def director_revenue_in_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Total revenue per director (`Unknown` kept) of films whose genres contain `genre`."""
     return S.director_revenue_in_genre(_catalog(spark, base))
 
 
 def yearly_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Per release year with known revenue and budget: mean revenue, mean budget and their difference."""
     return S.yearly_trends(_catalog(spark, base))
 
 
 def genre_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Token occurrences per genre, most frequent first, then by genre."""
     return G.genre_counts(_catalog(spark, base))
 
 
 def genre_performance(spark: SparkSession, base: str) -> DataFrame:
+    """Rating, revenue and size of the `n` most frequent genres, with a rank for each."""
     return G.genre_performance(_catalog(spark, base))
 
 
 def genre_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Every genre's size and rounded mean rating, revenue and popularity, richest first."""
     return G.genre_stats(_catalog(spark, base))
 
 
 def rating_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of ratings in `bins` equal bins over the observed range, empty bins included."""
     return D.rating_histogram(_catalog(spark, base))
 
 
 def rating_center(spark: SparkSession, base: str) -> DataFrame:
+    """Count, mean and median of the non-NULL ratings (NULLs when none)."""
     return D.rating_center(_catalog(spark, base))
 
 
 def revenue_budget_points(spark: SparkSession, base: str) -> DataFrame:
+    """Scatter table: budget, revenue, year and marker size (votes / 10) of rows with both amounts."""
     return D.revenue_budget_points(_catalog(spark, base))
 
 
 def popularity_rating_points(spark: SparkSession, base: str) -> DataFrame:
+    """Scatter table: popularity and rating of rows with both, plus revenue for colour."""
     return D.popularity_rating_points(_catalog(spark, base))
 
 
 def roi_box_by_genre(spark: SparkSession, base: str) -> DataFrame:
+    """Box statistics of return (0 < roi < 20) for the `n_genres` most frequent genres."""
     return D.roi_box_by_genre(_catalog(spark, base))
 
 
 def roi_box_by_genre_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Box statistics of return (0 < roi < 20) for the `n_genres` most frequent genres. Sketch-based
+    (approximate) variant.
+    """
     return D.roi_box_by_genre(_catalog(spark, base), exact=False)
 
 
 def roi_genre_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """The films drawn beyond the whiskers of the return-by-genre box plot: genre, id, title, roi."""
     return D.roi_genre_outliers(_catalog(spark, base))
 
 
 def box_by_movie_type(spark: SparkSession, base: str) -> DataFrame:
+    """Box statistics of revenue, budget and rating per film type, over films with all three known."""
     return D.box_by_movie_type(_catalog(spark, base))
 
 
 def popularity_rating_correlation(spark: SparkSession, base: str) -> DataFrame:
+    """Pearson correlation of popularity and rating over rows with both; NULL when undefined."""
     return D.popularity_rating_correlation(_catalog(spark, base))
 
 
 
 
 def genre_yearly_trends(spark: SparkSession, base: str) -> DataFrame:
+    """Per release year and genre token: films, mean revenue and mean rating (NULL-skipping means)."""
     return G.genre_yearly_trends(_catalog(spark, base))
 
 
 def collection_timeline(spark: SparkSession, base: str) -> DataFrame:
+    """Per franchise: films, first and last release year, years spanned, total revenue and revenue per year
+    spanned; largest total first (NULL totals last), then by name.
+    """
     return S.collection_timeline(_catalog(spark, base))
 
 
 def director_genre_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Per director (NULL counts as Unknown, which is left out) and genre: the films carrying that genre
+    and their share of the director's films. A genre repeated within one film counts once.
+    """
     return G.director_genre_mix(_catalog(spark, base))
 
 
 def catalog_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Per catalogue column: rows, nulls, empty strings (text columns only, else 0) and the missing share."""
     return Qu.catalog_quality(_catalog(spark, base))
 
 
 def fetch_retry_profile(spark: SparkSession, base: str) -> DataFrame:
+    """How many attempts film fetches took: per endpoint, final outcome and last attempt, the number of
+    (film, endpoint) pairs; the table a retry budget is tuned from.
+    """
     return I.fetch_retry_profile(_responses(spark, base))
 
 
