@@ -79,3 +79,13 @@ def union_batches(*batches: DataFrame) -> DataFrame:
     for b in batches[1:]:
         out = out.unionByName(b, allowMissingColumns=True)
     return out
+
+
+def write_raw_batches(raw: DataFrame, path: str, mode: str = "errorifexists", batch_size: int = 100) -> None:
+    """Write parsed raw film documents (raw-schema columns) back as NDJSON batch files of at most
+    `batch_size` lines; reading them with `read_raw` gives the same documents."""
+    (raw.select(*[f.name for f in RAW_FILM.fields if f.name in raw.columns])
+     .write.mode(mode)
+     .option("maxRecordsPerFile", batch_size)
+     .option("ignoreNullFields", "true")
+     .json(path))

@@ -157,3 +157,15 @@ def test_year_counts_survive_the_partitioned_write(spark, scratch):
     assert [tuple(r) for r in year_partition_counts(stored).collect()] == \
         [tuple(r) for r in year_partition_counts(m).collect()]
     assert stored.filter(F.col("release_year").isNull()).count() == m.filter(F.col("release_year").isNull()).count()
+
+
+def test_raw_batches_round_trip(spark, scratch):
+    from marquee.sources.landing import parse_film_lines, write_raw_batches
+    lines = load_table(spark, data_dir("odd"), "film_batches")
+    raw = parse_film_lines(lines).filter(F.col("id").isNotNull())
+    write_raw_batches(raw, f"{scratch}/raw", batch_size=50)
+    back = read_raw(spark, f"{scratch}/raw")
+    assert back.count() == raw.count()
+    assert sorted(map(str, back.collect())) == sorted(map(str, raw.collect()))
+    with pytest.raises(Exception):
+        write_raw_batches(raw, f"{scratch}/raw")
