@@ -78,3 +78,11 @@ def test_find_films_criteria(spark):
              and R.DEFAULT_SEARCH_ACTOR in r["cast"] and r["director"] == R.DEFAULT_SEARCH_DIRECTOR]
     assert sorted(r["id"] for r in rows) == sorted(r["id"] for r in brute)
     assert [r["id"] for r in rows] == sorted(r["id"] for r in rows)
+
+
+def test_default_director(spark):
+    from marquee.sources.catalog import default_director
+    m = spark.createDataFrame([(1, None), (2, "D")], "id long, director string")
+    assert [r["director"] for r in default_director(m).orderBy("id").collect()] == ["Unknown", "D"]
+    no_col = spark.createDataFrame([(1,)], "id long")
+    assert default_director(no_col).collect()[0]["director"] == "Unknown"
