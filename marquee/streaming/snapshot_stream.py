@@ -3,15 +3,24 @@
 The stream cleans each line and aggregates per film id with `max` over
 (landed_at, line_id, row): the state store holds one row per film, a late
 line with an older landing time never wins, and rejected lines never enter.
-In update mode each micro-batch emits the films whose snapshot changed; they
-are merged into a copy-on-write snapshot table: batch N writes version N from
-version N-1 minus the changed ids plus the changed rows.  A replayed batch
-rewrites the same version, so restarts neither lose nor repeat updates.
+In update mode each micro-batch emits only the films whose snapshot changed.
+
+The snapshot table is merge-on-read, so a micro-batch costs in proportion to
+its changes, not to the table:
+
+* `changes/batch_id=N` holds the changed rows of micro-batch N; a replayed
+  batch overwrites its own folder, so restarts neither lose nor repeat rows.
+* `compacted/upto=N` (optional) holds the full snapshot as of batch N,
+  written by `compact_snapshot`.
+* The current snapshot is the newest row per id over the latest compacted
+  version plus the change folders after it (pruned by `batch_id`).
 """
 
 from __future__ import annotations
 
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from marquee.operators.maintenance import latest_per_id
@@ -21,7 +30,7 @@ from marquee.sources.files import exists, list_subdirs
 from marquee.sources.landing import parse_film_lines
 
 SNAPSHOT_COLUMNS = (*CATALOG_COLUMNS, "landed_at")
-_VERSION = "version="
+_UPTO = "upto="
 
 
 def snapshot_rows(lines: DataFrame) -> DataFrame:
@@ -35,48 +44,61 @@ def latest_snapshots(lines: DataFrame) -> DataFrame:
     return latest_per_id(snapshot_rows(lines)).select(*SNAPSHOT_COLUMNS, "line_id")
 
 
-def _versions(spark: SparkSession, root: str) -> list[int]:
-    out = []
-    for name in list_subdirs(spark, root):
-        if name.startswith(_VERSION) and exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append(int(name[len(_VERSION):]))
-    return sorted(out)
+def _compacted(spark: SparkSession, root: str) -> int | None:
+    done = [int(n[len(_UPTO):]) for n in list_subdirs(spark, f"{root}/compacted")
+            if n.startswith(_UPTO) and exists(spark, f"{root}/compacted/{n}/_SUCCESS")]
+    return max(done) if done else None
+
+
+def _snapshot_with_order(spark: SparkSession, root: str) -> tuple[DataFrame | None, int | None]:
+    root = root.rstrip("/")
+    upto = _compacted(spark, root)
+    parts = []
+    if upto is not None:
+        parts.append(spark.read.parquet(f"{root}/compacted/{_UPTO}{upto}"))
+    if exists(spark, f"{root}/changes"):
+        changes = spark.read.parquet(f"{root}/changes")
+        if upto is not None:
+            changes = changes.filter(F.col("batch_id") > F.lit(upto))
+        parts.append(changes.drop("batch_id"))
+    if not parts:
+        return None, upto
+    rows = parts[0]
+    for p in parts[1:]:
+        rows = rows.unionByName(p)
+    return latest_per_id(rows).select(*SNAPSHOT_COLUMNS, "line_id"), upto
 
 
-def read_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest complete snapshot version (older than `before` when given), or None."""
-    versions = [v for v in _versions(spark, root.rstrip("/")) if before is None or v < before]
-    if not versions:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/{_VERSION}{versions[-1]}")
+def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The current snapshot table (one row per film id)."""
+    snap, _ = _snapshot_with_order(spark, root)
+    if snap is None:
+        raise FileNotFoundError(f"no snapshot under {root}")
+    return snap.select(*SNAPSHOT_COLUMNS)
 
 
-def merge_snapshot(spark: SparkSession, root: str, changed: DataFrame, batch_id: int) -> None:
-    """Write version `batch_id` = previous version with `changed` ids replaced."""
+def compact_snapshot(spark: SparkSession, root: str) -> int:
+    """Fold every change folder into a new compacted version; returns the batch id it covers."""
     root = root.rstrip("/")
-    previous = read_snapshot(spark, root, before=batch_id)
-    merged = changed
-    if previous is not None:
-        merged = previous.join(changed.select("id"), "id", "left_anti").unionByName(changed)
-    merged.write.mode("overwrite").parquet(f"{root}/{_VERSION}{batch_id}")
+    batches = [int(n.split("=", 1)[1]) for n in list_subdirs(spark, f"{root}/changes") if n.startswith("batch_id=")]
+    if not batches:
+        raise FileNotFoundError(f"no change folder under {root}")
+    upto = max(batches)
+    snap, _ = _snapshot_with_order(spark, root)
+    snap.write.mode("overwrite").parquet(f"{root}/compacted/{_UPTO}{upto}")
+    return upto
 
 
 def start_snapshot_stream(lines: DataFrame, snapshot_root: str, checkpoint: str,
                           once: bool = True) -> StreamingQuery:
-    spark = lines.sparkSession
+    """Keep the merge-on-read snapshot under `snapshot_root` current."""
+    root = snapshot_root.rstrip("/")
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_snapshot(spark, snapshot_root, batch.select(*SNAPSHOT_COLUMNS, "line_id"), batch_id)
+    def record_changes(batch: DataFrame, batch_id: int) -> None:
+        batch.select(*SNAPSHOT_COLUMNS, "line_id").write.mode("overwrite").parquet(
+            f"{root}/changes/batch_id={batch_id}")
 
     writer = (latest_snapshots(lines).writeStream.outputMode("update")
-              .option("checkpointLocation", checkpoint).foreachBatch(upsert))
+              .option("checkpointLocation", checkpoint).foreachBatch(record_changes))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="30 seconds")
     return writer.start()
-
-
-def current_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The current snapshot table (one row per film id)."""
-    snap = read_snapshot(spark, root)
-    if snap is None:
-        raise FileNotFoundError(f"no snapshot version under {root}")
-    return snap.select(*SNAPSHOT_COLUMNS)

@@ -90,3 +90,26 @@ def test_stream_snapshot_keeps_newest_line(spark, scratch):
         if row[0] not in best or k > best[row[0]][0]:
             best[row[0]] = (k, row)
     assert {i: v[1] for i, v in best.items()} == {r["id"]: tuple(r)[:-1] for r in got.collect()}
+    # Folding the changes into a compacted version changes nothing, and later changes still apply.
+    upto = SS.compact_snapshot(spark, root)
+    assert _sorted(SS.current_snapshot(spark, root).collect()) == _sorted(expected.collect())
+    assert upto >= 0
+
+
+def test_snapshot_changes_after_compaction(spark, scratch):
+    base = data_dir("odd")
+    src = f"{scratch}/src"
+    _split_into_files(f"{base}/film_batches.parquet", src, 4, order_desc=False)
+    files = sorted(os.listdir(src))
+    held = f"{scratch}/held"
+    os.makedirs(held)
+    for name in files[2:]:
+        os.replace(os.path.join(src, name), os.path.join(held, name))
+    root, ck = f"{scratch}/snapshot", f"{scratch}/ck"
+    SS.start_snapshot_stream(CS.read_line_stream(spark, src, max_files_per_trigger=1), root, ck).awaitTermination()
+    SS.compact_snapshot(spark, root)
+    for name in files[2:]:
+        os.replace(os.path.join(held, name), os.path.join(src, name))
+    SS.start_snapshot_stream(CS.read_line_stream(spark, src, max_files_per_trigger=1), root, ck).awaitTermination()
+    expected = SS.latest_snapshots(load_table(spark, base, "film_batches")).select(*SS.SNAPSHOT_COLUMNS)
+    assert _sorted(SS.current_snapshot(spark, root).collect()) == _sorted(expected.collect())
