@@ -68,6 +68,16 @@ def sorted_positions_and_sizes(df: DataFrame, order: Sequence[Column],
     return joined.select(*[tagged[c] for c in df.columns], pos), sizes
 
 
+def with_rank(df: DataFrame, order: Sequence[Column], rank_col: str = "rank") -> DataFrame:
+    """Number an already limited result from 1 in `order`; ties get distinct numbers.
+
+    The window has no partitioning, so use it only after a limit (or use
+    `sorted_positions` for results of any size).
+    """
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+    return ranked.select(rank_col, *df.columns)
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[str],
           rank_col: str = "rank") -> DataFrame:
     """The first `k` rows in `order`, numbered from 1 in `rank_col`.
@@ -75,9 +85,7 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, columns: Sequence[str]
     Spark plans `orderBy(...).limit(k)` as a distributed top-k
     (TakeOrderedAndProject); the rank window then sees only `k` rows.
     """
-    picked = df.select(*columns).orderBy(*order).limit(k)
-    ranked = picked.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-    return ranked.select(rank_col, *columns)
+    return with_rank(df.select(*columns).orderBy(*order).limit(k), order, rank_col)
 
 
 def tie_break(columns: Sequence[str], first: str = "id", skip: Sequence[str] = ()) -> list[Column]:
