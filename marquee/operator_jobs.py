@@ -212,3 +212,37 @@ def collection_name(spark: SparkSession, base: str) -> DataFrame:
     return _raw(spark, base).select("line_id", X.collection_name("belongs_to_collection").alias("collection"))
 
 
+
+
+# DuckDB statements of the simpler building blocks, over views named after the input tables.
+COMPLETE_CASES_SQL = """
+SELECT id, title, revenue_musd, budget_musd, vote_average FROM film_catalog
+WHERE revenue_musd IS NOT NULL AND budget_musd IS NOT NULL AND vote_average IS NOT NULL
+"""
+
+AT_LEAST_SQL = "SELECT id, title, budget_musd FROM film_catalog WHERE budget_musd >= 10"
+
+TRIM_OUTLIERS_SQL = "SELECT id, title, roi FROM film_catalog WHERE roi > 0 AND roi < 20"
+
+LABEL_MOVIE_TYPE_SQL = """
+SELECT id, belongs_to_collection,
+       CASE WHEN belongs_to_collection IS NOT NULL THEN 'Franchise' ELSE 'Standalone' END AS movie_type
+FROM film_catalog
+"""
+
+DISTINCT_IDS_SQL = "SELECT DISTINCT movie_id FROM fetch_requests"
+
+ROI_PCT_SQL = """
+SELECT id, roi, CASE WHEN roi IS NOT NULL AND roi <> 0 THEN (roi - 1) * 100 ELSE 0.0 END AS roi_pct
+FROM film_catalog
+"""
+
+DEFAULT_DIRECTOR_SQL = "SELECT id, title, coalesce(director, 'Unknown') AS director FROM film_catalog"
+
+CLASSIFY_RESPONSES_SQL = """
+SELECT response_id, movie_id, endpoint, attempt, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
+       CASE WHEN status = 200 THEN 'ok' WHEN status = 404 THEN 'not_found'
+            WHEN status = 429 AND attempt <= 5 THEN 'retry' WHEN status = 429 THEN 'exhausted'
+            ELSE 'error' END AS outcome
+FROM api_responses
+"""

@@ -6,6 +6,7 @@ api_responses) and lives beside the operator it describes.
 
 from __future__ import annotations
 
+from marquee import operator_jobs as OJ
 from marquee.operators import distributions as D
 from marquee.operators import genres as G
 from marquee.operators import ingest as I
@@ -77,6 +78,14 @@ ORACLE_SQL: dict[str, str] = {
     "chart_data": C.CHART_DATA_SQL,
     "kpi_report": Rep.KPI_REPORT_SQL,
     "refresh_all": Ref.REFRESH_ALL_SQL,
+    "complete_cases": OJ.COMPLETE_CASES_SQL,
+    "at_least": OJ.AT_LEAST_SQL,
+    "trim_outliers": OJ.TRIM_OUTLIERS_SQL,
+    "label_movie_type": OJ.LABEL_MOVIE_TYPE_SQL,
+    "distinct_ids": OJ.DISTINCT_IDS_SQL,
+    "roi_pct": OJ.ROI_PCT_SQL,
+    "default_director": OJ.DEFAULT_DIRECTOR_SQL,
+    "classify_responses": OJ.CLASSIFY_RESPONSES_SQL,
     "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
 

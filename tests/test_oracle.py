@@ -3,6 +3,7 @@ regular tables and on the small tables with nulls, repeats and repeated keys."""
 
 import pytest
 
+import marquee.operator_jobs as OJ
 import marquee.queries as Q
 from marquee.oracle import ORACLE_SQL, ORDERED
 from tests.conftest import data_dir
@@ -15,7 +16,8 @@ SCALES = ("sf0.01", "odd")
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_duckdb(spark, name, scale):
     base = data_dir(scale)
-    df = getattr(Q, name)(spark, base)
+    df = getattr(Q, name, None) or getattr(OJ, name)
+    df = df(spark, base)
     cols, expected = duck_rows(base, ORACLE_SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = [tuple(r) for r in df.collect()]
