@@ -20,7 +20,7 @@ from marquee.operators import rankings as R
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
-from marquee.plans import refresh as F
+from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
 from marquee.schemas import CATALOG_COLUMNS
 from marquee.session import new_run_dir
@@ -154,7 +154,7 @@ def chart_data(spark: SparkSession, base: str) -> DataFrame:
 
 def refresh_all(spark: SparkSession, base: str) -> DataFrame:
     """Run the refresh and return one row per stage."""
-    return F.refresh_all(_lines(spark, base), new_run_dir(spark, "refresh"))
+    return Ref.refresh_all(_lines(spark, base), new_run_dir(spark, "refresh"))
 
 
 def film_genre_rows(spark: SparkSession, base: str) -> DataFrame:
