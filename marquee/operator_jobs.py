@@ -246,3 +246,22 @@ SELECT response_id, movie_id, endpoint, attempt, status, fetched_at AT TIME ZONE
             ELSE 'error' END AS outcome
 FROM api_responses
 """
+
+
+def _per_line(select: str, where: str = "") -> str:
+    """A statement over every landed line, joined to its parsed fields (NULL when not a JSON object)."""
+    return (f"SELECT b.line_id, {select} FROM film_batches b "
+            f"LEFT JOIN ({K.PARSED_LINES_SQL}) p ON b.line_id = p.line_id {where}")
+
+
+JOIN_NAMES_SQL = _per_line("coalesce(p.genres, '') AS genres, coalesce(p.spoken_languages, '') AS spoken_languages")
+CAST_NAMES_SQL = _per_line('coalesce(p."cast", \'\') AS "cast"')
+CREDIT_SIZE_SQL = _per_line("p.cast_size, p.crew_size")
+FIRST_DIRECTOR_SQL = _per_line("coalesce(p.director, 'Unknown') AS director")
+COLLECTION_NAME_SQL = _per_line("p.belongs_to_collection AS collection")
+TO_MILLIONS_SQL = _per_line("p.budget / 1e6 AS budget_musd")
+PROFIT_SQL = _per_line("p.revenue - p.budget AS profit")
+ROI_SQL = _per_line("CASE WHEN p.budget > 0 THEN p.revenue / p.budget END AS roi")
+RELEASED_ONLY_SQL = _per_line("p.id, p.title, p.status", "WHERE p.status = 'Released'")
+REQUIRE_FIELDS_SQL = _per_line("p.id, p.title, p.release_date",
+                               "WHERE p.id IS NOT NULL AND p.title IS NOT NULL AND p.release_date IS NOT NULL")

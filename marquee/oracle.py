@@ -86,6 +86,16 @@ ORACLE_SQL: dict[str, str] = {
     "roi_pct": OJ.ROI_PCT_SQL,
     "default_director": OJ.DEFAULT_DIRECTOR_SQL,
     "classify_responses": OJ.CLASSIFY_RESPONSES_SQL,
+    "join_names": OJ.JOIN_NAMES_SQL,
+    "cast_names": OJ.CAST_NAMES_SQL,
+    "credit_size": OJ.CREDIT_SIZE_SQL,
+    "first_director": OJ.FIRST_DIRECTOR_SQL,
+    "collection_name": OJ.COLLECTION_NAME_SQL,
+    "to_millions": OJ.TO_MILLIONS_SQL,
+    "profit": OJ.PROFIT_SQL,
+    "roi": OJ.ROI_SQL,
+    "released_only": OJ.RELEASED_ONLY_SQL,
+    "require_fields": OJ.REQUIRE_FIELDS_SQL,
     "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
 

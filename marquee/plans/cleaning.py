@@ -149,7 +149,7 @@ def _names(path: str) -> str:
             f"lambda v: v IS NOT NULL), '|') ELSE '' END")
 
 
-_PARSED_SQL = f"""
+PARSED_LINES_SQL = f"""
 SELECT line_id, batch_file, line_no, landed_at, line,
        {_i('$.id')} AS id, {_s('$.title')} AS title, {_s('$.tagline')} AS tagline,
        {_s('$.release_date')} AS release_date, {_s('$.status')} AS status,
@@ -188,7 +188,7 @@ _CATALOG_SELECT = """id, title, tagline, release_date, genres, belongs_to_collec
              AND dd <= day(last_day(make_date(yy, least(greatest(mm, 1), 12), 1))) THEN yy END AS release_year"""
 
 _BUILT_SQL = f"""
-WITH p AS ({_PARSED_SQL}),
+WITH p AS ({PARSED_LINES_SQL}),
 k AS (SELECT *, {_DATE_PARTS} AS dp FROM p
       WHERE status = 'Released' AND id IS NOT NULL AND title IS NOT NULL AND release_date IS NOT NULL),
 y AS (SELECT *, TRY_CAST(dp.y AS INTEGER) AS yy, TRY_CAST(dp.m AS INTEGER) AS mm,
@@ -217,7 +217,7 @@ SELECT {_CATALOG_COLUMNS_SQL} FROM latest
 
 CATALOG_REJECTS_SQL = f"""
 WITH l AS (SELECT * FROM film_batches WHERE NOT regexp_full_match(line, '\\s*')),
-p AS ({_PARSED_SQL.replace('FROM film_batches', 'FROM l')})
+p AS ({PARSED_LINES_SQL.replace('FROM film_batches', 'FROM l')})
 SELECT l.line_id, l.batch_file, l.line_no,
        CASE WHEN p.line_id IS NULL THEN 'malformed'
             WHEN p.status IS NULL OR p.status <> 'Released' THEN 'not_released'
