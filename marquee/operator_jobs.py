@@ -265,3 +265,12 @@ ROI_SQL = _per_line("CASE WHEN p.budget > 0 THEN p.revenue / p.budget END AS roi
 RELEASED_ONLY_SQL = _per_line("p.id, p.title, p.status", "WHERE p.status = 'Released'")
 REQUIRE_FIELDS_SQL = _per_line("p.id, p.title, p.release_date",
                                "WHERE p.id IS NOT NULL AND p.title IS NOT NULL AND p.release_date IS NOT NULL")
+
+WRITE_CATALOG_SQL = "SELECT * FROM film_catalog"
+READ_CATALOG_SQL = "SELECT release_year, count(*) AS count FROM film_catalog GROUP BY release_year"
+WITH_RANK_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY vote_count DESC, id, title NULLS FIRST) AS INTEGER) AS rank,
+       id, title, vote_count
+FROM film_catalog WHERE vote_count IS NOT NULL
+QUALIFY rank <= 10 ORDER BY rank
+"""

@@ -96,6 +96,13 @@ ORACLE_SQL: dict[str, str] = {
     "roi": OJ.ROI_SQL,
     "released_only": OJ.RELEASED_ONLY_SQL,
     "require_fields": OJ.REQUIRE_FIELDS_SQL,
+    "explode_genres": G.FILM_GENRE_ROWS_SQL,
+    "min_populated": M.POPULATED_FILMS_SQL,
+    "project_catalog": K.BUILD_CATALOG_SQL,
+    "write_catalog": OJ.WRITE_CATALOG_SQL,
+    "read_catalog": OJ.READ_CATALOG_SQL,
+    "preview": R.PREVIEW_FILMS_SQL,
+    "with_rank": OJ.WITH_RANK_SQL,
     "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
 
@@ -106,4 +113,5 @@ ORDERED = frozenset({
     "search_actor_director", "find_films", "top_franchises", "top_directors", "top_directors_with_revenue",
     "director_revenue_in_genre", "yearly_trends", "genre_counts", "genre_stats", "rating_histogram",
     "genre_yearly_trends", "catalog_quality", "fetch_retry_profile", "collection_timeline", "director_genre_mix",
+    "preview", "with_rank",
 })

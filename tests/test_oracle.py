@@ -11,13 +11,16 @@ from tests.oracle_compare import duck_rows, rows_equal
 
 SCALES = ("sf0.01", "odd")
 
+# Jobs by name: the functions defined in the two jobs modules (not names they import).
+JOBS = {name: fn for module in (Q, OJ) for name, fn in vars(module).items()
+        if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")}
+
 
 @pytest.mark.parametrize("scale", SCALES)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_duckdb(spark, name, scale):
     base = data_dir(scale)
-    df = getattr(Q, name, None) or getattr(OJ, name)
-    df = df(spark, base)
+    df = JOBS[name](spark, base)
     cols, expected = duck_rows(base, ORACLE_SQL[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = [tuple(r) for r in df.collect()]
