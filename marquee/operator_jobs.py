@@ -274,3 +274,7 @@ SELECT CAST(row_number() OVER (ORDER BY vote_count DESC, id, title NULLS FIRST)
 FROM film_catalog WHERE vote_count IS NOT NULL
 QUALIFY rank <= 10 ORDER BY rank
 """
+
+WRITE_RAW_BATCHES_SQL = (f"SELECT p.id, p.title, p.status, p.release_date FROM film_batches b "
+                         f"LEFT JOIN ({K.PARSED_LINES_SQL}) p ON b.line_id = p.line_id")
+READ_RAW_SQL = WRITE_RAW_BATCHES_SQL + " WHERE length(b.line) > 0"

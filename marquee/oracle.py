@@ -103,6 +103,8 @@ ORACLE_SQL: dict[str, str] = {
     "read_catalog": OJ.READ_CATALOG_SQL,
     "preview": R.PREVIEW_FILMS_SQL,
     "with_rank": OJ.WITH_RANK_SQL,
+    "read_raw": OJ.READ_RAW_SQL,
+    "write_raw_batches": OJ.WRITE_RAW_BATCHES_SQL,
     "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
 
