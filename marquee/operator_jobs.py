@@ -278,3 +278,8 @@ QUALIFY rank <= 10 ORDER BY rank
 WRITE_RAW_BATCHES_SQL = (f"SELECT p.id, p.title, p.status, p.release_date FROM film_batches b "
                          f"LEFT JOIN ({K.PARSED_LINES_SQL}) p ON b.line_id = p.line_id")
 READ_RAW_SQL = WRITE_RAW_BATCHES_SQL + " WHERE length(b.line) > 0"
+
+MATCH_FILMS_SQL = """
+SELECT id, title, genres, "cast", director FROM film_catalog
+WHERE contains(genres, 'Science Fiction') AND contains(genres, 'Action') AND contains("cast", 'Mara Quillfeather')
+"""

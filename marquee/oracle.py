@@ -104,6 +104,7 @@ ORACLE_SQL: dict[str, str] = {
     "preview": R.PREVIEW_FILMS_SQL,
     "with_rank": OJ.WITH_RANK_SQL,
     "read_raw": OJ.READ_RAW_SQL,
+    "match_films": OJ.MATCH_FILMS_SQL,
     "write_raw_batches": OJ.WRITE_RAW_BATCHES_SQL,
     "director_genre_mix": G.DIRECTOR_GENRE_MIX_SQL,
 }
