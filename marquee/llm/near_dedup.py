@@ -187,8 +187,9 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, block_shingles:
     wanted = wanted.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn(
         "other", F.explode(F.expr("if(blocks = 1, array(0L), filter(sequence(0L, blocks - 1), x -> x <> own))")))
     wanted = stored(wanted.select("doc_id", "sketch", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block")), "candidates")
+    # The candidates grow with the corpus, so the texts are joined by a shuffle at every size.
     sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        wanted.select("doc_id").distinct(), "doc_id").mapInArrow(_with_sets, "doc_id long, shingles binary")
+        wanted.select("doc_id").distinct().hint("merge"), "doc_id").mapInArrow(_with_sets, "doc_id long, shingles binary")
     links = (sets.join(wanted, "doc_id").repartition("block").sortWithinPartitions("block")
              .mapInArrow(lambda b: _links(b, threshold), "a long, b long"))
     groups = components(links.union(members))
@@ -199,5 +200,5 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, block_shingles:
 
 def drop_near_duplicates(docs: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
     """The rows of `docs`, all columns, without those that have a near duplicate with a smaller id."""
-    dropped = near_duplicates(docs, threshold).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct()
+    dropped = near_duplicates(docs, threshold).filter("not kept").select(F.col("doc_id").alias("_dropped")).distinct().hint("merge")
     return docs.join(dropped, dropped["_dropped"] == docs["doc_id"], "left_anti")
