@@ -81,7 +81,8 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
     prints = spark.read.parquet(f"{folder}/prints")
     groups = stored(digest_state(spark, f"{folder}/prints", "doc_id long, points int, digest string", f"{folder}/state"), "groups")
 
-    copied = groups.filter("copies > 1").select("digest", F.col("stays.doc_id").alias("keep_id"))
+    # Copies grow with the corpus, so the texts are joined with them by a shuffle at every size.
+    copied = groups.filter("copies > 1").select("digest", F.col("stays.doc_id").alias("keep_id")).hint("merge")
     hits = stored(docs.select(ids, points, text.alias("content")).withColumn("digest", digest(F.col("content"))).join(copied, "digest"), "hits")
     stay = hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("content").alias("stays"))
     differing = stored(hits.join(stay, "digest").filter("content <> stays").select("digest").distinct(), "differing")
@@ -98,5 +99,5 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows of `docs`, all columns, that stay among equal texts."""
-    dropped = exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_dropped"))
+    dropped = exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_dropped")).hint("merge")
     return docs.join(dropped, dropped["_dropped"] == docs["doc_id"], "left_anti")
