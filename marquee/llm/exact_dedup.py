@@ -49,6 +49,8 @@ def digest_state(spark: SparkSession, prints: str, schema: str, state: str) -> D
     only and return the groups over everything seen so far."""
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    # Every shuffle partition is a store of its own; without this each reserves disk for a large log.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     changes = f"{state}/changes"
     groups = (session.readStream.schema(schema).parquet(prints).groupBy("digest")
               .agg(F.count("*").alias("copies"), _stays().alias("stays")))
