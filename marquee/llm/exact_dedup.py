@@ -86,8 +86,9 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
     # Copies grow with the corpus, so the texts are joined with them by a shuffle at every size.
     copied = groups.filter("copies > 1").select("digest", F.col("stays.doc_id").alias("keep_id")).hint("merge")
     hits = stored(docs.select(ids, points, text.alias("content")).withColumn("digest", digest(F.col("content"))).join(copied, "digest"), "hits")
-    stay = hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("content").alias("stays"))
-    differing = stored(hits.join(stay, "digest").filter("content <> stays").select("digest").distinct(), "differing")
+    # Both sides of the comparison are plain tables, which lets Spark split the rows of a very common text.
+    stay = stored(hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("content").alias("stays")), "stays")
+    differing = stored(hits.join(stay, "digest").filter("content <> stays").select("digest"), "differing").distinct()
 
     sha = F.col("digest") if digest is sha256 else F.col("sha256")
     found = prints.join(groups, "digest")
