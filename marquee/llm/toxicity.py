@@ -3,7 +3,8 @@
 Labels say which documents are toxic, not which words are, so the words are
 labelled first: a word that occurs in far more of the toxic documents than of
 the others (by the likelihood ratio of the two shares) is toxic where it
-occurs in a toxic document.  On sentences labelled that way a chain with two
+occurs in a toxic document.  Near copies count once there, or every word of a
+toxic text that is copied often would look toxic.  On sentences labelled that way a chain with two
 states is trained, whose potentials look at a word, its neighbours and how the
 word is written.  The forward-backward algorithm gives every word of a text
 its marginal probability of being toxic.  Words above one half are the
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.storage import stored
-from marquee.llm.textbytes import RangeHasher, signed, text_blocks
+from marquee.llm.textbytes import RangeHasher, mix, signed, text_blocks
 
 #: Documents of each label that the model is trained on, about.
 TRAIN_DOCS = 3_000
@@ -31,7 +32,7 @@ SEED_WORDS = 2_000
 #: Least likelihood ratio statistic of a toxic word.
 _TELLING = 15.0
 _CHAIN, _BUCKETS, _STEPS = 32, 1 << 16, 80
-_CHAINS_A_DOCUMENT = 4
+_CHAINS_A_DOCUMENT = 3
 #: How often the training sentences must have a word for a potential of its own, and of its neighbours.
 _LEAST_SEEN = (3, 30)
 
@@ -174,13 +175,22 @@ def _judged(chain: Chain, found: Words) -> tuple[np.ndarray, np.ndarray]:
     return marginal, np.stack([sums[found.bounds[1:]] - sums[found.bounds[:-1]], most, sizes], axis=1)
 
 
+def _origins(found: Words) -> np.ndarray:
+    """A key per document that near copies mostly share: the smallest hash of three words in a row."""
+    hashes = np.append(found.hashes, np.zeros(2, np.uint64))
+    runs = mix(hashes[:-2] * np.uint64(3) + hashes[1:-1] * np.uint64(5) + hashes[2:] * np.uint64(7))
+    return np.array([runs[a: max(a + 1, b - 2)].min(initial=np.iinfo(np.uint64).max) for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)], np.uint64)
+
+
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every word of every document once, and the word 0 for the document itself."""
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
             found = words(data, bounds)
-            sets = [np.unique(x) for x in np.split(found.hashes, found.bounds[1:-1])]
-            rows = pa.array(first + np.repeat(np.arange(len(sets)), [len(s) for s in sets]))
-            yield pa.record_batch([batch.column("label").take(rows), pa.array(signed(np.concatenate(sets)))], ["label", "word"])
+            sets = [np.unique(np.append(x, np.uint64(0))) for x in np.split(found.hashes, found.bounds[1:-1])]
+            rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            yield pa.record_batch([batch.column("label").take(pa.array(first + rows)), pa.array(signed(np.concatenate(sets))),
+                                   pa.array(signed(_origins(found)[rows]))], ["label", "word", "origin"])
 
 
 def _sentences(batches: Iterator[pa.RecordBatch], seeds: np.ndarray) -> Iterator[pa.RecordBatch]:
@@ -223,17 +233,18 @@ def fit_toxicity(labelled: DataFrame) -> Toxicity | float:
 
     If all labels are alike, that label is every document's score; without any it is 0."""
     rows = stored(labelled.select("text", F.col("label").cast("int").alias("label")).filter("label is not null"), "labelled")
-    docs = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
-    if len(docs) < 2:
-        return float(next(iter(docs), 0))
-    counts = rows.mapInArrow(_distinct_words, "label int, word long").groupBy("word").agg(
-        F.sum("label").cast("double").alias("bad"), F.sum(1 - F.col("label")).cast("double").alias("good"))
+    kinds = [r.label for r in rows.select("label").distinct().collect()]
+    if len(kinds) < 2:
+        return float(sum(kinds))
+    counts = stored(rows.mapInArrow(_distinct_words, "label int, word long, origin long").distinct().groupBy("word").agg(
+        F.sum("label").cast("double").alias("bad"), F.sum(1 - F.col("label")).cast("double").alias("good")), "word-counts")
+    everything = counts.filter("word = 0").first()
     def surprise(seen, of, share):  # log likelihood of `seen` of `of` documents, against the common share
         return F.when(seen > 0, seen * F.log(seen / of / share)).otherwise(0) + F.when(seen < of, (of - seen) * F.log((1 - seen / of) / (1 - share))).otherwise(0)
-    bad, good, n_bad, n_good = F.col("bad"), F.col("good"), F.lit(docs[1]), F.lit(docs[0])
+    bad, good, n_bad, n_good = F.col("bad"), F.col("good"), F.lit(everything.bad), F.lit(everything.good)
     share = (bad + good) / (n_bad + n_good)
     telling = 2 * (surprise(bad, n_bad, share) + surprise(good, n_good, share))
-    seeds = counts.filter((bad >= 3) & (bad / n_bad > 5 * good / n_good)).withColumn("telling", telling).filter(F.col("telling") >= _TELLING)
+    seeds = counts.filter("word <> 0").filter((bad >= 3) & (bad / n_bad > 5 * good / n_good)).withColumn("telling", telling).filter(F.col("telling") >= _TELLING)
     seeds = np.array([r.word for r in seeds.orderBy(F.desc("telling"), "word").limit(SEED_WORDS).collect()], np.int64).view(np.uint64)
     chains = rows.mapInArrow(lambda b: _sentences(b, seeds), "places array<int>, shouted array<boolean>, toxic array<boolean>").collect()
     chains.sort()
