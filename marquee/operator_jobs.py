@@ -78,7 +78,7 @@ def require_fields(spark: SparkSession, base: str) -> DataFrame:
 
 
 def drop_unused(spark: SparkSession, base: str) -> DataFrame:
-    return K.drop_unused(_raw(spark, base)).drop("credits", "overview")
+    return K.drop_unused(_raw(spark, base))
 
 
 def project_catalog(spark: SparkSession, base: str) -> DataFrame:

@@ -179,7 +179,7 @@ def director_revenue_in_genre(m: DataFrame, genre: str = "Action") -> DataFrame:
     rows = m.filter(contains_all(F.col("genres"), [genre]))
     d = F.coalesce(F.col("director"), F.lit(UNKNOWN_DIRECTOR)).alias("director")
     grouped = rows.groupBy(d).agg(F.coalesce(F.sum("revenue_musd"), F.lit(0.0)).alias("total_revenue_musd"))
-    return grouped.orderBy(F.col("total_revenue_musd").desc(), F.col("director").asc())
+    return grouped.orderBy(F.round("total_revenue_musd", 6).desc(), F.col("director").asc())
 
 
 def yearly_trends(m: DataFrame) -> DataFrame:

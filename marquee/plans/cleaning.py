@@ -16,7 +16,7 @@ from marquee.functions import columns as X
 from marquee.operators.ingest import LANDED_SQL
 from marquee.operators.maintenance import dedupe_films, min_populated
 from marquee.schemas import CATALOG_COLUMNS, UNUSED_RAW_FIELDS
-from marquee.sources.landing import parse_film_lines
+from marquee.sources.landing import is_json_object, parse_film_lines
 
 REQUIRED_FIELDS = ("release_date", "id", "title")
 
@@ -107,8 +107,7 @@ def reject_lines(lines: DataFrame, status: str = "Released") -> DataFrame:
     """
     keep = ("line_id", "batch_file", "line_no", "line")
     parsed = parse_film_lines(lines.filter(~F.col("line").rlike(r"^\s*$")), keep=keep)
-    malformed = F.from_json(F.col("line"), "struct<_corrupt_record:string>").getField("_corrupt_record").isNotNull()
-    reason = (F.when(malformed, F.lit("malformed"))
+    reason = (F.when(~is_json_object(F.col("line")), F.lit("malformed"))
               .when(F.col("status").isNull() | (F.col("status") != F.lit(status)), F.lit("not_released"))
               .when(F.col("id").isNull(), F.lit("missing_id"))
               .when(F.col("title").isNull(), F.lit("missing_title"))

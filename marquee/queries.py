@@ -393,10 +393,15 @@ def predict_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 # Streaming -------------------------------------------------------------------
 
+def _stream_path(base: str, table: str) -> str:
+    """A pattern for one table, which a stream reads whether the table is a file or a folder of files."""
+    return f"{base.rstrip('/')}/{table}.{{parquet}}"
+
+
 def stream_build_catalog(spark: SparkSession, base: str) -> DataFrame:
     """Run the streaming cleaning job over the landed lines until caught up; return the appended rows."""
     run = new_run_dir(spark, "stream-catalog")
-    lines = CS.read_line_stream(spark, base, glob="film_batches.parquet")
+    lines = CS.read_line_stream(spark, _stream_path(base, "film_batches"))
     for q in CS.start_catalog_stream(lines, f"{run}/catalog", f"{run}/quarantine", f"{run}/checkpoints"):
         q.awaitTermination()
     return read_catalog(spark, f"{run}/catalog")
@@ -405,7 +410,7 @@ def stream_build_catalog(spark: SparkSession, base: str) -> DataFrame:
 def stream_fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:
     """Run the streaming response counts until caught up; return the current counts."""
     run = new_run_dir(spark, "stream-outcomes")
-    responses = FS.read_response_stream(spark, base, glob="api_responses.parquet")
+    responses = FS.read_response_stream(spark, _stream_path(base, "api_responses"))
     FS.start_outcome_stream(responses, f"{run}/counts", f"{run}/checkpoint").awaitTermination()
     return spark.read.parquet(f"{run}/counts")
 
@@ -413,6 +418,6 @@ def stream_fetch_outcomes(spark: SparkSession, base: str) -> DataFrame:
 def stream_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     """Run the streaming snapshot job until caught up; return the current snapshot table."""
     run = new_run_dir(spark, "stream-snapshot")
-    lines = CS.read_line_stream(spark, base, glob="film_batches.parquet")
+    lines = CS.read_line_stream(spark, _stream_path(base, "film_batches"))
     SS.start_snapshot_stream(lines, f"{run}/snapshot", f"{run}/checkpoint").awaitTermination()
     return SS.current_snapshot(spark, f"{run}/snapshot")

@@ -18,7 +18,8 @@ def write_catalog(m: DataFrame, path: str, mode: str = "overwrite", rebalance: b
     out = m.select(*CATALOG_COLUMNS)
     if rebalance:
         out = out.hint("rebalance", "release_year")
-    out.write.mode(mode).partitionBy("release_year").parquet(path)
+    # Overwriting replaces the whole catalogue, whatever the session sets for partitions.
+    out.write.mode(mode).option("partitionOverwriteMode", "static").partitionBy("release_year").parquet(path)
 
 
 def read_catalog(spark: SparkSession, path: str) -> DataFrame:

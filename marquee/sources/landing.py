@@ -2,8 +2,8 @@
 
 A landed line is parsed under the fixed raw schema in permissive mode: unknown
 keys are ignored, a mistyped field becomes NULL on its own, and a line that is
-not a JSON object becomes an all-NULL document (it is still counted, and the
-cleaning job drops it).
+not exactly one JSON object becomes an all-NULL document (it is still counted,
+and the cleaning job drops it).
 """
 
 from __future__ import annotations
@@ -22,13 +22,19 @@ def parse_film_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
 
     `keep` names line columns (such as `line_id` or `landed_at`) to carry along.
     """
-    doc = F.from_json(F.col(line_col), RAW_FILM)
-    return lines.select(*keep, doc.alias("_doc")).select(*keep, "_doc.*")
+    line = F.when(is_json_object(F.col(line_col)), F.col(line_col))
+    # A generator is never copied into later filters and projections, so each line is parsed once.
+    return lines.select(*keep, F.inline(F.array(F.from_json(line, RAW_FILM, {"allowNonNumericNumbers": "false"}))))
 
 
 def is_json_object(c: Column) -> Column:
-    """True when the text is one JSON object; NULL, empty, truncated or non-object text gives False."""
-    return F.coalesce(F.json_object_keys(c).isNotNull(), F.lit(False))
+    """True when the text is exactly one JSON object.
+
+    NULL, empty, truncated or non-object text gives False, and so does text
+    with anything after the object: it is read as the only element of an array."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    one = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<struct<_:string>>", strict)
+    return F.coalesce((F.size(one) == 1) & F.try_element_at(one, F.lit(1)).isNotNull() & c.rlike(r"^\s*\{"), F.lit(False))
 
 
 def read_raw(spark: SparkSession, path: str, glob: str = LANDING_GLOB) -> DataFrame:
@@ -46,9 +52,11 @@ def read_raw(spark: SparkSession, path: str, glob: str = LANDING_GLOB) -> DataFr
 def merge_document(details: Column, credits: Column) -> Column:
     """The details object with the credits object nested under key `credits`.
 
-    The details text is kept verbatim (unknown keys included); the credits
-    object is spliced in before the closing brace.
+    The details text is kept (unknown keys included); the credits object is
+    spliced in before the closing brace.  Line breaks, which JSON allows between
+    fields only, become spaces, so that the document is one landed line.
     """
+    details, credits = (F.regexp_replace(c, r"[\r\n]+", " ") for c in (details, credits))
     empty_object = details.rlike(r"^\s*\{\s*\}\s*$")
     spliced = F.concat(F.regexp_replace(details, r"\}\s*$", ""), F.lit(',"credits":'), credits, F.lit("}"))
     alone = F.concat(F.lit('{"credits":'), credits, F.lit("}"))

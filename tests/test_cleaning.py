@@ -169,3 +169,20 @@ def test_raw_batches_round_trip(spark, scratch):
     assert sorted(map(str, back.collect())) == sorted(map(str, raw.collect()))
     with pytest.raises(Exception):
         write_raw_batches(raw, f"{scratch}/raw")
+
+
+def test_only_lines_of_exactly_one_object_are_films(spark):
+    film = '{"id": %d, "title": "A", "status": "Released", "release_date": "2020-01-01", "vote_average": "NaN"}'
+    lines = [film % 1, film % 2 + film % 3, film % 4 + " trailing", "[" + film % 5 + "]", "{'id': 6}", " " + film % 7 + " "]
+    table = spark.createDataFrame([(i, "f", i, x) for i, x in enumerate(lines)], "line_id long, batch_file string, line_no int, line string")
+    kept = build_catalog(table).select("id", "vote_average").collect()
+    assert sorted((r.id, r.vote_average) for r in kept) == [(1, None), (7, None)]
+    assert {r.line_id: r.reason for r in catalog_rejects(table).collect()} == dict.fromkeys((1, 2, 3, 4), "malformed")
+
+
+def test_documents_with_line_breaks_are_landed_as_one_line(spark):
+    from marquee.sources.landing import merge_document
+    row = spark.createDataFrame([('{"id": 1,\n "title": "A"\r\n}', '{"cast":\n []}')], "details string, credits string")
+    text = row.select(merge_document(row.details, row.credits).alias("x")).first().x
+    assert "\n" not in text and "\r" not in text
+    assert json.loads(text) == {"id": 1, "title": "A", "credits": {"cast": []}}

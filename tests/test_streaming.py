@@ -113,3 +113,14 @@ def test_snapshot_changes_after_compaction(spark, scratch):
     SS.start_snapshot_stream(CS.read_line_stream(spark, src, max_files_per_trigger=1), root, ck).awaitTermination()
     expected = SS.latest_snapshots(load_table(spark, base, "film_batches")).select(*SS.SNAPSHOT_COLUMNS)
     assert _sorted(SS.current_snapshot(spark, root).collect()) == _sorted(expected.collect())
+
+
+def test_streaming_jobs_read_a_table_stored_as_a_folder(spark, scratch):
+    from marquee import queries as Q
+    source = data_dir("sf0.001")
+    for table in ("film_batches", "api_responses"):
+        spark.read.parquet(f"{source}/{table}.parquet").repartition(3).write.parquet(f"{scratch}/{table}.parquet")
+    for job in (Q.stream_build_catalog, Q.stream_fetch_outcomes, Q.stream_latest_snapshot):
+        whole = job(spark, source)
+        assert whole.count() > 0
+        assert job(spark, scratch).count() == whole.count()
