@@ -49,11 +49,13 @@ def predict_revenue(m: DataFrame, holdout_fraction: float = 0.2, reg: float = 0.
     """Fit on the training rows with known revenue and predict every row.
 
     Returns id, title, split, revenue_musd (actual, may be NULL) and
-    predicted_revenue_musd.
+    predicted_revenue_musd, which is NULL where no training row has a revenue.
     """
     feats = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
         revenue_features(m, holdout_fraction))
     train = feats.filter((F.col("split") == "train") & F.col("label").isNotNull())
+    if train.isEmpty():
+        return feats.select("id", "title", "split", "revenue_musd", F.lit(None).cast("double").alias("predicted_revenue_musd"))
     model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg,
                              elasticNetParam=0.0, solver="normal").fit(train)
     scored = model.transform(feats)

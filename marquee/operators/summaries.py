@@ -10,10 +10,10 @@ floating-point summation order rank the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.functions.columns import movie_type
+from marquee.functions.columns import movie_type, parse_release_date
 from marquee.functions.text import contains_all
 from marquee.operators.filters import complete_cases
 from marquee.operators.ordering import top_k
@@ -286,6 +286,25 @@ SELECT release_year, count(*) AS films FROM film_catalog GROUP BY release_year O
 """
 
 
+def franchise_sequel_decay(m: DataFrame) -> DataFrame:
+    """Per franchise film its place by release date and its revenue relative to the first film's.
+
+    `m` has one row per film.  Films without a valid release date are left out;
+    equal dates go by id.  Places are counted per date first and then within a
+    date, so no task numbers a whole franchise."""
+    films = m.filter(F.col("belongs_to_collection").isNotNull()).select(
+        F.col("belongs_to_collection").alias("collection"), "id", "title", "release_date", "revenue_musd",
+        parse_release_date("release_date").alias("_date")).filter(F.col("_date").isNotNull())
+    days = films.groupBy("collection", "_date").agg(F.count(F.lit(1)).alias("_n"))
+    days = days.select("collection", "_date", (F.sum("_n").over(Window.partitionBy("collection").orderBy("_date")) - F.col("_n")).alias("_before"))
+    firsts = films.groupBy("collection").agg(F.min(F.struct("_date", "id", "revenue_musd")).alias("_first"))
+    place = F.row_number().over(Window.partitionBy("collection", "_date").orderBy("id"))
+    first = F.col("_first.revenue_musd")
+    return films.withColumn("_place", place).join(days, ["collection", "_date"]).join(firsts, "collection").select(
+        "collection", (F.col("_before") + F.col("_place")).cast("int").alias("film_no"), "id", "title", "release_date", "revenue_musd",
+        F.when(first > 0, F.col("revenue_musd") / first).alias("revenue_vs_first"))
+
+
 def collection_timeline(m: DataFrame) -> DataFrame:
     """Per franchise: films, first and last release year, years spanned, total revenue and revenue
     per year spanned; largest total first (NULL totals last), then by name."""

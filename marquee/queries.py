@@ -360,6 +360,11 @@ def genre_yearly_trends(spark: SparkSession, base: str) -> DataFrame:
     return G.genre_yearly_trends(_catalog(spark, base))
 
 
+def franchise_sequel_decay(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue of every franchise film relative to the franchise's first, to show how sequels age."""
+    return S.franchise_sequel_decay(M.dedupe_films(_catalog(spark, base)))
+
+
 def collection_timeline(spark: SparkSession, base: str) -> DataFrame:
     """Per franchise: films, first and last release year, years spanned, total revenue and revenue per year
     spanned; largest total first (NULL totals last), then by name.
