@@ -1,11 +1,12 @@
 """Exact and approximate quantiles and box-plot statistics per group.
 
-Exact quantiles use `sorted_positions`: values are range-partitioned and
-sorted once, each group's size gives the ranks a quantile needs, and a
-broadcast join picks the few rows at those ranks.  No task ever holds a
-whole group, unlike Spark's `percentile`, which keeps every distinct value of
-a group in one task's memory.  Approximate quantiles use Spark's
-`percentile_approx` (a Greenwald-Khanna sketch merged map-side).
+Exact quantiles take two passes and store nothing.  A sketch first gives, per
+group, a narrow range of values around each wanted rank.  One aggregation then
+counts the values inside the ranges one by one and everything between them as
+a whole, so the running counts give exact ranks.  No task ever holds a whole
+group, unlike Spark's `percentile`, which keeps every distinct value of a group
+in one task's memory.  Approximate quantiles use Spark's `percentile_approx`
+(a Greenwald-Khanna sketch merged map-side).
 
 Box statistics follow the usual plotting defaults: quartiles by linear
 interpolation between order statistics, whiskers at the furthest values
@@ -17,11 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.operators.ordering import POSITION, sorted_positions_and_sizes
-
 VALUE = "_v"
 
 
@@ -29,68 +28,87 @@ def _qname(p: float) -> str:
     return "_q" + str(p).replace(".", "_")
 
 
-def _positioned(df: DataFrame, value: str, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    vals = df.select(*keys, F.col(value).cast("double").alias(VALUE)).filter(F.col(VALUE).isNotNull())
-    return sorted_positions_and_sizes(vals, [F.col(VALUE).asc()], keys)
+def _values(df: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
+    return df.select(*keys, F.col(value).cast("double").alias(VALUE)).filter(F.col(VALUE).isNotNull())
 
 
-def _pick(pos: DataFrame, targets: DataFrame, keys: Sequence[str], rank_cols: Sequence[str]) -> DataFrame:
-    """Values at the requested ranks, collected per group into a small rank -> value map."""
-    wanted = targets.select(*keys, F.explode(F.array(*[F.col(c) for c in rank_cols])).alias(POSITION)).distinct()
-    on = [pos[POSITION] == wanted[POSITION]] + [pos[k].eqNullSafe(wanted[k]) for k in keys]
-    hits = pos.join(F.broadcast(wanted), on=on, how="left_semi")
-    return hits.groupBy(*keys).agg(
-        F.map_from_entries(F.collect_set(F.struct(F.col(POSITION), F.col(VALUE)))).alias("_at"))
+def _with_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each row the columns of its group; `groups` has one row per group, so it is broadcast."""
+    if not keys:
+        return (rows.withColumn("_one", F.lit(1))
+                .join(F.broadcast(groups.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+    named = groups.withColumnsRenamed({k: f"_g_{k}" for k in keys})
+    on = [rows[k].eqNullSafe(named[f"_g_{k}"]) for k in keys]
+    return rows.join(F.broadcast(named), on=on).drop(*[f"_g_{k}" for k in keys])
 
 
-def _attach(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join two one-row-per-group tables; the right side has a row per group, so it is broadcast."""
-    if not keys:
-        return (left.withColumn("_one", F.lit(1))
-                .join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one", how).drop("_one"))
-    return left.join(F.broadcast(right), on=list(keys), how=how)
+def _running_counts(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str],
+                    accuracy: int) -> DataFrame:
+    """Per group the values near each wanted rank as (keys, n, `_at`, `_upto`), where `_upto`
+    counts the group's values up to and including `_at`.
+
+    A range reaches four times the sketch's error to each side of its rank, so it
+    holds that rank and the next.  A group of at most `accuracy` values, where
+    such a range would span less than a rank, is counted value by value.
+    """
+    vals = _values(df, value, keys)
+    margin = 4.0 / accuracy
+    edges = [e for p in probs for e in (max(p - margin, 0.0), min(p + margin, 1.0))]
+    sketch = vals.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.min(VALUE).alias("_min"), F.max(VALUE).alias("_max"),
+        F.percentile_approx(VALUE, edges, accuracy).alias("_edges"))
+    large = F.col("n") > F.lit(accuracy)
+    ranges = sketch.select(*keys, "n", *[
+        c for i in range(len(probs)) for c in (
+            F.when(large, F.col("_edges")[2 * i]).otherwise(F.col("_min")).alias(f"_lo{i}"),
+            F.when(large, F.col("_edges")[2 * i + 1]).otherwise(F.col("_max")).alias(f"_hi{i}"))])
+    v = F.col(VALUE)
+    inside, below = F.lit(False), [F.lit(None).cast("double")]
+    for i in range(len(probs)):
+        inside = inside | v.between(F.col(f"_lo{i}"), F.col(f"_hi{i}"))
+        below.append(F.when(F.col(f"_hi{i}") < v, F.col(f"_hi{i}")))
+    # Values between ranges are counted together, right after the range below them.
+    counts = (_with_group(vals, ranges, keys)
+              .select(*keys, "n", F.when(inside, v).otherwise(F.greatest(*below, below[0])).alias("_at"),
+                      (~inside).alias("_between"))
+              .groupBy(*keys, "n", "_at", "_between").agg(F.count(F.lit(1)).alias("_c")))
+    upto = Window.partitionBy(*keys).orderBy("_at", "_between").rowsBetween(Window.unboundedPreceding, 0)
+    return counts.withColumn("_upto", F.sum("_c").over(upto)).filter(~F.col("_between"))
+
+
+def _at_rank(rank: Column) -> Column:
+    return F.min(F.when(F.col("_upto") >= rank, F.col("_at")))
 
 
 def interpolated_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                           keys: Sequence[str] = ()) -> DataFrame:
+                           keys: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
     """Exact quantiles by linear interpolation (the p-quantile of sorted x_1..x_n is
     x_j + f (x_{j+1} - x_j), h = (n - 1) p + 1, j = floor(h), f = h - j).
 
     Returns one row per group with at least one non-NULL value: keys, `n`,
-    and one column per probability named `_q0_25` etc.
+    and one column per probability named `_q0_25` etc.  `accuracy` changes how
+    many values are counted one by one, never the answer.
     """
-    pos, sizes = _positioned(df, value, keys)
-    targets = sizes
-    for p in probs:
-        h = (F.col("n") - F.lit(1)).cast("double") * F.lit(float(p)) + F.lit(1.0)
-        j = F.floor(h).cast("long")
-        targets = (targets.withColumn(f"{_qname(p)}_j", j)
-                   .withColumn(f"{_qname(p)}_j1", F.least(j + F.lit(1), F.col("n")))
-                   .withColumn(f"{_qname(p)}_f", h - j.cast("double")))
-    rank_cols = [f"{_qname(p)}_j" for p in probs] + [f"{_qname(p)}_j1" for p in probs]
-    picked = _pick(pos, targets, keys, rank_cols)
-    out = _attach(targets, picked, keys)
-    qs = []
+    def place(p: float) -> Column:
+        return (F.col("n") - F.lit(1)).cast("double") * F.lit(float(p)) + F.lit(1.0)
+
+    picks = []
     for p in probs:
-        q = _qname(p)
-        lo = F.element_at(F.col("_at"), F.col(f"{q}_j"))
-        hi = F.element_at(F.col("_at"), F.col(f"{q}_j1"))
-        qs.append((lo + F.col(f"{q}_f") * (hi - lo)).alias(q))
-    return out.select(*keys, "n", *qs)
+        j = F.floor(place(p))
+        picks += [_at_rank(j).alias(f"{_qname(p)}_lo"), _at_rank(F.least(j + 1, F.col("n"))).alias(f"{_qname(p)}_hi")]
+    out = _running_counts(df, value, probs, keys, accuracy).groupBy(*keys).agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"), *picks)
+    return out.select(*keys, "n", *[
+        (F.col(f"{_qname(p)}_lo") + (place(p) - F.floor(place(p)))
+         * (F.col(f"{_qname(p)}_hi") - F.col(f"{_qname(p)}_lo"))).alias(_qname(p)) for p in probs])
 
 
 def discrete_quantiles(df: DataFrame, value: str, probs: Sequence[float],
-                       keys: Sequence[str] = ()) -> DataFrame:
+                       keys: Sequence[str] = (), accuracy: int = 10000) -> DataFrame:
     """Exact lower quantiles: the smallest observed value v with at least p * n values <= v."""
-    pos, sizes = _positioned(df, value, keys)
-    targets = sizes
-    for p in probs:
-        r = F.greatest(F.ceil(F.col("n").cast("double") * F.lit(float(p))).cast("long"), F.lit(1).cast("long"))
-        targets = targets.withColumn(f"{_qname(p)}_r", r)
-    picked = _pick(pos, targets, keys, [f"{_qname(p)}_r" for p in probs])
-    out = _attach(targets, picked, keys)
-    return out.select(*keys, "n", *[F.element_at(F.col("_at"), F.col(f"{_qname(p)}_r")).alias(_qname(p))
-                                    for p in probs])
+    picks = [_at_rank(F.ceil(F.col("n").cast("double") * F.lit(float(p)))).alias(_qname(p)) for p in probs]
+    return _running_counts(df, value, probs, keys, accuracy).groupBy(*keys).agg(
+        F.coalesce(F.max("n"), F.lit(0)).alias("n"), *picks)
 
 
 def approx_quantiles(df: DataFrame, value: str, probs: Sequence[float], keys: Sequence[str] = (),
@@ -126,40 +144,20 @@ def box_stats(df: DataFrame, value: str, keys: Sequence[str] = (), exact: bool =
     quart = (interpolated_quantiles(df, value, probs, keys) if exact
              else approx_quantiles(df, value, probs, keys, accuracy))
     fences = _fences(quart, keys)
-    v = F.col(value).cast("double")
-    vals = df.select(*keys, v.alias(VALUE)).filter(F.col(VALUE).isNotNull())
-    joined = _join_fences(vals, fences, keys)
     x = F.col(VALUE)
-    tails = joined.groupBy(*keys).agg(
+    out = _with_group(_values(df, value, keys), fences, keys).groupBy(*keys).agg(
+        *[F.max(c).alias(c) for c in ("n", "q1", "median", "q3")],
         F.min(F.when(x >= F.col("_lo_fence"), x)).alias("_in_lo"),
         F.max(F.when(x <= F.col("_hi_fence"), x)).alias("_in_hi"),
         F.count_if((x < F.col("_lo_fence")) | (x > F.col("_hi_fence"))).alias("n_outliers"))
-    out = _attach(fences, tails, keys)
-    return out.select(*keys, "n", "q1", "median", "q3",
-                      F.least(F.col("q1"), F.col("_in_lo")).alias("whisker_lo"),
-                      F.greatest(F.col("q3"), F.col("_in_hi")).alias("whisker_hi"),
-                      F.coalesce(F.col("n_outliers"), F.lit(0)).cast("long").alias("n_outliers"))
-
-
-def _join_fences(vals: DataFrame, fences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    f = fences.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_lo_fence", "_hi_fence")
-    if not keys:
-        return vals.withColumn("_one", F.lit(1)).join(
-            F.broadcast(f.withColumn("_one", F.lit(1))), "_one").drop("_one")
-    on = F.lit(True)
-    for k in keys:
-        on = on & vals[k].eqNullSafe(f[f"_f_{k}"])
-    return vals.join(F.broadcast(f), on=on).drop(*[f"_f_{k}" for k in keys])
+    return out.select(*keys, F.coalesce("n", F.lit(0)).alias("n"), "q1", "median", "q3",
+                      F.least("q1", "_in_lo").alias("whisker_lo"),
+                      F.greatest("q3", "_in_hi").alias("whisker_hi"), "n_outliers")
 
 
 def box_outliers(df: DataFrame, value: str, keys: Sequence[str], carry: Sequence[str]) -> DataFrame:
     """The rows drawn as outliers: value outside the 1.5 IQR fences of its group (exact quartiles)."""
     fences = _fences(interpolated_quantiles(df, value, (0.25, 0.5, 0.75), keys), keys)
-    f = fences.select(*[F.col(k).alias(f"_f_{k}") for k in keys], "_lo_fence", "_hi_fence")
-    rows = df.filter(F.col(value).isNotNull())
-    on = F.lit(True)
-    for k in keys:
-        on = on & rows[k].eqNullSafe(f[f"_f_{k}"])
+    rows = _with_group(df.filter(F.col(value).isNotNull()), fences.select(*keys, "_lo_fence", "_hi_fence"), keys)
     x = F.col(value)
-    joined = rows.join(F.broadcast(f), on=on)
-    return joined.filter((x < F.col("_lo_fence")) | (x > F.col("_hi_fence"))).select(*keys, *carry)
+    return rows.filter((x < F.col("_lo_fence")) | (x > F.col("_hi_fence"))).select(*keys, *carry)

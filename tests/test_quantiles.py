@@ -118,3 +118,32 @@ def test_hot_value_is_split_across_tasks(spark):
     got = interpolated_quantiles(df, "v", (0.25, 0.5, 0.75), ("g",)).collect()[0]
     x = np.array(sorted(v for _, v in rows))
     assert np.allclose([got["_q0_25"], got["_q0_5"], got["_q0_75"]], np.quantile(x, [0.25, 0.5, 0.75]))
+
+
+@pytest.mark.parametrize("parts", [1, 9])
+def test_narrow_ranges_hold_the_wanted_ranks(spark, parts):
+    """With a coarse sketch most values are counted as a whole, and the quantiles stay exact."""
+    rng = np.random.default_rng(3)
+    groups = {"spread": rng.normal(0, 5, 6000), "steps": rng.integers(0, 12, 5001).astype(float),
+              "hot": np.concatenate([np.full(3000, 2.5), rng.random(1500)]), "limit": rng.random(100),
+              "above": rng.random(101), "sorted": np.arange(4000.0)}
+    rows = [(g, float(v)) for g, x in groups.items() for v in x]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(parts)
+    probs = (0.0, 0.25, 0.5, 0.75, 0.99, 1.0)
+    exact = {r["g"]: r for r in interpolated_quantiles(df, "v", probs, ("g",), accuracy=100).collect()}
+    lower = {r["g"]: r for r in discrete_quantiles(df, "v", probs, ("g",), accuracy=100).collect()}
+    for g, x in groups.items():
+        assert exact[g]["n"] == lower[g]["n"] == len(x)
+        assert np.allclose(list(exact[g])[2:], np.quantile(x, probs), rtol=1e-12)
+        ranks = [max(int(np.ceil(len(x) * p)), 1) - 1 for p in probs]
+        assert list(lower[g])[2:] == list(np.sort(x)[ranks])
+
+
+def test_defining_quantiles_stores_nothing(spark):
+    from pathlib import Path
+
+    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")
+    folder = Path(root.removeprefix("file:"))
+    before = set(folder.rglob("*"))
+    box_stats(_frame(spark), "v", ("g",)).collect()
+    assert set(folder.rglob("*")) == before
