@@ -113,7 +113,7 @@ def label_movie_type(spark: SparkSession, base: str) -> DataFrame:
 
 
 def classify_responses(spark: SparkSession, base: str) -> DataFrame:
-    return I.classify_responses(load_table(spark, base, "api_responses")).drop("body")
+    return I.classify_responses(load_table(spark, base, "api_responses"))
 
 
 def min_populated(spark: SparkSession, base: str) -> DataFrame:
@@ -240,7 +240,7 @@ FROM film_catalog
 DEFAULT_DIRECTOR_SQL = "SELECT id, title, coalesce(director, 'Unknown') AS director FROM film_catalog"
 
 CLASSIFY_RESPONSES_SQL = """
-SELECT response_id, movie_id, endpoint, attempt, status, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
+SELECT response_id, movie_id, endpoint, attempt, status, body, fetched_at AT TIME ZONE 'UTC' AS fetched_at,
        CASE WHEN status = 200 THEN 'ok' WHEN status = 404 THEN 'not_found'
             WHEN status = 429 AND attempt <= 5 THEN 'retry' WHEN status = 429 THEN 'exhausted'
             ELSE 'error' END AS outcome

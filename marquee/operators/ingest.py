@@ -113,11 +113,16 @@ def resume_ingestion(requests: DataFrame, resp: DataFrame, max_retries: int = 5)
 
 def ingestion_summary(requests: DataFrame, resp: DataFrame) -> DataFrame:
     """One row: requests, unique_ids, duplicate_requests and landed (films with a usable details body)."""
+    return landing_counts(requests, land_films(requests, resp))
+
+
+def landing_counts(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    """The counts of one run, from its requests and the films it landed."""
     req = requests.agg(F.count(F.lit(1)).alias("requests"),
                        F.count_distinct("movie_id").alias("unique_ids"))
-    landed = land_films(requests, resp).agg(F.count(F.lit(1)).alias("landed"))
+    films = landed.agg(F.count(F.lit(1)).alias("landed"))
     both = (req.withColumn("_one", F.lit(1))
-            .join(F.broadcast(landed.withColumn("_one", F.lit(1))), "_one").drop("_one"))
+            .join(F.broadcast(films.withColumn("_one", F.lit(1))), "_one").drop("_one"))
     return both.select("requests", "unique_ids",
                        (F.col("requests") - F.col("unique_ids")).alias("duplicate_requests"), "landed")
 

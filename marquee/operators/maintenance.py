@@ -54,18 +54,12 @@ def latest_per_id(rows: DataFrame, key: str = "id", order: Sequence[str] = ("lan
                        *[F.col("_best").getField(f"_o{i}").alias(c) for i, c in enumerate(order)])
 
 
-def upsert_rows(stored: DataFrame, new_rows: DataFrame, key: str = "id") -> DataFrame:
-    """Stored rows whose id has no new row, unchanged, plus one new row per new id.
+def replace_films(stored: DataFrame, latest: DataFrame, key: str = "id") -> DataFrame:
+    """`latest`, which has one row per film, and the stored rows of all other films, unchanged.
 
-    `new_rows` must carry `landed_at` and `line_id`; for an id with several
-    new rows the latest landing wins.  Every stored row of a re-landed id is
-    replaced, so merging the same lines again gives the same table.
+    `latest` is read twice, so store it first when it is costly to compute.
     """
-    latest = latest_per_id(new_rows, key=key).select(*CATALOG_COLUMNS)
-    # The ids alone need only the fields the row filters read, so this side
-    # parses far less than `latest` does.
-    new_ids = new_rows.select(key).distinct()
-    untouched = stored.join(new_ids, on=key, how="left_anti")
+    untouched = stored.join(latest.select(key), on=key, how="left_anti")
     return untouched.select(*CATALOG_COLUMNS).unionByName(latest)
 
 

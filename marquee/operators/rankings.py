@@ -4,7 +4,7 @@ Every ranking is a preset of `top_k`: rows whose leading sort key is NULL are
 dropped, the rows are ordered by the ranking keys, and ties are broken by `id`
 and then the other returned columns (ascending, NULLs first) so the answer
 never depends on how the table is partitioned.  Repeated ids and repeated rows
-are separate rows.
+are separate rows.  `extra` names further catalogue columns to return.
 """
 
 from __future__ import annotations
@@ -33,19 +33,19 @@ def _ranked(m: DataFrame, key: str, descending: bool, k: int, columns: Sequence[
     return top_k(m.filter(F.col(key).isNotNull()), order, k, columns)
 
 
-def highest_revenue(m: DataFrame, k: int = 5) -> DataFrame:
+def highest_revenue(m: DataFrame, k: int = 5, extra: Sequence[str] = ()) -> DataFrame:
     """Top films by revenue: rank, id, title, revenue_musd, release_year."""
-    return _ranked(m, "revenue_musd", True, k, ["id", "title", "revenue_musd", "release_year"])
+    return _ranked(m, "revenue_musd", True, k, ["id", "title", "revenue_musd", "release_year", *extra])
 
 
-def highest_profit(m: DataFrame, k: int = 5) -> DataFrame:
+def highest_profit(m: DataFrame, k: int = 5, extra: Sequence[str] = ()) -> DataFrame:
     """Top films by profit in dollars: rank, id, title, profit, budget_musd, revenue_musd."""
-    return _ranked(m, "profit", True, k, ["id", "title", "profit", "budget_musd", "revenue_musd"])
+    return _ranked(m, "profit", True, k, ["id", "title", "profit", "budget_musd", "revenue_musd", *extra])
 
 
-def lowest_profit(m: DataFrame, k: int = 5) -> DataFrame:
+def lowest_profit(m: DataFrame, k: int = 5, extra: Sequence[str] = ()) -> DataFrame:
     """Films with the lowest profit: rank, id, title, profit, budget_musd."""
-    return _ranked(m, "profit", False, k, ["id", "title", "profit", "budget_musd"])
+    return _ranked(m, "profit", False, k, ["id", "title", "profit", "budget_musd", *extra])
 
 
 def _roi_rows(m: DataFrame, min_budget: float) -> DataFrame:
@@ -53,38 +53,38 @@ def _roi_rows(m: DataFrame, min_budget: float) -> DataFrame:
             .withColumn("roi_pct", roi_pct("roi")))
 
 
-def highest_roi(m: DataFrame, k: int = 5, min_budget: float = 10) -> DataFrame:
+def highest_roi(m: DataFrame, k: int = 5, min_budget: float = 10, extra: Sequence[str] = ()) -> DataFrame:
     """Top films by return among budgets of at least `min_budget` million."""
-    return _ranked(_roi_rows(m, min_budget), "roi", True, k, ["id", "title", "roi", "roi_pct", "budget_musd"])
+    return _ranked(_roi_rows(m, min_budget), "roi", True, k, ["id", "title", "roi", "roi_pct", "budget_musd", *extra])
 
 
-def lowest_roi(m: DataFrame, k: int = 5, min_budget: float = 10) -> DataFrame:
+def lowest_roi(m: DataFrame, k: int = 5, min_budget: float = 10, extra: Sequence[str] = ()) -> DataFrame:
     """Lowest return among budgets of at least `min_budget` million."""
-    return _ranked(_roi_rows(m, min_budget), "roi", False, k, ["id", "title", "roi", "roi_pct", "budget_musd"])
+    return _ranked(_roi_rows(m, min_budget), "roi", False, k, ["id", "title", "roi", "roi_pct", "budget_musd", *extra])
 
 
-def most_voted(m: DataFrame, k: int = 5) -> DataFrame:
+def most_voted(m: DataFrame, k: int = 5, extra: Sequence[str] = ()) -> DataFrame:
     """Films with the most votes: rank, id, title, vote_count, vote_average."""
-    return _ranked(m, "vote_count", True, k, ["id", "title", "vote_count", "vote_average"])
+    return _ranked(m, "vote_count", True, k, ["id", "title", "vote_count", "vote_average", *extra])
 
 
-def highest_rated(m: DataFrame, k: int = 5, min_votes: int = 10) -> DataFrame:
+def highest_rated(m: DataFrame, k: int = 5, min_votes: int = 10, extra: Sequence[str] = ()) -> DataFrame:
     """Best-rated films with at least `min_votes` votes; more votes wins a tie."""
     rows = at_least(m, "vote_count", min_votes)
-    return _ranked(rows, "vote_average", True, k, ["id", "title", "vote_average", "vote_count"],
+    return _ranked(rows, "vote_average", True, k, ["id", "title", "vote_average", "vote_count", *extra],
                    secondary=[F.col("vote_count").desc()])
 
 
-def lowest_rated(m: DataFrame, k: int = 5, min_votes: int = 10) -> DataFrame:
+def lowest_rated(m: DataFrame, k: int = 5, min_votes: int = 10, extra: Sequence[str] = ()) -> DataFrame:
     """Worst-rated films with at least `min_votes` votes; fewer votes wins a tie."""
     rows = at_least(m, "vote_count", min_votes)
-    return _ranked(rows, "vote_average", False, k, ["id", "title", "vote_average", "vote_count"],
+    return _ranked(rows, "vote_average", False, k, ["id", "title", "vote_average", "vote_count", *extra],
                    secondary=[F.col("vote_count").asc()])
 
 
-def most_popular(m: DataFrame, k: int = 5) -> DataFrame:
+def most_popular(m: DataFrame, k: int = 5, extra: Sequence[str] = ()) -> DataFrame:
     """Most popular films: rank, id, title, popularity, release_year."""
-    return _ranked(m, "popularity", True, k, ["id", "title", "popularity", "release_year"])
+    return _ranked(m, "popularity", True, k, ["id", "title", "popularity", "release_year", *extra])
 
 
 def preview_films(m: DataFrame, n: int = 3) -> DataFrame:

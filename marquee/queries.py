@@ -22,10 +22,11 @@ from marquee.plans import charts as C
 from marquee.plans import cleaning as K
 from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
+from marquee.plans.merge import merge_lines
 from marquee.schemas import CATALOG_COLUMNS
 from marquee.session import new_run_dir
-from marquee.sources.catalog import read_catalog, write_catalog
-from marquee.sources.landing import parse_film_lines, read_raw, write_landing
+from marquee.sources.catalog import latest_catalog, read_catalog, write_catalog
+from marquee.sources.landing import read_raw, write_landing
 from marquee.sources.tables import load_table
 from marquee.streaming import catalog_stream as CS
 from marquee.streaming import fetch_stream as FS
@@ -51,9 +52,16 @@ def _responses(spark: SparkSession, base: str) -> DataFrame:
 # Fetch job ---------------------------------------------------------------
 
 def land_films(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the chosen details and credits bodies per requested film and land them as batch files."""
-    landed = I.land_films(_requests(spark, base), _responses(spark, base))
-    write_landing(I.landed_documents(landed), new_run_dir(spark, "landing"), mode="errorifexists")
+    """Merge the chosen details and credits bodies per requested film and land them as batch files.
+
+    The bodies (`films`) and the run's request, duplicate and landed counts
+    (`counts`) are stored beside the batch files (`batches`).
+    """
+    run, requests = new_run_dir(spark, "landing"), _requests(spark, base)
+    I.land_films(requests, _responses(spark, base)).write.mode("errorifexists").parquet(f"{run}/films")
+    landed = spark.read.parquet(f"{run}/films")
+    write_landing(I.landed_documents(landed), f"{run}/batches", mode="errorifexists")
+    I.landing_counts(requests, landed).write.mode("errorifexists").parquet(f"{run}/counts")
     return landed
 
 
@@ -93,9 +101,9 @@ def build_catalog(spark: SparkSession, base: str) -> DataFrame:
 
 def catalog_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Rejected lines with their first reason; the lines and reasons are quarantined."""
-    lines = _lines(spark, base)
-    K.write_rejects(lines, new_run_dir(spark, "quarantine"))
-    return K.catalog_rejects(lines)
+    path = new_run_dir(spark, "quarantine")
+    K.write_rejects(_lines(spark, base), path)
+    return spark.read.parquet(path).drop("line")
 
 
 def catalog_from_responses(spark: SparkSession, base: str) -> DataFrame:
@@ -119,13 +127,10 @@ def populated_films(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_catalog(spark: SparkSession, base: str) -> DataFrame:
-    """Merge the landed lines into the catalogue; the merged table is written to a new folder."""
-    lines = _lines(spark, base)
-    new_rows = K.clean_films(parse_film_lines(lines, keep=("line_id", "landed_at")), keep=("line_id", "landed_at"))
-    merged = M.upsert_rows(_catalog(spark, base), new_rows)
-    path = new_run_dir(spark, "catalog-merged")
-    write_catalog(merged, path)
-    return read_catalog(spark, path)
+    """Merge the landed lines into the catalogue and publish the merged table as its next version."""
+    root = new_run_dir(spark, "catalog-versions")
+    merge_lines(_catalog(spark, base), _lines(spark, base), root)
+    return latest_catalog(spark, root)
 
 
 def stale_line_copies(spark: SparkSession, base: str) -> DataFrame:

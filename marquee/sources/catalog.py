@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.schemas import CATALOG, CATALOG_COLUMNS
+from marquee.sources.files import versions
+
+_VERSION = "version="
 
 
 def write_catalog(m: DataFrame, path: str, mode: str = "overwrite", rebalance: bool = True) -> None:
@@ -30,6 +33,28 @@ def read_catalog(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CATALOG).parquet(path).select(*CATALOG_COLUMNS)
 
 
+def publish_catalog(m: DataFrame, root: str) -> str:
+    """Store `m` as the next version of the catalogue under `root`; returns the version's path.
+
+    Earlier versions stay, so readers that have begun are not disturbed and
+    `m` may itself be read from the current one.
+    """
+    root = root.rstrip("/")
+    taken = versions(m.sparkSession, root, _VERSION, complete=False)
+    path = f"{root}/{_VERSION}{max(taken, default=0) + 1}"
+    write_catalog(m, path, mode="errorifexists")
+    return path
+
+
+def latest_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Read the newest version under `root` that was written to the end."""
+    root = root.rstrip("/")
+    done = versions(spark, root, _VERSION)
+    if not done:
+        raise FileNotFoundError(f"no catalogue version under {root}")
+    return read_catalog(spark, f"{root}/{_VERSION}{done[-1]}")
+
+
 def default_director(m: DataFrame, value: str = "Unknown") -> DataFrame:
     """Add `director` when absent, otherwise replace its NULLs with `value`."""
     if "director" not in m.columns:

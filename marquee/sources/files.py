@@ -19,6 +19,13 @@ def list_subdirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
 
 
+def versions(spark: SparkSession, root: str, prefix: str, complete: bool = True) -> list[int]:
+    """Numbers N of the folders `prefix` + N under `root`, by default only those written to the end."""
+    names = [n for n in list_subdirs(spark, root) if n.startswith(prefix)]
+    return sorted(int(n.removeprefix(prefix)) for n in names
+                  if not complete or exists(spark, f"{root}/{n}/_SUCCESS"))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))

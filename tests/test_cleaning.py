@@ -186,3 +186,14 @@ def test_documents_with_line_breaks_are_landed_as_one_line(spark):
     text = row.select(merge_document(row.details, row.credits).alias("x")).first().x
     assert "\n" not in text and "\r" not in text
     assert json.loads(text) == {"id": 1, "title": "A", "credits": {"cast": []}}
+
+
+def test_drop_unused_keeps_every_field_the_catalogue_is_made_from(spark):
+    from marquee.plans.cleaning import clean_films, drop_unused
+    from marquee.schemas import RAW_FILM, UNUSED_RAW_FIELDS
+
+    raw = spark.createDataFrame([], RAW_FILM)
+    kept = drop_unused(raw)
+    assert kept.columns == [c for c in raw.columns if c not in UNUSED_RAW_FIELDS]
+    assert {"credits", "overview"} <= set(kept.columns)
+    assert clean_films(kept).columns == clean_films(raw).columns

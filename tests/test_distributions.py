@@ -1,5 +1,7 @@
 """Histogram, rating centre and approximate catalogue queries on hand-made rows."""
 
+import bisect
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -85,3 +87,35 @@ def test_rating_center_sketch_is_an_observed_value(spark):
     row = rating_center(_ratings(spark, values), exact=False).collect()[0]
     assert row["films"] == 101 and row["median_rating"] in values
     assert abs(row["median_rating"] - 51.0) <= 0.001 * 101 + 1
+
+
+def _rank_error(values, p, v):
+    """How far the observed value `v` lies from rank p * n, in ranks."""
+    values = sorted(values)
+    lo, hi = bisect.bisect_left(values, v) + 1, bisect.bisect_right(values, v)
+    assert hi >= lo, "not an observed value"
+    return max(lo - p * len(values), p * len(values) - hi, 0)
+
+
+def test_sketch_variants_stay_within_their_rank_tolerance(spark):
+    from marquee.operators import distributions as D
+    from marquee.operators import summaries as S
+    from marquee.operators.genres import explode_genres
+
+    m = load_table(spark, data_dir("sf0.01"), "film_catalog")
+    returns = {}
+    for r in explode_genres(D.trim_outliers(m), carry=("roi",)).collect():
+        returns.setdefault(r["genre"], []).append(r["roi"])
+    boxes = D.roi_box_by_genre(m, exact=False).collect()
+    assert len(boxes) == 8
+    for b in boxes:
+        x = returns[b["genre"]]
+        assert b["n"] == len(x)
+        for p, column in ((0.25, "q1"), (0.5, "median"), (0.75, "q3")):
+            assert _rank_error(x, p, b[column]) <= len(x) / 10000 + 1
+    by_type = {True: [], False: []}
+    for r in m.filter("roi IS NOT NULL").select("belongs_to_collection", "roi").collect():
+        by_type[r["belongs_to_collection"] is not None].append(r["roi"])
+    for r in S.franchise_vs_standalone(m, exact=False).collect():
+        x = by_type[r["movie_type"] == "Franchise"]
+        assert _rank_error(x, 0.5, r["median_roi"]) <= len(x) / 100000 + 1

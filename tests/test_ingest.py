@@ -110,3 +110,19 @@ def test_catalog_from_responses_matches_plain_merge_and_rules(spark):
         got = [tuple(r) for r in Q.catalog_from_responses(spark, base).collect()]
         ok, why = rows_equal(got, expected, ordered=False, tol=1e-12)
         assert ok, why
+
+
+def test_landing_stores_films_lines_and_counts_of_the_run(spark, scratch):
+    import glob
+
+    import marquee.queries as Q
+
+    req, resp = _frames(spark)
+    req.write.parquet(f"{scratch}/fetch_requests.parquet")
+    resp.write.parquet(f"{scratch}/api_responses.parquet")
+    landed = Q.land_films(spark, scratch)
+    assert sorted(r["movie_id"] for r in landed.collect()) == [1, 2, 8]
+    run = landed.inputFiles()[0].removeprefix("file://").split("/films/")[0]
+    assert tuple(spark.read.parquet(f"{run}/counts").collect()[0]) == (11, 10, 1, 3)
+    lines = [line for f in glob.glob(f"{run}/batches/part-*") for line in open(f, encoding="utf-8")]
+    assert sorted(json.loads(line).get("id", 0) for line in lines) == [0, 1, 2]

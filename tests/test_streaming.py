@@ -74,7 +74,10 @@ def test_stream_snapshot_keeps_newest_line(spark, scratch):
     src = f"{scratch}/src"
     _split_into_files(f"{base}/film_batches.parquet", src, 4)
     root, ck = f"{scratch}/snapshot", f"{scratch}/ck"
-    SS.start_snapshot_stream(CS.read_line_stream(spark, src, max_files_per_trigger=1), root, ck).awaitTermination()
+    stream = SS.start_snapshot_stream(CS.read_line_stream(spark, src, max_files_per_trigger=1), root, ck, compact_every=3)
+    stream.awaitTermination()
+    assert all(not p["stateOperators"] for p in stream.recentProgress)
+    assert os.listdir(f"{root}/compacted") == ["upto=2"]
     got = SS.current_snapshot(spark, root)
     expected = SS.latest_snapshots(load_table(spark, base, "film_batches")).select(*SS.SNAPSHOT_COLUMNS)
     assert got.count() == got.select("id").distinct().count()
@@ -93,7 +96,9 @@ def test_stream_snapshot_keeps_newest_line(spark, scratch):
     # Folding the changes into a compacted version changes nothing, and later changes still apply.
     upto = SS.compact_snapshot(spark, root)
     assert _sorted(SS.current_snapshot(spark, root).collect()) == _sorted(expected.collect())
-    assert upto >= 0
+    assert upto == 3
+    assert SS.compact_snapshot(spark, root) == 3  # nothing new: the version being read is not rewritten
+    assert _sorted(SS.current_snapshot(spark, root).collect()) == _sorted(expected.collect())
 
 
 def test_snapshot_changes_after_compaction(spark, scratch):

@@ -1,43 +1,64 @@
 """De-duplication, merging new lines, the populated filter and the report's composition."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from marquee.operators import maintenance as M
 from marquee.operators import rankings as R
 from marquee.operators import summaries as S
-from marquee.plans.cleaning import clean_films
+from marquee.plans.merge import merge_lines
 from marquee.plans.report import kpi_report
-from marquee.schemas import CATALOG_COLUMNS
-from marquee.sources.landing import parse_film_lines
+from marquee.sources.catalog import latest_catalog, publish_catalog
 from marquee.sources.tables import load_table
 from tests.conftest import data_dir
 from tests.cleaning_rules import clean
 
 
-def _new_rows(lines):
-    return clean_films(parse_film_lines(lines, keep=("line_id", "landed_at")), keep=("line_id", "landed_at"))
-
-
-def test_upsert_replaces_relanded_films_and_is_idempotent(spark):
+def test_merge_replaces_relanded_films_and_is_idempotent(spark, scratch):
     base = data_dir("odd")
     stored = load_table(spark, base, "film_catalog")
     lines = load_table(spark, base, "film_batches")
-    merged = M.upsert_rows(stored, _new_rows(lines))
-    again = M.upsert_rows(merged, _new_rows(lines))
+    root = f"{scratch}/catalog"
+    merge_lines(stored, lines, root)
+    merged = latest_catalog(spark, root).collect()
+    path = merge_lines(latest_catalog(spark, root), lines, root)
 
     def key(rows):
         return sorted((tuple(r) for r in rows), key=str)
 
-    assert key(merged.collect()) == key(again.collect())
+    assert path.endswith("version=2")
+    assert key(merged) == key(latest_catalog(spark, root).collect())
     best = {}
     for r in pq.read_table(f"{base}/film_batches.parquet").to_pylist():
         row = clean(r["line"])
         if row is not None and (row[0] not in best or (r["landed_at"], r["line_id"]) > best[row[0]][0]):
             best[row[0]] = ((r["landed_at"], r["line_id"]), row)
     kept = [tuple(r) for r in stored.collect() if r["id"] not in best]
-    expected = kept + [v[1] for v in best.values()]
-    assert key(merged.select(*CATALOG_COLUMNS).collect()) == key(expected)
+    assert key(merged) == key(kept + [v[1] for v in best.values()])
+
+
+def test_failed_merge_leaves_the_catalogue_readable(spark, scratch):
+    rows = load_table(spark, data_dir("sf0.001"), "film_catalog").limit(20)
+    root = f"{scratch}/catalog"
+    publish_catalog(rows, root)
+    broken = rows.withColumn("title", F.raise_error(F.lit("the merge fails here")).cast("string"))
+    with pytest.raises(Exception, match="the merge fails here"):
+        publish_catalog(broken, root)
+    assert latest_catalog(spark, root).count() == 20
+    # An executor lost for good can leave a version without its completion mark.
+    publish_catalog(rows.limit(5), root)
+    (Path(publish_catalog(rows.limit(3), root)) / "_SUCCESS").unlink()
+    assert latest_catalog(spark, root).count() == 5
+
+
+def test_rankings_return_further_columns(spark):
+    m = load_table(spark, data_dir("sf0.001"), "film_catalog")
+    plain, wide = R.highest_rated(m), R.highest_rated(m, extra=["budget_musd", "release_year"])
+    assert wide.columns == [*plain.columns, "budget_musd", "release_year"]
+    assert [r["vote_average"] for r in wide.collect()] == [r["vote_average"] for r in plain.collect()]
 
 
 def test_dedupe_keeps_most_voted(spark):
