@@ -11,10 +11,13 @@ partitioning.  The model predicts log(1 + revenue in millions).
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marquee.operators.quantiles import interpolated_quantiles
+from marquee.session import new_run_dir
+
 FEATURES = ("log_budget", "budget_known", "log_votes", "log_popularity", "rating", "runtime_min",
             "year", "cast_n", "crew_n", "genre_n", "franchise")
 
@@ -27,7 +30,7 @@ def revenue_features(m: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
     """Model inputs per catalogue row: features, the label (when revenue is known) and the split."""
     bucket = F.pmod(F.xxhash64(F.col("id")), F.lit(1000))
     return m.select(
-        "id", "title", "revenue_musd",
+        "id", "title", "revenue_musd", "budget_musd",
         _log1p(F.col("budget_musd")).alias("log_budget"),
         F.col("budget_musd").isNotNull().cast("double").alias("budget_known"),
         _log1p(F.col("vote_count")).alias("log_votes"),
@@ -45,22 +48,67 @@ def revenue_features(m: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
         .alias("split"))
 
 
+def _assembled(features: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(features)
+
+
+def _fit(rows: DataFrame, reg: float) -> LinearRegressionModel | None:
+    """The model learned from the rows with a label; None when there are none."""
+    train = rows.filter(F.col("label").isNotNull())
+    if train.isEmpty():
+        return None
+    return LinearRegression(featuresCol="features", labelCol="label", regParam=reg,
+                            elasticNetParam=0.0, solver="normal").fit(train)
+
+
+def _predicted(rows: DataFrame, model: LinearRegressionModel | None) -> DataFrame:
+    """Add `predicted_revenue_musd`, NULL without a model."""
+    if model is None:
+        return rows.withColumn("predicted_revenue_musd", F.lit(None).cast("double"))
+    return model.transform(rows).withColumn("predicted_revenue_musd", F.expm1("prediction")).drop("prediction")
+
+
 def predict_revenue(m: DataFrame, holdout_fraction: float = 0.2, reg: float = 0.01) -> DataFrame:
     """Fit on the training rows with known revenue and predict every row.
 
     Returns id, title, split, revenue_musd (actual, may be NULL) and
     predicted_revenue_musd, which is NULL where no training row has a revenue.
     """
-    feats = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(
-        revenue_features(m, holdout_fraction))
-    train = feats.filter((F.col("split") == "train") & F.col("label").isNotNull())
-    if train.isEmpty():
-        return feats.select("id", "title", "split", "revenue_musd", F.lit(None).cast("double").alias("predicted_revenue_musd"))
-    model = LinearRegression(featuresCol="features", labelCol="label", regParam=reg,
-                             elasticNetParam=0.0, solver="normal").fit(train)
-    scored = model.transform(feats)
-    return scored.select("id", "title", "split", "revenue_musd",
-                         F.expm1(F.col("prediction")).alias("predicted_revenue_musd"))
+    feats = _assembled(revenue_features(m, holdout_fraction))
+    model = _fit(feats.filter(F.col("split") == "train"), reg)
+    return _predicted(feats, model).select("id", "title", "split", "revenue_musd", "predicted_revenue_musd")
+
+
+def revenue_model_quality(films: DataFrame, folds: int = 5, reg: float = 0.01) -> DataFrame:
+    """Error of the revenue model on films it has not seen, by budget band.
+
+    `films` has one row per film; those with known revenue are split into
+    `folds` parts by a hash of the id, and each part is predicted by a model
+    learned from the others.  Returns band (`unknown`, `under_10`, `10_to_100`
+    or `100_up` million dollars), films, mean_revenue_musd, mae_musd (mean
+    absolute error) and baseline_mae_musd, the error of always predicting the
+    median revenue.  mae_musd skips films that no other film can predict.
+    """
+    spark = films.sparkSession
+    path = new_run_dir(spark, "revenue-features")  # every fold reads the features, so they are stored once
+    fold = F.pmod(F.xxhash64("id"), F.lit(folds))
+    revenue_features(films.filter(F.col("revenue_musd").isNotNull())).withColumn("fold", fold).write.parquet(path)
+    known = _assembled(spark.read.parquet(path))
+    parts = [_predicted(known.filter(F.col("fold") == k), _fit(known.filter(F.col("fold") != k), reg))
+             .select("budget_musd", "revenue_musd", "predicted_revenue_musd") for k in range(folds)]
+    scored = parts[0]
+    for part in parts[1:]:
+        scored = scored.unionByName(part)
+    median = interpolated_quantiles(known, "revenue_musd", (0.5,)).select(F.col("_q0_5").alias("_median"))
+    budget, revenue = F.col("budget_musd"), F.col("revenue_musd")
+    band = (F.when(budget.isNull(), "unknown").when(budget < 10, "under_10")
+            .when(budget < 100, "10_to_100").otherwise("100_up"))
+    return (scored.withColumn("_one", F.lit(1)).join(F.broadcast(median.withColumn("_one", F.lit(1))), "_one")
+            .groupBy(band.alias("band")).agg(
+                F.count(F.lit(1)).alias("films"),
+                F.avg(revenue).alias("mean_revenue_musd"),
+                F.avg(F.abs(F.col("predicted_revenue_musd") - revenue)).alias("mae_musd"),
+                F.avg(F.abs(F.col("_median") - revenue)).alias("baseline_mae_musd")))
 
 
 def holdout_r2(predictions: DataFrame) -> DataFrame:

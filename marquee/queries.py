@@ -401,6 +401,11 @@ def predict_revenue(spark: SparkSession, base: str) -> DataFrame:
     return P.predict_revenue(_catalog(spark, base))
 
 
+def revenue_model_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Error of the revenue model on films it has not seen, by budget band, beside that of the median."""
+    return P.revenue_model_quality(M.dedupe_films(_catalog(spark, base)))
+
+
 # Streaming -------------------------------------------------------------------
 
 def _stream_path(base: str, table: str) -> str:

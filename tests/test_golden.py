@@ -1,5 +1,4 @@
-"""Ten films whose budget and profit a saved report printed, and the answers
-that report gave for them."""
+"""Rankings and comparisons of seven invented films, against answers worked out by hand."""
 
 import pytest
 
@@ -9,21 +8,18 @@ from marquee.schemas import CATALOG_COLUMNS, CATALOG
 
 # (title, budget, revenue, collection) in whole dollars.
 FILMS = [
-    ("G1", 237_000_000, 2_923_706_026, "P"),
-    ("G2", 356_000_000, 2_799_439_100, "Q"),
-    ("G3", 200_000_000, 2_264_162_353, None),
-    ("G4", 245_000_000, 2_068_223_624, "R"),
-    ("G5", 300_000_000, 2_052_415_039, "Q"),
-    ("G6", 300_000_000, 1_332_698_830, "R"),
-    ("G7", 200_000_000, 1_243_225_667, "S"),
-    ("G8", 160_000_000, 1_266_115_964, None),
-    ("G9", 150_000_000, 1_274_219_009, "T"),
-    ("G10", 170_000_000, 1_310_469_037, "U"),
+    ("A", 100_000_000, 900_000_000, "P"),
+    ("B", 200_000_000, 1_200_000_000, "Q"),
+    ("C", 45_000_000, 135_000_000, None),
+    ("D", 120_000_000, 60_000_000, "Q"),
+    ("E", 10_000_000, 80_000_000, None),
+    ("F", 5_000_000, 100_000_000, None),
+    ("G", 300_000_000, 450_000_000, "P"),
 ]
 
 
 @pytest.fixture(scope="module")
-def golden(spark):
+def films(spark):
     rows = []
     for i, (title, budget, revenue, coll) in enumerate(FILMS, start=1):
         row = dict.fromkeys(CATALOG_COLUMNS)
@@ -35,30 +31,29 @@ def golden(spark):
     return spark.createDataFrame(rows, CATALOG)
 
 
-def test_revenue_and_profit_rankings(golden):
-    assert [r["title"] for r in R.highest_revenue(golden).collect()] == ["G1", "G2", "G3", "G4", "G5"]
-    assert [r["title"] for r in R.highest_profit(golden).collect()] == ["G1", "G2", "G3", "G4", "G5"]
-    assert [r["title"] for r in R.lowest_profit(golden).collect()] == ["G6", "G7", "G8", "G9", "G10"]
+def _titles(df):
+    return "".join(r["title"] for r in df.collect())
 
 
-def test_roi_rankings(golden):
-    top = R.highest_roi(golden).collect()[0]
-    assert top["title"] == "G1" and round(top["roi"], 2) == 12.34 and round(top["roi_pct"]) == 1134
-    low = R.lowest_roi(golden).collect()[0]
-    assert low["title"] == "G6" and round(low["roi"], 2) == 4.44 and round(low["roi_pct"]) == 344
+def test_revenue_and_profit_rankings(films):
+    assert _titles(R.highest_revenue(films)) == "BAGCF"
+    assert _titles(R.highest_profit(films)) == "BAGFC"
+    assert _titles(R.lowest_profit(films)) == "DECFG"
 
 
-def test_standalone_comparison(golden):
-    rows = {r["movie_type"]: r for r in S.franchise_vs_standalone(golden).collect()}
-    alone = rows["Standalone"]
-    assert round(alone["avg_revenue_musd"], 2) == 1765.14
-    assert round(alone["median_roi"], 2) == 7.91
-    assert round(alone["avg_budget_musd"], 2) == 180.00
+def test_roi_rankings_leave_out_small_budgets(films):
+    assert _titles(R.highest_roi(films)) == "AEBCG"
+    assert _titles(R.lowest_roi(films)) == "DGCBE"
+    assert [R.highest_roi(films).first()[c] for c in ("roi", "roi_pct")] == [9.0, 800.0]
+    assert [R.lowest_roi(films).first()[c] for c in ("roi", "roi_pct")] == [0.5, -50.0]
 
 
-def test_franchise_totals(golden):
-    rows = {r["collection"]: r for r in S.top_franchises(golden).collect()}
-    r = rows["R"]
-    assert r["films"] == 2
-    assert round(r["total_budget_musd"], 2) == 545.00 and round(r["mean_budget_musd"], 2) == 272.50
-    assert round(r["total_revenue_musd"], 2) == 3400.92 and round(r["mean_revenue_musd"], 2) == 1700.46
+def test_standalone_comparison(films):
+    alone = S.franchise_vs_standalone(films).filter("movie_type = 'Standalone'").first()
+    assert (alone["films"], alone["avg_revenue_musd"], alone["median_roi"], alone["avg_budget_musd"]) == (3, 105, 8, 20)
+
+
+def test_franchise_totals(films):
+    rows = [(r["collection"], r["films"], r["total_budget_musd"], r["mean_budget_musd"], r["total_revenue_musd"],
+             r["mean_revenue_musd"]) for r in S.top_franchises(films).collect()]
+    assert rows == [("P", 2, 400, 200, 1350, 675), ("Q", 2, 320, 160, 1260, 630)]

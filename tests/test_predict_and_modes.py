@@ -1,9 +1,11 @@
 """Held-out accuracy of the revenue model, and identical answers with ANSI mode on or off."""
 
+import statistics
+
 import pytest
 
 import marquee.queries as Q
-from marquee.operators.predict import holdout_r2, predict_revenue
+from marquee.operators.predict import holdout_r2, predict_revenue, revenue_model_quality
 from marquee.sources.tables import load_table
 from tests.conftest import data_dir
 from tests.oracle_compare import rows_equal
@@ -22,6 +24,33 @@ def test_revenue_model_beats_the_mean_on_held_out_films(spark):
     assert all(len(s) == 1 for s in splits.values())
 
 
+def test_revenue_model_quality_by_budget_band(spark):
+    base = data_dir("sf0.1")
+    got = {r["band"]: r for r in Q.revenue_model_quality(spark, base).collect()}
+    films = [(r["budget_musd"], r["revenue_musd"]) for r in Q.dedupe_films(spark, base).collect()
+             if r["revenue_musd"] is not None]
+    middle = statistics.median(v for _, v in films)
+    bands = {}
+    for budget, revenue in films:
+        band = ("unknown" if budget is None else "under_10" if budget < 10
+                else "10_to_100" if budget < 100 else "100_up")
+        bands.setdefault(band, []).append(revenue)
+    assert got.keys() == bands.keys()
+    for band, values in bands.items():
+        assert got[band]["films"] == len(values)
+        assert got[band]["mean_revenue_musd"] == pytest.approx(statistics.fmean(values))
+        assert got[band]["baseline_mae_musd"] == pytest.approx(statistics.fmean(abs(v - middle) for v in values))
+    assert sum(r["films"] * r["mae_musd"] for r in got.values()) \
+        < sum(r["films"] * r["baseline_mae_musd"] for r in got.values())
+
+
+def test_revenue_model_quality_of_one_film_and_of_none(spark):
+    m = load_table(spark, data_dir("sf0.001"), "film_catalog").filter("revenue_musd > 0").limit(1)
+    row = revenue_model_quality(m).collect()
+    assert [(r["films"], r["mae_musd"], r["baseline_mae_musd"]) for r in row] == [(1, None, 0.0)]
+    assert revenue_model_quality(m.limit(0)).collect() == []
+
+
 @pytest.mark.parametrize("name", ["build_catalog", "catalog_rejects", "roi_box_by_genre", "rating_histogram",
                                   "franchise_vs_standalone", "top_directors", "fetch_outcomes", "land_films",
                                   "genre_stats", "catalog_overview"])
