@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marquee.schemas import CATALOG_COLUMNS
+from marquee.schemas import CATALOG, CATALOG_COLUMNS
 
 
 def min_populated(df: DataFrame, n: int = 10, exclude: Sequence[str] = ("id",)) -> DataFrame:
@@ -63,6 +64,29 @@ def replace_films(stored: DataFrame, latest: DataFrame, key: str = "id") -> Data
     return untouched.select(*CATALOG_COLUMNS).unionByName(latest)
 
 
+def catalog_changes(stored: DataFrame, latest: DataFrame) -> DataFrame:
+    """What replacing `stored` by `latest` would change; both have one row per film.
+
+    Returns id, change (`added`, `removed`, `changed` or `same`) and, for changed
+    films, the names of the differing columns joined by `|`.  NULLs equal each
+    other, text is compared exactly, and doubles may differ by 1e-9 of their size.
+    """
+    def differs(field: T.StructField) -> Column:
+        old, new = F.col("_old")[field.name], F.col("_new")[field.name]
+        same = old.eqNullSafe(new)
+        if isinstance(field.dataType, T.DoubleType):
+            close = F.abs(old - new) <= F.greatest(F.abs(old), F.abs(new)) * 1e-9
+            same = same | F.coalesce(close, F.lit(False))
+        return ~same
+
+    both = (stored.select("id", F.struct(*CATALOG_COLUMNS).alias("_old"))
+            .join(latest.select("id", F.struct(*CATALOG_COLUMNS).alias("_new")), "id", "full_outer"))
+    names = F.concat_ws("|", *[F.when(differs(f), F.lit(f.name)) for f in CATALOG.fields])
+    change = (F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed")
+              .when(names != "", "changed").otherwise("same"))
+    return both.select("id", change.alias("change"), F.when(change == "changed", names).alias("changed_columns"))
+
+
 def stale_line_copies(lines: DataFrame) -> DataFrame:
     """Landed lines whose text occurs on more than one line.
 

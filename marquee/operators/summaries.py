@@ -198,6 +198,20 @@ def year_partition_counts(m: DataFrame) -> DataFrame:
             .orderBy(F.col("release_year").asc_nulls_first()))
 
 
+def actor_director_pairs(films: DataFrame, min_films: int = 2) -> DataFrame:
+    """Actors and directors who share at least `min_films` films, with the films' total revenue and mean rating.
+
+    `films` has one row per film.  Unknown directors are left out, an actor
+    named twice in a cast counts once, and names are compared as stored.
+    """
+    known = films.filter(F.col("director") != "Unknown")
+    credits = known.select("director", "revenue_musd", "vote_average",
+                           F.explode(F.array_distinct(F.split("cast", r"\|"))).alias("actor"))
+    return (credits.filter(F.col("actor") != "").groupBy("actor", "director").agg(
+        F.count(F.lit(1)).alias("films"), F.sum("revenue_musd").alias("total_revenue_musd"),
+        F.avg("vote_average").alias("mean_rating")).filter(F.col("films") >= min_films))
+
+
 # DuckDB statements of the summaries, over a view `film_catalog`.
 GENERAL_STATS_SQL = """
 SELECT count(*) AS films, coalesce(avg(budget_musd), 0) AS avg_budget_musd,

@@ -20,9 +20,10 @@ from marquee.operators import rankings as R
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
+from marquee.plans import history as H
 from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
-from marquee.plans.merge import merge_lines
+from marquee.plans.merge import dated_films, merge_lines
 from marquee.schemas import CATALOG_COLUMNS
 from marquee.session import new_run_dir
 from marquee.sources.catalog import latest_catalog, read_catalog, write_catalog
@@ -133,6 +134,17 @@ def upsert_catalog(spark: SparkSession, base: str) -> DataFrame:
     return latest_catalog(spark, root)
 
 
+def catalog_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Films that the landed lines would add to the stored catalogue, leave out or change, with the columns."""
+    latest = M.latest_per_id(dated_films(_lines(spark, base)))
+    return M.catalog_changes(M.dedupe_films(_catalog(spark, base)), latest)
+
+
+def film_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every landed version of a film with the period in which it held."""
+    return H.film_history(_lines(spark, base))
+
+
 def stale_line_copies(spark: SparkSession, base: str) -> DataFrame:
     """Landed lines whose text occurs on more than one line."""
     return M.stale_line_copies(_lines(spark, base))
@@ -360,6 +372,11 @@ def popularity_rating_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 
 
+def actor_director_pairs(spark: SparkSession, base: str) -> DataFrame:
+    """Actors and directors who keep working together: shared films, their total revenue and mean rating."""
+    return S.actor_director_pairs(M.dedupe_films(_catalog(spark, base)))
+
+
 def genre_yearly_trends(spark: SparkSession, base: str) -> DataFrame:
     """Per release year and genre token: films, mean revenue and mean rating (NULL-skipping means)."""
     return G.genre_yearly_trends(_catalog(spark, base))
