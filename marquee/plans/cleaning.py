@@ -207,6 +207,12 @@ SELECT {_CATALOG_COLUMNS_SQL}, landed_at AT TIME ZONE 'UTC' AS landed_at FROM ({
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1
 """
 
+NEWEST_LINES_SQL = f"""
+SELECT b.id, b.release_year, l.line FROM ({_BUILT_SQL}
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1) b
+JOIN film_batches l USING (line_id)
+"""
+
 UPSERT_CATALOG_SQL = f"""
 WITH latest AS ({LATEST_SNAPSHOT_SQL})
 SELECT {_CATALOG_COLUMNS_SQL} FROM film_catalog WHERE id NOT IN (SELECT id FROM latest)

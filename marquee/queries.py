@@ -21,6 +21,7 @@ from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
 from marquee.plans import history as H
+from marquee.plans import people as Pe
 from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
 from marquee.plans.merge import dated_films, merge_lines
@@ -145,6 +146,11 @@ def film_history(spark: SparkSession, base: str) -> DataFrame:
     return H.film_history(_lines(spark, base))
 
 
+def build_people(spark: SparkSession, base: str) -> DataFrame:
+    """Everyone credited in the landed films by person id, with their films and years."""
+    return Pe.build_people(_lines(spark, base))
+
+
 def stale_line_copies(spark: SparkSession, base: str) -> DataFrame:
     """Landed lines whose text occurs on more than one line."""
     return M.stale_line_copies(_lines(spark, base))

@@ -1,7 +1,8 @@
-"""DuckDB statements of what the catalogue and fetch-log queries return, used
-as an independent check of the Spark jobs.  Each statement reads views named
-after the input tables (film_catalog, film_batches, fetch_requests,
-api_responses) and lives beside the operator it describes.
+"""What the catalogue and fetch-log jobs return, stated in DuckDB SQL by job name.
+
+Each statement reads views named after the input tables (film_catalog,
+film_batches, fetch_requests, api_responses) and lives beside the operator it
+describes.
 """
 
 from __future__ import annotations
@@ -16,11 +17,12 @@ from marquee.operators import rankings as R
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
+from marquee.plans import people as Pe
 from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
 from marquee.streaming import fetch_stream as FS
 
-ORACLE_SQL: dict[str, str] = {
+STATEMENTS: dict[str, str] = {
     "highest_revenue": R.HIGHEST_REVENUE_SQL,
     "highest_profit": R.HIGHEST_PROFIT_SQL,
     "lowest_profit": R.LOWEST_PROFIT_SQL,
@@ -70,6 +72,7 @@ ORACLE_SQL: dict[str, str] = {
     "collection_timeline": S.COLLECTION_TIMELINE_SQL,
     "build_catalog": K.BUILD_CATALOG_SQL,
     "catalog_rejects": K.CATALOG_REJECTS_SQL,
+    "build_people": Pe.PEOPLE_SQL,
     "stream_build_catalog": K.BUILD_CATALOG_SQL,
     "stream_latest_snapshot": K.LATEST_SNAPSHOT_SQL,
     "upsert_catalog": K.UPSERT_CATALOG_SQL,

@@ -13,7 +13,7 @@ from marquee.sources.catalog import read_catalog, write_catalog
 from marquee.sources.landing import read_raw, write_landing
 from marquee.sources.tables import load_table
 from tests.conftest import data_dir
-from tests.oracle_compare import rows_equal
+from tests.duckdb_compare import rows_equal
 from tests.cleaning_rules import clean, reject_reason
 
 

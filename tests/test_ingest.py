@@ -93,12 +93,12 @@ def test_catalog_from_responses_matches_plain_merge_and_rules(spark):
     import marquee.queries as Q
     from tests.cleaning_rules import clean
     from tests.conftest import data_dir
-    from tests.oracle_compare import duck_rows, rows_equal
-    from marquee.oracle import ORACLE_SQL
+    from tests.duckdb_compare import duck_rows, rows_equal
+    from marquee.statements import STATEMENTS
 
     for scale in ("sf0.01", "odd"):
         base = data_dir(scale)
-        _, landed = duck_rows(base, ORACLE_SQL["land_films"])
+        _, landed = duck_rows(base, STATEMENTS["land_films"])
         expected = []
         for _, details, credits in landed:
             doc = json.loads(details)

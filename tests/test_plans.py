@@ -16,7 +16,7 @@ from marquee.plans.cleaning import build_catalog
 from marquee.schemas import CATALOG
 from marquee.sources.tables import load_table
 from tests.conftest import data_dir
-from tests.oracle_compare import rows_equal
+from tests.duckdb_compare import rows_equal
 
 CATALOG_QUERIES = [
     "highest_revenue", "highest_profit", "lowest_profit", "highest_roi", "lowest_roi", "most_voted",

@@ -8,7 +8,7 @@ import marquee.queries as Q
 from marquee.operators.predict import holdout_r2, predict_revenue, revenue_model_quality
 from marquee.sources.tables import load_table
 from tests.conftest import data_dir
-from tests.oracle_compare import rows_equal
+from tests.duckdb_compare import rows_equal
 
 
 def test_revenue_model_beats_the_mean_on_held_out_films(spark):

@@ -5,9 +5,9 @@ import pytest
 
 import marquee.operator_jobs as OJ
 import marquee.queries as Q
-from marquee.oracle import ORACLE_SQL, ORDERED
+from marquee.statements import STATEMENTS, ORDERED
 from tests.conftest import data_dir
-from tests.oracle_compare import duck_rows, rows_equal
+from tests.duckdb_compare import duck_rows, rows_equal
 
 SCALES = ("sf0.01", "odd")
 
@@ -17,11 +17,11 @@ JOBS = {name: fn for module in (Q, OJ) for name, fn in vars(module).items()
 
 
 @pytest.mark.parametrize("scale", SCALES)
-@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+@pytest.mark.parametrize("name", sorted(STATEMENTS))
 def test_query_matches_duckdb(spark, name, scale):
     base = data_dir(scale)
     df = JOBS[name](spark, base)
-    cols, expected = duck_rows(base, ORACLE_SQL[name])
+    cols, expected = duck_rows(base, STATEMENTS[name])
     assert [c.lower() for c in df.columns] == [c.lower() for c in cols]
     got = [tuple(r) for r in df.collect()]
     ok, why = rows_equal(got, expected, ordered=name in ORDERED, tol=1e-7)
