@@ -14,8 +14,11 @@ links, and its smallest id stays.
    candidate group.  Only groups of two or more have their shingles fetched.
 4. Inside a group, sketches rule out most pairs and the full sets confirm the
    rest.  A class that is already reached is not compared again, so a group of
-   n near copies yields n - 1 links and not n * n / 2.  A large group is dealt
-   over many tasks, every pair of blocks meeting in one of them.
+   n near copies yields n - 1 links and not n * n / 2.
+5. A large group is dealt over many tasks in blocks that share some of its
+   documents, its anchors.  Near copies of one text all reach these, so one
+   pass connects them, however many there are.  Only what stays apart is then
+   compared with the whole group, block by block.
 
 With 30 bands of 6 samples, a pair at the threshold of 0.85 is missed with a
 probability under one in a million; more similar pairs far less often.
@@ -27,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.llm.components import components
@@ -40,6 +43,8 @@ BANDS, ROWS = 30, 6
 SKETCH_BITS = 512
 #: Shingles and documents of a candidate group that one task compares.
 BLOCK_SHINGLES, BLOCK_DOCS = 4_000_000, 1_000
+#: Documents of a large group that all its blocks share, about.
+ANCHORS = 32
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -162,8 +167,48 @@ def _links(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.Rec
         yield pa.record_batch([pa.array(found[:, 0]), pa.array(found[:, 1])], ["a", "b"])
 
 
+def _compared(docs: DataFrame, dealt: DataFrame, threshold: int) -> DataFrame:
+    """Links (a, b) within each block of `dealt` (doc_id, sketch, block); only the texts in it are fetched."""
+    dealt = stored(dealt, "candidates")
+    # The candidates grow with the corpus, so the texts are joined by a shuffle at every size.
+    sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
+        dealt.select("doc_id").distinct().hint("merge"), "doc_id").mapInArrow(_with_sets, "doc_id long, shingles binary")
+    return stored(sets.join(dealt, "doc_id").repartition("block").sortWithinPartitions("block")
+                  .mapInArrow(lambda b: _links(b, threshold), "a long, b long"), "near-links")
+
+
+def _candidate_links(docs: DataFrame, wanted: DataFrame, threshold: int, block_shingles: int, block_docs: int, anchors: int) -> DataFrame:
+    """Links that connect whatever is connected in the groups of `wanted` (doc_id, sketch, n_shingles, component)."""
+    def blocks(of: Column) -> Column:
+        return F.greatest(F.ceil(F.sum(F.when(of, F.col("n_shingles"))) / block_shingles), F.ceil(F.count_if(of) / block_docs))
+
+    sizes = wanted.groupBy("component").agg(blocks(F.lit(True)).alias("blocks"), F.count("*").alias("size"))
+    wanted = stored(wanted.join(sizes, "component"), "groups")
+    place = F.xxhash64("doc_id")
+    anchor = F.pmod(F.xxhash64("doc_id", F.lit("anchor")), "size") < anchors
+    dealt = wanted.withColumn("own", F.explode(
+        F.when(anchor, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(F.pmod(place, "blocks")))))
+    links = _compared(docs, dealt.select("doc_id", "sketch", F.xxhash64("component", "own").alias("block")), threshold)
+
+    large = wanted.filter("blocks > 1")
+    if large.isEmpty():
+        return links
+    parts = components(links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"))
+    large = stored(large.join(parts.select(F.col("id").alias("doc_id"), F.col("component").alias("part")), "doc_id", "left")
+                   .withColumn("part", F.coalesce("part", "doc_id")), "parts")
+    main = large.groupBy("component", "part").count().groupBy("component").agg(F.max_by("part", F.struct("count", "part")).alias("main"))
+    large = large.join(main, "component").withColumn("apart", F.col("part") != F.col("main"))
+    # Blocks of what is apart come first.  Each of them meets every other block; blocks of the main part don't meet.
+    sizes = large.groupBy("component").agg(blocks(F.col("apart")).alias("few"), blocks(~F.col("apart")).alias("many")).filter("few > 0")
+    apart = large.join(sizes, "component").withColumn(
+        "own", F.when(F.col("apart"), F.pmod(place, "few")).otherwise(F.col("few") + F.pmod(place, "many"))).withColumn(
+        "other", F.explode(F.expr("filter(sequence(0L, if(apart, few + many, few) - 1), x -> x <> own)")))
+    return links.union(_compared(docs, apart.select(
+        "doc_id", "sketch", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block")), threshold))
+
+
 def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, block_shingles: int = BLOCK_SHINGLES,
-                    block_docs: int = BLOCK_DOCS) -> DataFrame:
+                    block_docs: int = BLOCK_DOCS, anchors: int = ANCHORS) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest id reachable) and kept.
 
     Reads whole texts of `docs` (doc_id, text); other columns are ignored.  A
@@ -180,18 +225,8 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, block_shingles:
     keys = ones.select("doc_id", F.explode("bands").alias("band"))
     hubs = keys.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).filter("hub < last").select("band", "hub")
     groups = components(keys.join(hubs, "band").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")))
-    # Fetch the sets of candidates only, and deal large groups out by pairs of blocks.
-    wanted = ones.select("doc_id", "sketch", "same", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id")
-    sizes = wanted.groupBy("component").agg(
-        F.greatest(F.ceil(F.sum("n_shingles") / block_shingles), F.ceil(F.count("*") / block_docs)).alias("blocks"))
-    wanted = wanted.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn(
-        "other", F.explode(F.expr("if(blocks = 1, array(0L), filter(sequence(0L, blocks - 1), x -> x <> own))")))
-    wanted = stored(wanted.select("doc_id", "sketch", F.xxhash64("component", F.least("own", "other"), F.greatest("own", "other")).alias("block")), "candidates")
-    # The candidates grow with the corpus, so the texts are joined by a shuffle at every size.
-    sets = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(
-        wanted.select("doc_id").distinct().hint("merge"), "doc_id").mapInArrow(_with_sets, "doc_id long, shingles binary")
-    links = (sets.join(wanted, "doc_id").repartition("block").sortWithinPartitions("block")
-             .mapInArrow(lambda b: _links(b, threshold), "a long, b long"))
+    wanted = ones.select("doc_id", "sketch", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id")
+    links = _candidate_links(docs, wanted, threshold, block_shingles, block_docs, anchors)
     groups = components(links.union(members))
     found = features.select("doc_id", "n_shingles").join(groups.withColumnRenamed("id", "doc_id"), "doc_id", "left")
     return found.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")).withColumn(

@@ -53,8 +53,8 @@ def _near(texts, threshold=85):
     return [(i, len(s), c, i == c) for i, (s, c) in enumerate(zip(sets, least, strict=True))]
 
 
-@pytest.mark.parametrize("block", [1000, 5])
-def test_near_copies_link_in_chains_and_across_blocks(spark, block):
+@pytest.mark.parametrize(("block", "anchors"), [(1000, 32), (5, 32), (5, 2), (5, 0)])
+def test_near_copies_link_in_chains_and_across_blocks(spark, block, anchors):
     draw, texts = random.Random(3), list(ODD)
     for _ in range(8):
         words = [draw.choice("abcdefgh") * draw.randrange(1, 4) for _ in range(draw.randrange(3, 150))]
@@ -62,7 +62,7 @@ def test_near_copies_link_in_chains_and_across_blocks(spark, block):
             for _ in range(draw.randrange(0, 3)):
                 words[draw.randrange(len(words))] = draw.choice("xyz") + str(draw.randrange(9))
             texts.append("\n ".join(words).upper() if draw.random() < 0.3 else " ".join(words))
-    assert sorted(map(tuple, near_duplicates(_table(spark, texts), block_docs=block).collect())) == _near(texts)
+    assert sorted(map(tuple, near_duplicates(_table(spark, texts), block_docs=block, anchors=anchors).collect())) == _near(texts)
 
 
 def _without_repeats(texts, length):
