@@ -7,7 +7,7 @@ one stage:
 
 1. quality: drop the documents that the quality classifier rejects
 2. exact: of equal texts keep one
-3. near: of each group of near duplicates keep one
+3. near: of each group of near duplicates, from 80 % equal shingles up, keep one
 4. mix: repeat the documents of small sources up to their target weight
 5. pack: cut and pack the tokenised documents into sequences of 2048 tokens
 """
@@ -25,6 +25,9 @@ from marquee.llm.queries import GOOD_FROM, quality_model
 from marquee.llm.storage import stored
 from marquee.sources import load_table
 
+#: Percent of equal shingles from which documents are near copies in training data.
+NEAR_FROM = 80
+
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return keep_good(docs, quality_model(spark, sf_dir, docs), GOOD_FROM)
@@ -35,7 +38,7 @@ def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_FROM)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -20,12 +20,15 @@ links, and its smallest id stays.
    pass connects them, however many there are.  Only what stays apart is then
    compared with the whole group, block by block.
 
-With 30 bands of 6 samples, a pair at the threshold of 0.85 is missed with a
-probability under one in a million; more similar pairs far less often.
+There are as many bands as it takes for a pair right at the threshold to share
+none with a probability under one in a million; more similar pairs are missed
+far less often.  That is 30 bands of 6 samples at 0.85 and 46 at 0.80.
 """
 
 from __future__ import annotations
 
+import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,8 +42,10 @@ from marquee.llm.textbytes import RangeHasher, mix, signed, text_blocks
 
 SHINGLE = 5
 THRESHOLD = 85  # percent
-BANDS, ROWS = 30, 6
-SKETCH_BITS = 512
+#: Samples in a band, and the probability that a pair at the threshold may share no band.
+ROWS, MISSED = 6, 1e-6
+#: Samples folded into a sketch, which are also the fewest taken, and the sketch's bits.
+SKETCHED, SKETCH_BITS = 180, 512
 #: Shingles and documents of a candidate group that one task compares.
 BLOCK_SHINGLES, BLOCK_DOCS = 4_000_000, 1_000
 #: Documents of a large group that all its blocks share, about.
@@ -51,9 +56,20 @@ _LOWER[65:91] += 32
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _random = np.random.default_rng(11)
 _PLACES = _random.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
-_FACTORS = _random.integers(1, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _random.integers(0, 1 << 32, (BANDS * ROWS, 1), dtype=np.uint32)
-_SALTS = _random.integers(1, 1 << 63, (1, BANDS * ROWS), dtype=np.uint64)
+_SALTS = _random.integers(1, 1 << 63, (1, SKETCHED), dtype=np.uint64)
+
+
+def band_count(threshold: int) -> int:
+    """Bands that a pair at the threshold (percent) needs to meet under one of them."""
+    all_equal = (min(threshold, 99) / 100) ** ROWS
+    return max(SKETCHED // ROWS, math.ceil(math.log(MISSED) / math.log1p(-all_equal)))
+
+
+@functools.cache
+def _hashes(count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of the MinHash functions."""
+    draw = np.random.default_rng(12).integers
+    return draw(1, 1 << 32, (count, 1), dtype=np.uint32) | np.uint32(1), draw(0, 1 << 32, (count, 1), dtype=np.uint32)
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
@@ -86,12 +102,13 @@ def shingle_sets(data: np.ndarray, bounds: np.ndarray) -> Iterator[np.ndarray]:
             yield words[:0]
 
 
-def _samples(shingles: np.ndarray) -> np.ndarray:
+def _samples(shingles: np.ndarray, count: int) -> np.ndarray:
     """MinHash samples of one set: for each hash function, the smallest value."""
+    factors, shifts = _hashes(count)
     low = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS, 0xFFFFFFFF, np.uint32)
+    least = np.full(count, 0xFFFFFFFF, np.uint32)
     for at in range(0, len(low), 512):  # a part of the set whose products stay in the processor's cache
-        np.minimum(least, (low[at: at + 512] * _FACTORS + _SHIFTS).min(axis=1), out=least)
+        np.minimum(least, (low[at: at + 512] * factors + shifts).min(axis=1), out=least)
     return least
 
 
@@ -103,20 +120,20 @@ def _fold(samples: np.ndarray) -> np.ndarray:
     return np.packbits((flips & 1).astype(bool), axis=1)
 
 
-def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _features(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
             sets = list(shingle_sets(data, bounds))
-            samples = np.array([_samples(s) for s in sets]).reshape(len(sets), BANDS * ROWS)
-            bands = np.zeros((len(sets), BANDS), np.uint64) + np.arange(BANDS, dtype=np.uint64)
+            samples = np.array([_samples(s, n_bands * ROWS) for s in sets]).reshape(len(sets), n_bands * ROWS)
+            bands = np.zeros((len(sets), n_bands), np.uint64) + np.arange(n_bands, dtype=np.uint64)
             for row in range(ROWS):
                 bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + samples[:, row::ROWS])
             same = [b"".join((mix(s).sum(dtype=np.uint64).tobytes(), mix(s + np.uint64(1)).sum(dtype=np.uint64).tobytes())) for s in sets]
-            sketches = _fold(samples)
+            sketches = _fold(samples[:, :SKETCHED])
             yield pa.record_batch([
                 batch.column("doc_id").slice(first, len(sets)), pa.array(np.array([len(s) for s in sets], np.int64)),
                 pa.array(same, pa.binary()), pa.array([s.tobytes() for s in sketches], pa.binary()),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * BANDS), pa.array(signed(bands.ravel()))),
+                pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1, dtype=np.int32) * n_bands), pa.array(signed(bands.ravel()))),
             ], ["doc_id", "n_shingles", "same", "sketch", "bands"])
 
 
@@ -137,7 +154,7 @@ def _reached(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, thre
     marked = np.zeros(len(values), np.int64)
     # Samples that differ flip two bits each.  The estimate's spread at the threshold is about
     # 0.03, so pairs estimated more than 0.2 below it are let go.
-    differing = 2 * BANDS * ROWS * (1 - max(0.0, threshold / 100 - 0.2))
+    differing = 2 * SKETCHED * (1 - max(0.0, threshold / 100 - 0.2))
     most = SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differing)
     left = np.arange(len(ids))
     while len(left):
@@ -216,8 +233,9 @@ def near_duplicates(docs: DataFrame, threshold: int = THRESHOLD, block_shingles:
     with nothing.  Rows that share an id count as one document: what one of
     them is linked with, all are.  A row without an id stays, with a null
     component."""
+    n_bands = band_count(threshold)
     features = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _features, "doc_id long, n_shingles long, same binary, sketch binary, bands array<long>"), "sketches")
+        lambda b: _features(b, n_bands), "doc_id long, n_shingles long, same binary, sketch binary, bands array<long>"), "sketches")
     some = features.filter("n_shingles > 0 and doc_id is not null")
     classes = stored(some.groupBy("same", "n_shingles").agg(F.min("doc_id").alias("one"), F.count("*").alias("n")), "classes")
     members = some.join(classes.filter("n > 1"), ["same", "n_shingles"]).select(F.col("doc_id").alias("a"), F.col("one").alias("b"))

@@ -14,6 +14,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from marquee.llm import queries as Q
 from marquee.llm.mixing import mix_sources, mixing_schedule
+from marquee.llm.near_dedup import band_count
 from marquee.llm.neighbours import nearest
 from marquee.llm.packing import Encoder, fullest, pack, sequences
 from marquee.llm.quality import fit_quality, score_quality
@@ -118,6 +119,18 @@ def test_scoring_without_labels_and_with_empty_texts(spark):
     assert {r.score for r in score_toxicity(docs, fit_toxicity(none)).collect()} == {0.0}
 
 
+def test_training_data_has_no_near_copies_from_80_percent_up(spark):
+    texts = [" ".join(f"{mark}{i}" for i in range(words)) for mark, words in (("a", 104), ("a", 84), ("b", 104), ("b", 83))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    # 80 of 100 shingles are shared by the first two texts, 79 of 100 by the others.
+    assert sorted(r.doc_id for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()) == [0, 2, 3]
+
+
+@pytest.mark.parametrize("threshold", [70, 80, 85, 99, 100])
+def test_bands_find_pairs_at_the_threshold(threshold):
+    assert (1 - (threshold / 100) ** 6) ** band_count(threshold) < 1e-6
+
+
 def test_pipeline_runs_on_odd_tables(spark):
     base = data_dir("odd")
     docs = load_table(spark, base, "documents")
