@@ -35,7 +35,7 @@ def _source() -> Column:
 
 
 def _order(epoch: Column) -> Column:
-    return F.xxhash64("doc_id", epoch)
+    return F.xxhash64(F.col("doc_id").cast("long"), epoch)
 
 
 def _exponent(sizes: DataFrame, max_repetition: float, target_entropy: float | None) -> float:
@@ -91,7 +91,8 @@ def _scheduled(slim: DataFrame, weights: DataFrame, block_tokens: int) -> DataFr
         *key, (F.sum("cell_words").over(Window.partitionBy("source", "epoch").orderBy("cell")) - F.col("cell_words")).alias("before"))
     inside = Window.partitionBy(*key).orderBy("place", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     spent = F.col("epoch") + (F.col("before") + F.sum("words").over(inside) - F.col("words")) / F.greatest("tokens", F.lit(1))
-    return reads.join(before, key).withColumn("spent", spent).filter("spent < repetition").withColumn(
+    # Documents without words at the end of a permutation come after all of the source is spent.
+    return reads.join(before, key).withColumn("spent", spent).filter("epoch = 0 or spent < repetition").withColumn(
         "block", F.least(F.floor(F.col("spent") / F.col("repetition") * F.col("blocks")), F.col("blocks") - 1))
 
 
@@ -101,8 +102,8 @@ def mixing_schedule(docs: DataFrame, max_repetition: float = MAX_REPETITION, tar
 
     Reading the blocks in order, and each by place, gives all sources at their
     weights throughout.  Every document is read at least once.  A missing
-    source counts as the source named by the empty text; documents without
-    words are read once."""
+    source counts as the source named by the empty text; sources without words
+    are read once."""
     slim, sizes = _sizes(docs)
     weights = stored(source_weights(sizes, max_repetition, target_entropy), "weights")
     return _scheduled(slim, weights, block_tokens).select(

@@ -78,6 +78,13 @@ def test_mixing_reads_everything_and_evens_the_sources(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_mixing_reads_documents_without_words(spark):
+    rows = [(i, "w" if i % 50 == 0 else " ", "big" if i % 10 else "small") for i in range(1, 500)] + [(500, "w w " * 20, "big")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string, source string")
+    assert mixing_schedule(docs).select("doc_id").distinct().count() == 500
+    assert mix_sources(docs).select("doc_id").distinct().count() == 500
+
+
 @pytest.mark.parametrize(("url", "host", "path", "rule", "verdict"), [
     ("https://A.Example.com/en/1?x=/", "a.example.com", "/en/1", "example.com/en/", "block"),
     ("http://www.example.com/en/", "www.example.com", "/en/", "www.example.com/en/", "allow"),
