@@ -101,6 +101,22 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The rows of `docs`, all columns, that stay among equal texts."""
-    dropped = exact_duplicates(docs).filter("not kept").select(F.col("doc_id").alias("_dropped")).hint("merge")
-    return docs.join(dropped, dropped["_dropped"] == docs["doc_id"], "left_anti")
+    """The rows of `docs`, all columns, without copies: one row of each text stays.
+
+    Rows are told apart by id and text, so a text stays when another one with
+    the same id is a copy.  Of rows that repeat both, one of the longest stays."""
+    found = exact_duplicates(docs).filter("group_size > 1").groupBy("doc_id", "text_sha256").agg(
+        F.first("kept").alias("kept"), F.count("*").alias("rows"))
+    copies = stored(found.filter("not kept or rows > 1").select(
+        F.col("doc_id").alias("_copy_id"), F.col("text_sha256").alias("_copy_sha256"), F.col("kept").alias("_kept")), "copies")
+
+    def joined(marks: DataFrame, how: str) -> DataFrame:
+        same = docs["doc_id"].cast("long").eqNullSafe(marks["_copy_id"]) & (sha256(normalised(docs["text"])) == marks["_copy_sha256"])
+        return docs.join(marks.hint("merge"), same, how)
+
+    left, repeated = joined(copies, "left_anti"), copies.filter("_kept")
+    if repeated.isEmpty():
+        return left
+    row = F.struct(*(docs[c] for c in docs.columns))
+    return left.union(joined(repeated, "inner").groupBy("_copy_id", "_copy_sha256").agg(
+        F.max_by(row, F.char_length(F.coalesce(docs["text"], F.lit("")))).alias("_row")).select("_row.*"))

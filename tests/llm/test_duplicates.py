@@ -107,3 +107,13 @@ def test_rows_with_repeated_or_missing_ids_are_all_returned(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (1, "x"), (None, "a b c"), (None, None)], SCHEMA)
     for operator in (exact_duplicates, near_duplicates, remove_repeats):
         assert operator(docs).count() == 5
+
+
+def test_one_row_of_each_text_stays_with_repeated_and_missing_ids(spark):
+    rows = [(0, "a b"), (1, "ab"), (1, "only here"), (2, "twice"), (2, "twi ce"), (2, "twice"), (None, "c"), (None, "c"), (3, "c"), (None, "d"), (None, None), (4, " ")]
+    docs = spark.createDataFrame([(*r, {"k": 1}) for r in rows], SCHEMA + ", more map<string,int>").repartition(3)
+    left = drop_exact_duplicates(docs)
+    assert left.columns == docs.columns
+    assert sorted((str(r.doc_id), str(r.text)) for r in left.collect()) == [
+        ("0", "a b"), ("1", "only here"), ("2", "twi ce"), ("4", " "), ("None", "c"), ("None", "d")]
+    assert drop_exact_duplicates(docs.union(docs)).count() == 6
