@@ -140,10 +140,9 @@ def _features(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.Re
 def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by its set of shingle hashes."""
     for batch in batches:
-        sets = [s.tobytes() for _, data, bounds in text_blocks(batch.column("text")) for s in shingle_sets(data, bounds)]
-        at = batch.schema.get_field_index("text")
-        yield pa.record_batch([pa.array(sets, pa.binary()) if i == at else c for i, c in enumerate(batch.columns)],
-                              ["shingles" if n == "text" else n for n in batch.schema.names])
+        for first, data, bounds in text_blocks(batch.column("text")):
+            sets = [s.tobytes() for s in shingle_sets(data, bounds)]
+            yield pa.record_batch([batch.column("doc_id").slice(first, len(sets)), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
 
 
 def _reached(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, threshold: int) -> Iterator[tuple[int, int]]:
@@ -176,7 +175,9 @@ def _reached(ids: np.ndarray, sets: list[np.ndarray], sketches: np.ndarray, thre
 
 
 def _links(batches: Iterator[pa.RecordBatch], threshold: int) -> Iterator[pa.RecordBatch]:
-    for table in whole_groups(batches, "block"):
+    # Few documents at a time: the work space grows with the shingles of all of them.
+    parts = (batch.slice(at, 1_000) for batch in batches for at in range(0, batch.num_rows, 1_000))
+    for table in whole_groups(parts, "block"):
         ids = table.column("doc_id").to_numpy()
         sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
         sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(ids), -1)
