@@ -186,7 +186,7 @@ _CATALOG_SELECT = """id, title, tagline, release_date, genres, belongs_to_collec
        CASE WHEN yy >= 1 AND mm BETWEEN 1 AND 12 AND dd >= 1
              AND dd <= day(last_day(make_date(yy, least(greatest(mm, 1), 12), 1))) THEN yy END AS release_year"""
 
-_BUILT_SQL = f"""
+BUILT_SQL = f"""
 WITH p AS ({PARSED_LINES_SQL}),
 k AS (SELECT *, {_DATE_PARTS} AS dp FROM p
       WHERE status = 'Released' AND id IS NOT NULL AND title IS NOT NULL AND release_date IS NOT NULL),
@@ -200,15 +200,15 @@ _CATALOG_COLUMNS_SQL = ('id, title, tagline, release_date, genres, belongs_to_co
                         'vote_average, popularity, runtime, overview, spoken_languages, poster_path, "cast", '
                         'cast_size, director, crew_size, profit, roi, release_year')
 
-BUILD_CATALOG_SQL = f"SELECT {_CATALOG_COLUMNS_SQL} FROM ({_BUILT_SQL})"
+BUILD_CATALOG_SQL = f"SELECT {_CATALOG_COLUMNS_SQL} FROM ({BUILT_SQL})"
 
 LATEST_SNAPSHOT_SQL = f"""
-SELECT {_CATALOG_COLUMNS_SQL}, landed_at AT TIME ZONE 'UTC' AS landed_at FROM ({_BUILT_SQL})
+SELECT {_CATALOG_COLUMNS_SQL}, landed_at AT TIME ZONE 'UTC' AS landed_at FROM ({BUILT_SQL})
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1
 """
 
 NEWEST_LINES_SQL = f"""
-SELECT b.id, b.release_year, l.line FROM ({_BUILT_SQL}
+SELECT b.id, b.release_year, l.line FROM ({BUILT_SQL}
   QUALIFY row_number() OVER (PARTITION BY id ORDER BY landed_at DESC, line_id DESC) = 1) b
 JOIN film_batches l USING (line_id)
 """
@@ -240,7 +240,7 @@ def _from_responses_sql() -> str:
             "CAST(NULL AS TIMESTAMPTZ) AS landed_at, CASE WHEN credits IS NULL THEN details "
             "ELSE CAST(json_merge_patch(details, json_object('credits', json(credits))) AS VARCHAR) END AS line "
             "FROM landed")
-    built = _BUILT_SQL.replace("FROM film_batches", "FROM docs")
+    built = BUILT_SQL.replace("FROM film_batches", "FROM docs")
     return f"{LANDED_SQL}, docs AS ({docs}) SELECT {_CATALOG_COLUMNS_SQL} FROM ({built})"
 
 

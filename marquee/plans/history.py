@@ -1,11 +1,13 @@
-"""Every landed version of a film with the period in which it held."""
+"""Every landed version of a film with the period in which it held, and what held at a given moment."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marquee.operators.maintenance import latest_per_id
+from marquee.operators.timeline import as_of, beside
+from marquee.plans.cleaning import BUILT_SQL
 from marquee.plans.merge import dated_films
 from marquee.schemas import CATALOG_COLUMNS
 from marquee.session import new_run_dir
@@ -23,24 +25,34 @@ def film_history(lines: DataFrame) -> DataFrame:
     latest_per_id(dated_films(lines).withColumn("_key", F.struct("id", "landed_at")), key="_key").write.parquet(cleaned)
     content = F.sha2(F.to_json(F.struct(*CATALOG_COLUMNS)), 256)
     rows = (lines.sparkSession.read.parquet(cleaned)
-            .withColumns({"_day": F.to_date("landed_at"), "_content": content}))
-    starts = _beside(rows, "_content", "_before", later=False).filter(~F.col("_content").eqNullSafe(F.col("_before")))
-    return _beside(starts, "landed_at", "valid_to", later=True).select(
+            .withColumn("_content", content))
+    starts = beside(rows, "_content", "_before", later=False).filter(~F.col("_content").eqNullSafe(F.col("_before")))
+    return beside(starts, "landed_at", "valid_to", later=True).select(
         *CATALOG_COLUMNS, F.col("landed_at").alias("valid_from"), "valid_to")
 
 
-def _beside(rows: DataFrame, value: str, name: str, later: bool) -> DataFrame:
-    """Add as `name` the `value` of the film's next (`later`) or previous row; NULL where there is none.
+REQUEST_VALUES = ("valid_from", "title", "vote_count", "vote_average", "popularity")
 
-    Rows are compared within a day, and a day's outermost row with the nearest
-    other day, so a film that lands over and over is spread over many tasks.
+
+def films_at_request(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Every fetch request with the film's values as they stood when it was made.
+
+    Tells first fetches (all values NULL) from refreshes, and how old the data
+    was.  `history` has the rows of `film_history`, whose periods follow one
+    another without a gap, so the version that held is the last to begin.
     """
-    def walk(c: str) -> Column:
-        return F.col(c).desc() if later else F.col(c).asc()
-
-    nearest = F.min_by if later else F.max_by
-    days = rows.groupBy("id", "_day").agg(nearest(value, "landed_at").alias("_edge")).select(
-        "id", "_day", F.lag("_edge").over(Window.partitionBy("id").orderBy(walk("_day"))).alias("_other_day"))
-    same_day = F.lag(value).over(Window.partitionBy("id", "_day").orderBy(walk("landed_at")))
-    return (rows.withColumn("_same_day", same_day).join(days, ["id", "_day"])
-            .withColumn(name, F.coalesce("_same_day", "_other_day")).drop("_same_day", "_other_day"))
+    versions = history.select(F.col("id").alias("movie_id"), *REQUEST_VALUES)
+    return as_of(requests.select("movie_id", "list_name", "requested_at"), "requested_at",
+                 versions, "valid_from", keys=("movie_id",))
+
+
+# DuckDB statement of the values at request time, over views `film_batches` and `fetch_requests`.
+FILMS_AT_REQUEST_SQL = f"""
+WITH landed AS (SELECT * FROM ({BUILT_SQL}) QUALIFY row_number() OVER (PARTITION BY id, landed_at ORDER BY line_id DESC) = 1),
+content AS (SELECT id, landed_at, title, vote_count, vote_average, popularity,
+                   row({", ".join(f'"{c}"' for c in CATALOG_COLUMNS)}) AS c FROM landed),
+versions AS (SELECT * FROM content QUALIFY c IS DISTINCT FROM lag(c) OVER (PARTITION BY id ORDER BY landed_at))
+SELECT r.movie_id, r.list_name, r.requested_at AT TIME ZONE 'UTC' AS requested_at, v.landed_at AT TIME ZONE 'UTC' AS valid_from,
+       v.title, v.vote_count, v.vote_average, v.popularity
+FROM fetch_requests r ASOF LEFT JOIN versions v ON r.movie_id = v.id AND r.requested_at >= v.landed_at
+"""

@@ -26,12 +26,16 @@ def dated_films(lines: DataFrame) -> DataFrame:
     return clean_films(parse_film_lines(lines, keep=LANDING_ORDER), keep=LANDING_ORDER)
 
 
+def newest_films(lines: DataFrame) -> DataFrame:
+    """The newest catalogue row of each landed film, stored so that the lines are parsed once."""
+    path = new_run_dir(lines.sparkSession, "landed-films")
+    latest_per_id(dated_films(lines)).select(*CATALOG_COLUMNS).write.parquet(path)
+    return lines.sparkSession.read.parquet(path)
+
+
 def merge_lines(stored: DataFrame, lines: DataFrame, root: str) -> str:
     """Merge `lines` into the catalogue `stored` and publish the result under `root`; returns its path.
 
     For a catalogue kept under `root` itself, pass `latest_catalog(spark, root)`.
     """
-    spark = stored.sparkSession
-    path = new_run_dir(spark, "landed-films")
-    latest_per_id(dated_films(lines)).select(*CATALOG_COLUMNS).write.parquet(path)
-    return publish_catalog(replace_films(stored, spark.read.parquet(path)), root)
+    return publish_catalog(replace_films(stored, newest_films(lines)), root)

@@ -14,6 +14,9 @@ from marquee.plans.merge import LANDING_ORDER
 from marquee.sources.landing import parse_film_lines
 
 
+_ENTRY = "id bigint, name string, job string"
+
+
 def _entries(role: str) -> Column:
     """The `role` (cast or crew) entries of a film's credits, reduced to what the people table needs."""
     def entry(e: Column) -> Column:
@@ -21,15 +24,17 @@ def _entries(role: str) -> Column:
         return F.struct(e["id"].alias("person_id"), e["name"].alias("name"),
                         F.lit(role == "cast").alias("acted"), directed.alias("directed"))
 
-    return F.transform(F.col("credits")[role], entry)
+    # One entry that is no object makes the parser give up the whole list; the others are then read one by one.
+    texts = F.from_json(F.get_json_object("line", f"$.credits.{role}"), "array<string>")
+    return F.coalesce(F.transform(F.col("credits")[role], entry),
+                      F.transform(F.transform(texts, lambda t: F.from_json(t, _ENTRY)), entry))
 
 
 def build_people(lines: DataFrame) -> DataFrame:
     """One row per credited person: name, films, films acted in, films directed, first and last release year.
 
     Only the newest accepted line of each film counts, and entries without an
-    integer id are left out; as in cleaning, a cast or crew list that holds
-    something other than objects counts as missing.  The name is the one on most of the person's
+    integer id, or that are no object, are left out.  The name is the one on most of the person's
     entries (ties: the first in order), NULL when no entry has one.  Several
     entries in one film count it once.
 
@@ -37,7 +42,7 @@ def build_people(lines: DataFrame) -> DataFrame:
     film and per name before they are gathered per person.
     """
     credited = F.flatten(F.array_compact(F.array(_entries("cast"), _entries("crew")))).alias("people")
-    films = clean_films(parse_film_lines(lines, keep=LANDING_ORDER), keep=(*LANDING_ORDER, "credits"))
+    films = clean_films(parse_film_lines(lines, keep=(*LANDING_ORDER, "line")), keep=(*LANDING_ORDER, "credits", "line"))
     newest = (films.select("id", *LANDING_ORDER, "release_year", credited)
               .groupBy("id").agg(F.max_by(F.struct("release_year", "people"), F.struct(*LANDING_ORDER)).alias("film")))
     # The films are already grouped by id, so this grouping needs no shuffle.

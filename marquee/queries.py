@@ -21,6 +21,7 @@ from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
 from marquee.plans import history as H
+from marquee.plans import leaderboards as L
 from marquee.plans import people as Pe
 from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
@@ -146,6 +147,16 @@ def film_history(spark: SparkSession, base: str) -> DataFrame:
     return H.film_history(_lines(spark, base))
 
 
+def films_at_request(spark: SparkSession, base: str) -> DataFrame:
+    """Every fetch request with the film's values as they stood when it was made."""
+    return H.films_at_request(_requests(spark, base), film_history(spark, base))
+
+
+def refresh_leaderboards(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the landed lines into the catalogue and return the franchise and director boards, with earlier ranks."""
+    return L.refresh_leaderboards(_catalog(spark, base), _lines(spark, base), new_run_dir(spark, "catalog-versions"))
+
+
 def build_people(spark: SparkSession, base: str) -> DataFrame:
     """Everyone credited in the landed films by person id, with their films and years."""
     return Pe.build_people(_lines(spark, base))

@@ -46,13 +46,19 @@ def publish_catalog(m: DataFrame, root: str) -> str:
     return path
 
 
-def latest_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Read the newest version under `root` that was written to the end."""
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Path of the newest version under `root` that was written to the end, if there is one."""
     root = root.rstrip("/")
     done = versions(spark, root, _VERSION)
-    if not done:
+    return f"{root}/{_VERSION}{done[-1]}" if done else None
+
+
+def latest_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Read the newest version under `root` that was written to the end."""
+    path = latest_version(spark, root)
+    if path is None:
         raise FileNotFoundError(f"no catalogue version under {root}")
-    return read_catalog(spark, f"{root}/{_VERSION}{done[-1]}")
+    return read_catalog(spark, path)
 
 
 def default_director(m: DataFrame, value: str = "Unknown") -> DataFrame:

@@ -30,11 +30,15 @@ def parse_film_lines(lines: DataFrame, line_col: str = "line", keep: tuple[str,
 def is_json_object(c: Column) -> Column:
     """True when the text is exactly one JSON object.
 
-    NULL, empty, truncated or non-object text gives False, and so does text
-    with anything after the object: it is read as the only element of an array."""
+    NULL, empty, truncated or non-object text gives False, and so does text with
+    anything after the object.  The parser stops where its value ends, so the text
+    is read as the only element of an array and as the value of an object: nothing
+    after the text's own object can close both early."""
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    one = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<struct<_:string>>", strict)
-    return F.coalesce((F.size(one) == 1) & F.try_element_at(one, F.lit(1)).isNotNull() & c.rlike(r"^\s*\{"), F.lit(False))
+    element = F.from_json(F.concat(F.lit("["), c, F.lit("]")), "array<struct<_:string>>", strict)
+    value = F.from_json(F.concat(F.lit('{"_":'), c, F.lit("}")), "struct<_:struct<_:string>>", strict)
+    return F.coalesce(c.rlike(r"^\s*\{") & (F.size(element) == 1) & F.try_element_at(element, F.lit(1)).isNotNull()
+                      & value["_"].isNotNull(), F.lit(False))
 
 
 def read_raw(spark: SparkSession, path: str, glob: str = LANDING_GLOB) -> DataFrame:

@@ -17,6 +17,8 @@ from marquee.operators import rankings as R
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
+from marquee.plans import history as H
+from marquee.plans import leaderboards as L
 from marquee.plans import people as Pe
 from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
@@ -73,6 +75,8 @@ STATEMENTS: dict[str, str] = {
     "build_catalog": K.BUILD_CATALOG_SQL,
     "catalog_rejects": K.CATALOG_REJECTS_SQL,
     "build_people": Pe.PEOPLE_SQL,
+    "films_at_request": H.FILMS_AT_REQUEST_SQL,
+    "refresh_leaderboards": L.REFRESH_LEADERBOARDS_SQL,
     "stream_build_catalog": K.BUILD_CATALOG_SQL,
     "stream_latest_snapshot": K.LATEST_SNAPSHOT_SQL,
     "upsert_catalog": K.UPSERT_CATALOG_SQL,

@@ -173,11 +173,12 @@ def test_raw_batches_round_trip(spark, scratch):
 
 def test_only_lines_of_exactly_one_object_are_films(spark):
     film = '{"id": %d, "title": "A", "status": "Released", "release_date": "2020-01-01", "vote_average": "NaN"}'
-    lines = [film % 1, film % 2 + film % 3, film % 4 + " trailing", "[" + film % 5 + "]", "{'id': 6}", " " + film % 7 + " "]
+    lines = [film % 1, film % 2 + film % 3, film % 4 + " trailing", "[" + film % 5 + "]", "{'id': 6}", " " + film % 7 + " ",
+             film % 8 + "]", film % 9 + "] trailing", film % 10 + "] " + film % 11, film % 12 + "}", film % 13 + "}} x"]
     table = spark.createDataFrame([(i, "f", i, x) for i, x in enumerate(lines)], "line_id long, batch_file string, line_no int, line string")
     kept = build_catalog(table).select("id", "vote_average").collect()
     assert sorted((r.id, r.vote_average) for r in kept) == [(1, None), (7, None)]
-    assert {r.line_id: r.reason for r in catalog_rejects(table).collect()} == dict.fromkeys((1, 2, 3, 4), "malformed")
+    assert {r.line_id: r.reason for r in catalog_rejects(table).collect()} == dict.fromkeys((1, 2, 3, 4, 6, 7, 8, 9, 10), "malformed")
 
 
 def test_documents_with_line_breaks_are_landed_as_one_line(spark):

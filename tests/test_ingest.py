@@ -126,3 +126,11 @@ def test_landing_stores_films_lines_and_counts_of_the_run(spark, scratch):
     assert tuple(spark.read.parquet(f"{run}/counts").collect()[0]) == (11, 10, 1, 3)
     lines = [line for f in glob.glob(f"{run}/batches/part-*") for line in open(f, encoding="utf-8")]
     assert sorted(json.loads(line).get("id", 0) for line in lines) == [0, 1, 2]
+
+
+def test_bodies_with_text_after_the_object_are_not_landed(spark):
+    bodies = [DETAILS_1, DETAILS_1 + "]", DETAILS_1 + "] trailing", DETAILS_1 + "] " + DETAILS_2, DETAILS_1 + "}"]
+    resp = spark.createDataFrame([(i, i, "details", 1, 200, b, _t(i)) for i, b in enumerate(bodies)], API_RESPONSES)
+    requests = spark.createDataFrame([(i, "manual", T0) for i in range(len(bodies))], FETCH_REQUESTS)
+    assert [r["movie_id"] for r in I.land_films(requests, resp).collect()] == [0]
+    assert I.ingestion_summary(requests, resp).first()["landed"] == 1

@@ -33,5 +33,11 @@ def test_people_are_told_apart_by_id(spark):
     }
 
 
+def test_entries_that_are_no_object_leave_the_others(spark):
+    lines = [_line(1, 10, 1990, [{"id": 1, "name": "Ann"}, "Bob", 7, ["x"], {"id": 2, "name": "Cy"}], [{"id": 1, "job": "Director"}, "x"])]
+    got = {tuple(r)[:5] for r in build_people(spark.createDataFrame(lines, FILM_LINES)).collect()}
+    assert got == {(1, "Ann", 1, 1, 1), (2, "Cy", 1, 1, 0)}
+
+
 def test_no_lines_no_people(spark):
     assert build_people(spark.createDataFrame([], FILM_LINES)).collect() == []
