@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language, mixing, near_dedup, neighbours, packing, quality, repeats, sampling, toxicity, url_filter
+from marquee.llm import exact_dedup, language, line_dedup, mixing, near_dedup, neighbours, packing, quality, repeats, sampling, toxicity, url_filter
 from marquee.llm.url_filter import Rule
 from marquee.sources import load_table
 
@@ -87,3 +87,9 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return neighbours.nearest(load_table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the lines that three or more share."""
+    kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
+    return line_dedup.drop_repeated_lines(load_table(spark, sf_dir, "documents")).select("doc_id", "n_lines", "n_dropped", kept)
