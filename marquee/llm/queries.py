@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee.llm import exact_dedup, language, line_dedup, mixing, near_dedup, neighbours, packing, quality, repeats, sampling, toxicity, url_filter
+from marquee.llm import exact_dedup, language, lexical_search, line_dedup, mixing, near_dedup, neighbours, packing, quality, repeats, sampling, toxicity, url_filter
 from marquee.llm.url_filter import Rule
 from marquee.sources import load_table
 
@@ -93,3 +93,8 @@ def shared_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of every document without the lines that three or more share."""
     kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return line_dedup.drop_repeated_lines(load_table(spark, sf_dir, "documents")).select("doc_id", "n_lines", "n_dropped", kept)
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item, which may hold or leak it."""
+    return lexical_search.rank_documents(load_table(spark, sf_dir, "documents"), load_table(spark, sf_dir, "benchmark"))
