@@ -30,29 +30,39 @@ def _entries(role: str) -> Column:
                       F.transform(F.transform(texts, lambda t: F.from_json(t, _ENTRY)), entry))
 
 
-def build_people(lines: DataFrame) -> DataFrame:
-    """One row per credited person: name, films, films acted in, films directed, first and last release year.
+def film_credits(lines: DataFrame) -> DataFrame:
+    """One row per film and person credited on it: id, person_id, year, acted, directed and the names given.
 
     Only the newest accepted line of each film counts, and entries without an
-    integer id, or that are no object, are left out.  The name is the one on most of the person's
-    entries (ties: the first in order), NULL when no entry has one.  Several
-    entries in one film count it once.
-
-    A person may be in a large share of all films, so the entries are counted per
-    film and per name before they are gathered per person.
-    """
+    integer id, or that are no object, are left out."""
     credited = F.flatten(F.array_compact(F.array(_entries("cast"), _entries("crew")))).alias("people")
     films = clean_films(parse_film_lines(lines, keep=(*LANDING_ORDER, "line")), keep=(*LANDING_ORDER, "credits", "line"))
     newest = (films.select("id", *LANDING_ORDER, "release_year", credited)
               .groupBy("id").agg(F.max_by(F.struct("release_year", "people"), F.struct(*LANDING_ORDER)).alias("film")))
     # The films are already grouped by id, so this grouping needs no shuffle.
-    roles = (newest.select("id", "film.release_year", F.inline("film.people")).filter(F.col("person_id").isNotNull())
-             .groupBy("id", "person_id")
-             .agg(F.max("release_year").alias("year"), F.max("acted").alias("acted"),
-                  F.max("directed").alias("directed"), F.collect_list("name").alias("names")))
+    return (newest.select("id", "film.release_year", F.inline("film.people")).filter(F.col("person_id").isNotNull())
+            .groupBy("id", "person_id")
+            .agg(F.max("release_year").alias("year"), F.max("acted").alias("acted"),
+                 F.max("directed").alias("directed"), F.collect_list("name").alias("names")))
+
+
+def build_people(lines: DataFrame) -> DataFrame:
+    """One row per credited person: name, films, films acted in, films directed, first and last release year.
+
+    The name is the one on most of the person's entries (ties: the first in
+    order), NULL when no entry has one.  Several entries in one film count it once."""
+    return credited_people(film_credits(lines))
+
+
+def credited_people(credits: DataFrame) -> DataFrame:
+    """The people table of `build_people` from the rows of `film_credits`.
+
+    A person may be in a large share of all films, so the entries are counted per
+    name before they are gathered per person.
+    """
     # A film's first name carries the film itself; the others count as names alone.
     once = F.coalesce(F.col("pos"), F.lit(0)) == 0
-    per_name = (roles.select("person_id", "year", "acted", "directed", F.posexplode_outer("names").alias("pos", "name"))
+    per_name = (credits.select("person_id", "year", "acted", "directed", F.posexplode_outer("names").alias("pos", "name"))
                 .groupBy("person_id", "name")
                 .agg(F.count("name").alias("entries"), F.count_if(once).alias("films"),
                      F.count_if(once & F.col("acted")).alias("films_acted"),

@@ -14,13 +14,17 @@ from marquee.operators import distributions as D
 from marquee.operators import genres as G
 from marquee.operators import ingest as I
 from marquee.operators import maintenance as M
+from marquee.operators import outages as O
 from marquee.operators import predict as P
 from marquee.operators import quality as Qu
 from marquee.operators import rankings as R
+from marquee.operators import search as Se
+from marquee.operators import segments as Sg
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
 from marquee.plans import history as H
+from marquee.plans import influence as In
 from marquee.plans import leaderboards as L
 from marquee.plans import people as Pe
 from marquee.plans import refresh as Ref
@@ -93,6 +97,11 @@ def approx_unique_films(spark: SparkSession, base: str) -> DataFrame:
     return I.approx_unique_films(_requests(spark, base))
 
 
+def fetch_outages(spark: SparkSession, base: str) -> DataFrame:
+    """Periods in which the film API kept failing or throttling, to plan repeat runs and tune the load."""
+    return O.fetch_outages(_responses(spark, base))
+
+
 # Cleaning ------------------------------------------------------------------
 
 def build_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -162,6 +171,11 @@ def build_people(spark: SparkSession, base: str) -> DataFrame:
     return Pe.build_people(_lines(spark, base))
 
 
+def people_influence(spark: SparkSession, base: str) -> DataFrame:
+    """Standing of everyone credited in the network of shared films."""
+    return In.people_influence(_lines(spark, base))
+
+
 def stale_line_copies(spark: SparkSession, base: str) -> DataFrame:
     """Landed lines whose text occurs on more than one line."""
     return M.stale_line_copies(_lines(spark, base))
@@ -261,6 +275,18 @@ def find_films(spark: SparkSession, base: str) -> DataFrame:
     return R.find_films(_catalog(spark, base))
 
 
+def text_search(spark: SparkSession, base: str, query: str = "harbor storm") -> DataFrame:
+    """Index the films' titles and overviews and list those that match the words of `query`, best first."""
+    path = new_run_dir(spark, "search-index")
+    Se.build_index(M.dedupe_films(_catalog(spark, base)), path)
+    return Se.search_index(spark, path, query)
+
+
+def segment_report(spark: SparkSession, base: str) -> DataFrame:
+    """Films, revenue, rating and directors by genre, decade and film type, with every subtotal."""
+    return Sg.segment_report(M.dedupe_films(_catalog(spark, base)))
+
+
 def general_stats(spark: SparkSession, base: str) -> DataFrame:
     """Film count and mean budget, revenue and rating; a mean with no values is 0."""
     return S.general_stats(_catalog(spark, base))

@@ -12,8 +12,11 @@ from marquee.operators import distributions as D
 from marquee.operators import genres as G
 from marquee.operators import ingest as I
 from marquee.operators import maintenance as M
+from marquee.operators import outages as O
 from marquee.operators import quality as Qu
 from marquee.operators import rankings as R
+from marquee.operators import search as Se
+from marquee.operators import segments as Sg
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
@@ -75,6 +78,9 @@ STATEMENTS: dict[str, str] = {
     "build_catalog": K.BUILD_CATALOG_SQL,
     "catalog_rejects": K.CATALOG_REJECTS_SQL,
     "build_people": Pe.PEOPLE_SQL,
+    "text_search": Se.TEXT_SEARCH_SQL,
+    "segment_report": Sg.SEGMENT_REPORT_SQL,
+    "fetch_outages": O.FETCH_OUTAGES_SQL,
     "films_at_request": H.FILMS_AT_REQUEST_SQL,
     "refresh_leaderboards": L.REFRESH_LEADERBOARDS_SQL,
     "stream_build_catalog": K.BUILD_CATALOG_SQL,
@@ -123,5 +129,5 @@ ORDERED = frozenset({
     "search_actor_director", "find_films", "top_franchises", "top_directors", "top_directors_with_revenue",
     "director_revenue_in_genre", "yearly_trends", "genre_counts", "genre_stats", "rating_histogram",
     "genre_yearly_trends", "catalog_quality", "fetch_retry_profile", "collection_timeline", "director_genre_mix",
-    "preview", "with_rank",
+    "preview", "with_rank", "text_search",
 })
