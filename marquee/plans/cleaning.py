@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marquee.functions import columns as X
@@ -98,6 +98,14 @@ def build_catalog(lines: DataFrame, *, dedupe: bool = False, min_fields: int | N
 REJECT_REASONS = ("malformed", "not_released", "missing_id", "missing_title", "missing_date")
 
 
+def drop_reason(status: str = "Released") -> Column:
+    """Why cleaning drops a parsed document: the first reason that applies, NULL when it is kept."""
+    return (F.when(F.col("status").isNull() | (F.col("status") != F.lit(status)), F.lit("not_released"))
+            .when(F.col("id").isNull(), F.lit("missing_id"))
+            .when(F.col("title").isNull(), F.lit("missing_title"))
+            .when(F.col("release_date").isNull(), F.lit("missing_date")))
+
+
 def reject_lines(lines: DataFrame, status: str = "Released") -> DataFrame:
     """Every non-blank landed line the cleaning job drops, with the first reason that applies.
 
@@ -107,11 +115,7 @@ def reject_lines(lines: DataFrame, status: str = "Released") -> DataFrame:
     """
     keep = ("line_id", "batch_file", "line_no", "line")
     parsed = parse_film_lines(lines.filter(~F.col("line").rlike(r"^\s*$")), keep=keep)
-    reason = (F.when(~is_json_object(F.col("line")), F.lit("malformed"))
-              .when(F.col("status").isNull() | (F.col("status") != F.lit(status)), F.lit("not_released"))
-              .when(F.col("id").isNull(), F.lit("missing_id"))
-              .when(F.col("title").isNull(), F.lit("missing_title"))
-              .when(F.col("release_date").isNull(), F.lit("missing_date")))
+    reason = F.when(~is_json_object(F.col("line")), F.lit("malformed")).otherwise(drop_reason(status))
     return (parsed.select("line_id", "batch_file", "line_no", reason.alias("reason"), "line")
             .filter(F.col("reason").isNotNull()))
 

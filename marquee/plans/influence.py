@@ -16,7 +16,7 @@ from marquee.plans.people import credited_people, film_credits
 from marquee.session import new_run_dir
 
 #: Steps between two stored states, and how little the values may still change, relative to themselves.
-STEPS, STILL = 4, 1e-6
+STEPS, STILL = 2, 1e-5
 
 
 def people_influence(lines: DataFrame, damping: float = 0.85) -> DataFrame:
@@ -39,24 +39,30 @@ def people_influence(lines: DataFrame, damping: float = 0.85) -> DataFrame:
     # Who shares no film receives only what their like pass to everybody, which is the same for all people.
     base = (1 - damping) / max(n, 1) / (1 - damping * (n - connected) / max(n, 1))
     # Without damping everyone would have a value in proportion to their links: a start near the end.
-    values = links.withColumn("value", base + damping * F.col("links") / F.lit(all_links or 1))
-    step, change = 0, float("inf") if connected else 0.0
+    start = base + damping * F.col("links") / F.lit(all_links or 1)
+    values = links.withColumns({"value": start, "before": start})
+    step, change, weight = 0, float("inf") if connected else 0.0, 1.0
     while change > STILL:
         for _ in range(STEPS):
-            before, values = values, _passed_on(values, credits, base, damping)
-        path = f"{run}/values-{step}"
-        values.join(before.select("person_id", F.col("value").alias("before")), "person_id").write.parquet(path)
-        values = spark.read.parquet(path)
+            values = _passed_on(values, credits, base, damping, weight)
+            step += 1
+            weight = 1 / (1 - damping**2 * weight / (2 if step == 1 else 4))
+        values.write.parquet(f"{run}/values-{step}")
+        values = spark.read.parquet(f"{run}/values-{step}")
         change = values.agg(F.max(F.abs(F.col("value") - F.col("before")) / F.col("value"))).first()[0]
-        values, step = values.drop("before"), step + 1
     return (people.join(values.select("person_id", "value"), "person_id", "left")
             .select("person_id", "name", "films", F.coalesce("value", F.lit(base)).alias("influence")))
 
 
-def _passed_on(values: DataFrame, credits: DataFrame, base: float, damping: float) -> DataFrame:
-    """The values after everyone has passed theirs on once."""
+def _passed_on(values: DataFrame, credits: DataFrame, base: float, damping: float, weight: float) -> DataFrame:
+    """The values after everyone has passed theirs on once more.
+
+    Sharing films is mutual, so the steps may overshoot by Chebyshev's `weight`s, which
+    need about a third of the steps that plain repetition does."""
     part = F.col("value") / F.col("links")
-    films = credits.join(values.select("person_id", part.alias("part")), "person_id").groupBy("id").agg(F.sum("part").alias("sum"))
-    received = credits.join(films, "id").groupBy("person_id").agg(F.sum("sum").alias("received"))
+    films = credits.join(values.select("person_id", part.alias("part")), "person_id").groupBy("id").agg(
+        F.sum("part").alias("sum"), F.collect_list("person_id").alias("people"))  # a film's people were one list when it landed
+    received = films.select("sum", F.explode("people").alias("person_id")).groupBy("person_id").agg(F.sum("sum").alias("received"))
+    plain = base + damping * (F.col("received") - F.col("credits") * part)
     return values.join(received, "person_id").select(
-        "person_id", "links", "credits", (base + damping * (F.col("received") - F.col("credits") * part)).alias("value"))
+        "person_id", "links", "credits", (weight * (plain - F.col("before")) + F.col("before")).alias("value"), F.col("value").alias("before"))

@@ -26,10 +26,12 @@ from marquee.plans import cleaning as K
 from marquee.plans import history as H
 from marquee.plans import influence as In
 from marquee.plans import leaderboards as L
+from marquee.plans import linking as Li
 from marquee.plans import people as Pe
 from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
-from marquee.plans.merge import dated_films, merge_lines
+from marquee.plans import tracing as Tr
+from marquee.plans.merge import dated_films, merge_lines, newest_films
 from marquee.schemas import CATALOG_COLUMNS
 from marquee.session import new_run_dir
 from marquee.sources.catalog import latest_catalog, read_catalog, write_catalog
@@ -166,6 +168,16 @@ def refresh_leaderboards(spark: SparkSession, base: str) -> DataFrame:
     return L.refresh_leaderboards(_catalog(spark, base), _lines(spark, base), new_run_dir(spark, "catalog-versions"))
 
 
+def link_films(spark: SparkSession, base: str) -> DataFrame:
+    """Match the newest landed films, taken as a source with ids of its own, to the catalogue's films."""
+    return Li.link_films(newest_films(_lines(spark, base)), M.dedupe_films(_catalog(spark, base)))
+
+
+def trace_requests(spark: SparkSession, base: str) -> DataFrame:
+    """How far every requested film got from request to stored catalogue, and what stopped it there."""
+    return Tr.trace_requests(_requests(spark, base), _responses(spark, base), _lines(spark, base), _catalog(spark, base))
+
+
 def build_people(spark: SparkSession, base: str) -> DataFrame:
     """Everyone credited in the landed films by person id, with their films and years."""
     return Pe.build_people(_lines(spark, base))

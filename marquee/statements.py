@@ -25,6 +25,7 @@ from marquee.plans import leaderboards as L
 from marquee.plans import people as Pe
 from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
+from marquee.plans import tracing as Tr
 from marquee.streaming import fetch_stream as FS
 
 STATEMENTS: dict[str, str] = {
@@ -78,6 +79,7 @@ STATEMENTS: dict[str, str] = {
     "build_catalog": K.BUILD_CATALOG_SQL,
     "catalog_rejects": K.CATALOG_REJECTS_SQL,
     "build_people": Pe.PEOPLE_SQL,
+    "trace_requests": Tr.TRACE_REQUESTS_SQL,
     "text_search": Se.TEXT_SEARCH_SQL,
     "segment_report": Sg.SEGMENT_REPORT_SQL,
     "fetch_outages": O.FETCH_OUTAGES_SQL,
