@@ -23,6 +23,7 @@ from marquee.operators import segments as Sg
 from marquee.operators import summaries as S
 from marquee.plans import charts as C
 from marquee.plans import cleaning as K
+from marquee.plans import crews as Cr
 from marquee.plans import history as H
 from marquee.plans import influence as In
 from marquee.plans import leaderboards as L
@@ -188,6 +189,11 @@ def people_influence(spark: SparkSession, base: str) -> DataFrame:
     return In.people_influence(_lines(spark, base))
 
 
+def recurring_crews(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of three or more people who keep making films together."""
+    return Cr.recurring_crews(_lines(spark, base))
+
+
 def stale_line_copies(spark: SparkSession, base: str) -> DataFrame:
     """Landed lines whose text occurs on more than one line."""
     return M.stale_line_copies(_lines(spark, base))
