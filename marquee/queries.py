@@ -41,6 +41,7 @@ from marquee.sources.tables import load_table
 from marquee.streaming import catalog_stream as CS
 from marquee.streaming import fetch_stream as FS
 from marquee.streaming import snapshot_stream as SS
+from marquee.streaming import surge_stream as VS
 
 
 def _catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -514,3 +515,11 @@ def stream_latest_snapshot(spark: SparkSession, base: str) -> DataFrame:
     lines = CS.read_line_stream(spark, _stream_path(base, "film_batches"))
     SS.start_snapshot_stream(lines, f"{run}/snapshot", f"{run}/checkpoint").awaitTermination()
     return SS.current_snapshot(spark, f"{run}/snapshot")
+
+
+def stream_vote_surges(spark: SparkSession, base: str) -> DataFrame:
+    """Watch the votes of the streamed film lines until caught up; return the films that are taking off."""
+    run = new_run_dir(spark, "stream-votes")
+    lines = CS.read_line_stream(spark, _stream_path(base, "film_batches"))
+    VS.watch_votes(lines, f"{run}/votes", f"{run}/checkpoint").awaitTermination()
+    return VS.current_surges(spark, f"{run}/votes")

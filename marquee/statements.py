@@ -27,6 +27,7 @@ from marquee.plans import refresh as Ref
 from marquee.plans import report as Rep
 from marquee.plans import tracing as Tr
 from marquee.streaming import fetch_stream as FS
+from marquee.streaming import surge_stream as VS
 
 STATEMENTS: dict[str, str] = {
     "highest_revenue": R.HIGHEST_REVENUE_SQL,
@@ -80,6 +81,7 @@ STATEMENTS: dict[str, str] = {
     "catalog_rejects": K.CATALOG_REJECTS_SQL,
     "build_people": Pe.PEOPLE_SQL,
     "trace_requests": Tr.TRACE_REQUESTS_SQL,
+    "stream_vote_surges": VS.VOTE_SURGES_SQL,
     "text_search": Se.TEXT_SEARCH_SQL,
     "segment_report": Sg.SEGMENT_REPORT_SQL,
     "fetch_outages": O.FETCH_OUTAGES_SQL,

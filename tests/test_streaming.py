@@ -2,15 +2,18 @@
 late lines, replayed copies and a restart from the checkpoint."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 
 from marquee.plans.cleaning import build_catalog
+from marquee.plans.merge import dated_films
 from marquee.sources.catalog import read_catalog
 from marquee.sources.tables import load_table
 from marquee.streaming import catalog_stream as CS
 from marquee.streaming import fetch_stream as FS
 from marquee.streaming import snapshot_stream as SS
+from marquee.streaming import surge_stream as VS
 from tests.conftest import data_dir
 
 
@@ -120,6 +123,40 @@ def test_snapshot_changes_after_compaction(spark, scratch):
     assert _sorted(SS.current_snapshot(spark, root).collect()) == _sorted(expected.collect())
 
 
+def test_vote_surges_with_late_lines_and_a_restart(spark, scratch):
+    base, src, held = data_dir("sf0.01"), f"{scratch}/src", f"{scratch}/held"
+    expected = _sorted(VS.vote_surges(dated_films(load_table(spark, base, "film_batches"))).collect())
+    assert expected
+    _split_into_files(f"{base}/film_batches.parquet", src, 4)
+    late = sorted(os.listdir(src))[2:]  # the oldest lines arrive after a restart
+    os.makedirs(held)
+    for name in late:
+        os.replace(f"{src}/{name}", f"{held}/{name}")
+    for _ in range(2):
+        lines = CS.read_line_stream(spark, src, max_files_per_trigger=1)
+        VS.watch_votes(lines, f"{scratch}/votes", f"{scratch}/ck").awaitTermination()
+        got = _sorted(VS.current_surges(spark, f"{scratch}/votes").collect())
+        assert (got == expected) == (not os.listdir(held))
+        for name in os.listdir(held):
+            os.replace(f"{held}/{name}", f"{src}/{name}")
+
+
+def test_a_late_snapshot_withdraws_the_alert_it_disproves(spark):
+    def at(hour):
+        return datetime(2026, 1, 1 + hour // 24, hour % 24)
+
+    rows = [(1, at(1), 1, "A", 100), (1, at(50), 2, "A", 110), (1, at(51), 3, "A", 110), (2, at(1), 4, "B", 9), (2, at(2), 5, "B", 90),
+            (3, at(1), 6, "C", 100), (3, at(2), 7, "C", 200), (3, at(2), 8, "C", None), (3, at(3), 9, "C", 109)]
+    late = [(1, at(49), 10, "A", 105), (2, at(1), 11, "B", 10)]
+    schema = "id long, landed_at timestamp, line_id long, title string, vote_count long"
+
+    def alerts(rows):
+        return sorted((r["id"], r["vote_count"], r["previous_vote_count"]) for r in VS.vote_surges(spark.createDataFrame(rows, schema)).collect())
+
+    assert alerts(rows) == [(1, 110, 100)]  # exactly 10 % counts
+    assert alerts(rows + late) == [(2, 90, 10)]
+
+
 def test_streaming_jobs_read_a_table_stored_as_a_folder(spark, scratch):
     from marquee import queries as Q
     source = data_dir("sf0.001")
