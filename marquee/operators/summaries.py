@@ -23,7 +23,7 @@ from marquee.schemas import UNKNOWN_DIRECTOR
 MOVIE_TYPES = ("Franchise", "Standalone")
 
 
-def _one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
+def one_row_join(left: DataFrame, right: DataFrame) -> DataFrame:
     """Attach the single row of `right` to every row of `left` (a broadcast hash join on a constant)."""
     return (left.withColumn("_one", F.lit(1))
             .join(F.broadcast(right.withColumn("_one", F.lit(1))), "_one", "left").drop("_one"))
@@ -74,7 +74,7 @@ def catalog_overview(m: DataFrame, exact: bool = True, accuracy: int = 10000) ->
         q = interpolated_quantiles(long, "value", (0.5,), keys=("measure",))
     else:
         q = approx_quantiles(long, "value", (0.5,), keys=("measure",), accuracy=accuracy)
-    return _one_row_join(_overview_counts(m), _medians_row(q, "_q0_5"))
+    return one_row_join(_overview_counts(m), _medians_row(q, "_q0_5"))
 
 
 def movie_type_counts(m: DataFrame) -> DataFrame:
@@ -88,25 +88,28 @@ def _typed(m: DataFrame) -> DataFrame:
     return m.withColumn("movie_type", movie_type())
 
 
+def median_returns(m: DataFrame, exact: bool = True, accuracy: int = 100000) -> DataFrame:
+    """Median return per film type: movie_type and median_roi, without types that have no return."""
+    if exact:
+        med = discrete_quantiles(_typed(m), "roi", (0.5,), keys=("movie_type",))
+    else:
+        med = approx_quantiles(_typed(m), "roi", (0.5,), keys=("movie_type",), accuracy=accuracy)
+    return med.select("movie_type", F.col("_q0_5").alias("median_roi"))
+
+
 def franchise_vs_standalone(m: DataFrame, exact: bool = True, accuracy: int = 100000) -> DataFrame:
     """Per type present: films, mean revenue, budget, popularity, rating and median return.
 
     The exact median return is the lower median (an observed value); with
     `exact=False` it comes from a quantile sketch.
     """
-    typed = _typed(m)
-    means = typed.groupBy("movie_type").agg(
+    means = _typed(m).groupBy("movie_type").agg(
         F.count(F.lit(1)).alias("films"),
         F.avg("revenue_musd").alias("avg_revenue_musd"),
         F.avg("budget_musd").alias("avg_budget_musd"),
         F.avg("popularity").alias("avg_popularity"),
         F.avg("vote_average").alias("avg_rating"))
-    if exact:
-        med = discrete_quantiles(typed, "roi", (0.5,), keys=("movie_type",))
-    else:
-        med = approx_quantiles(typed, "roi", (0.5,), keys=("movie_type",), accuracy=accuracy)
-    med = med.select("movie_type", F.col("_q0_5").alias("median_roi"))
-    return means.join(F.broadcast(med), "movie_type", "left").select(
+    return means.join(F.broadcast(median_returns(m, exact, accuracy)), "movie_type", "left").select(
         "movie_type", "films", "avg_revenue_musd", "median_roi", "avg_budget_musd", "avg_popularity",
         "avg_rating")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,11 +46,34 @@ def _numbered(search: DataFrame, order) -> DataFrame:
     return sorted_positions(search, order).withColumn("rank", F.col(POSITION).cast("int")).drop(POSITION)
 
 
+def headline_sections(m: DataFrame) -> DataFrame:
+    """The sections general_stats, movie_type_counts and franchise_vs_standalone from one pass over the catalogue.
+
+    All their counts and means are made in one aggregation, beside which only the median returns are read."""
+    franchise = F.col("belongs_to_collection").isNotNull()
+    groups = {"all": F.lit(True), "Franchise": franchise, "Standalone": ~franchise}
+    means = {"avg_revenue_musd": "revenue_musd", "avg_budget_musd": "budget_musd", "avg_popularity": "popularity", "avg_rating": "vote_average"}
+    totals = m.agg(*[F.count_if(films).cast("double").alias(f"{g} films") for g, films in groups.items()],
+                   *[F.avg(F.when(films, F.col(c))).alias(f"{g} {name}") for g, films in groups.items() for name, c in means.items()])
+    middle = S.median_returns(m).agg(*[F.max(F.when(F.col("movie_type") == t, F.col("median_roi"))).alias(f"{t} median_roi") for t in S.MOVIE_TYPES])
+
+    def entry(section: str, group: str, metric: str, value: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(None).cast("int").alias("rank"),
+                        F.lit(None if group == "all" else group).cast("string").alias("entity"), F.lit(metric).alias("metric"),
+                        value.alias("value_num"), F.lit(None).cast("string").alias("value_text"))
+
+    general = [entry("general_stats", "all", c, F.coalesce(f"all {c}", F.lit(0.0))) for c in ("films", *means) if c != "avg_popularity"]
+    counts = [entry("movie_type_counts", t, "films", F.col(f"{t} films")) for t in S.MOVIE_TYPES]
+    compared = [F.when(F.col(f"{t} films") > 0, entry("franchise_vs_standalone", t, c, F.col(f"{t} {c}")))
+                for t in S.MOVIE_TYPES for c in ("films", "median_roi", *means)]
+    return S.one_row_join(totals, middle).select(F.inline(F.array_compact(F.array(*general, *counts, *compared))))
+
+
 def kpi_report(m: DataFrame) -> DataFrame:
     """The report over a catalogue: headline numbers, nine rankings, two searches,
     film-type counts and comparison, franchise and director leaderboards."""
     m = default_director(m)
-    parts = [long_form(S.general_stats(m), "general_stats", None)]
+    parts = [headline_sections(m)]
     for name, fn in (("highest_revenue", R.highest_revenue), ("highest_profit", R.highest_profit),
                      ("lowest_profit", R.lowest_profit), ("highest_roi", R.highest_roi),
                      ("lowest_roi", R.lowest_roi), ("most_voted", R.most_voted),
@@ -65,8 +88,6 @@ def kpi_report(m: DataFrame) -> DataFrame:
     ad = R.match_films(m, cast=[R.DEFAULT_SEARCH_ACTOR], director=R.DEFAULT_SEARCH_DIRECTOR).select(*ad_cols)
     ad_order = [F.col("runtime").asc_nulls_first()] + tie_break(ad_cols, skip=["runtime"])
     parts.append(long_form(_numbered(ad, ad_order), "search_actor_director", "title", "rank"))
-    parts.append(long_form(S.movie_type_counts(m), "movie_type_counts", "movie_type"))
-    parts.append(long_form(S.franchise_vs_standalone(m), "franchise_vs_standalone", "movie_type"))
     parts.append(long_form(S.top_franchises(m), "top_franchises", "collection", "rank"))
     parts.append(long_form(S.top_directors(m), "top_directors", "director", "rank"))
     out = parts[0]
