@@ -16,12 +16,12 @@ together instead of one row each:
    anchor form a run, one row for about 150 windows.  First digit: the anchor.
 2. Second digit: all bytes of the run.  Runs that are equal throughout are
    repeated throughout, and one of them stands for all in what follows.
-3. Last digit: the windows themselves, compared only between different runs
-   with the same anchor.
+3. Last digits: the bytes of the windows, eight in a pass, compared only between
+   different runs with the same anchor.
 
 Counts are aggregated before every shuffle, so copies by the million arrive as
-one row per task.  Bytes are compared as 64-bit hashes beside an equal anchor
-hash.
+one row per task.  Runs are compared as 64-bit hashes beside an equal anchor hash,
+and so are the windows of an anchor with more runs than one task can sort.
 """
 
 from __future__ import annotations
@@ -84,17 +84,16 @@ def _runs(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
             ], ["doc_id", "text_key", "anchor", "run", "start", "windows"])
 
 
-def _windows(table: pa.Table | pa.RecordBatch, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(row, place in its run, hash) of every window of the `bytes` column."""
+def _windows(table: pa.Table | pa.RecordBatch, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """All bytes of the `bytes` column, and of every window in them: start, row and place in its run."""
     column = table.column("bytes")
     pieces = column.to_pylist()
     sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-    hasher = RangeHasher(np.frombuffer(b"".join(pieces), np.uint8))
     counts = sizes - length + 1
     rows = np.repeat(np.arange(len(pieces)), counts)
     places = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = np.repeat(np.cumsum(sizes) - sizes, counts) + places
-    yield rows, places, hasher(starts, starts + length)
+    return np.frombuffer(b"".join(pieces), np.uint8), starts, rows, places
 
 
 def _spans(table: pa.Table, rows: np.ndarray, places: np.ndarray, length: int) -> pa.RecordBatch:
@@ -109,26 +108,47 @@ def _spans(table: pa.Table, rows: np.ndarray, places: np.ndarray, length: int) -
                            ["doc_id", "text_key", "start", "size"])
 
 
+def repeated_strings(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Which of the strings of `length` bytes at `starts` occur there more than once.
+
+    Radix sort from the first bytes on: every pass splits the groups of equal strings by
+    their next bytes and drops the strings that are left alone."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eight = np.ndarray(len(data) + 1, ">u8", padded, strides=(1,))  # the eight bytes from every place on
+    order, group = np.arange(len(starts)), np.zeros(len(starts), np.int64)
+    for depth in range(0, length, 8):
+        digit = eight[starts[order] + depth].astype(np.uint64) >> np.uint64(8 * max(0, depth + 8 - length))
+        mixed = np.zeros(len(order) + 1, bool)
+        mixed[group[1:][(group[1:] == group[:-1]) & (digit[1:] != digit[:-1])]] = True
+        rows = np.flatnonzero(mixed[group])  # groups of equal strings stay as they are
+        sorted_rows = rows[np.lexsort((digit[rows], group[rows]))]
+        order[rows], digit[rows] = order[sorted_rows], digit[sorted_rows]
+        new = np.concatenate([[False], (group[1:] != group[:-1]) | (digit[1:] != digit[:-1])])[: len(order)]
+        group = np.cumsum(new)
+        several = np.bincount(group, minlength=1)[group] > 1
+        order, group = order[several], group[several]
+        group = np.cumsum(np.concatenate([[False], group[1:] != group[:-1]])[: len(group)])
+    found = np.zeros(len(starts), bool)
+    found[order] = True
+    return found
+
+
 def _compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Repeated windows among runs with one anchor; the batches are sorted by anchor."""
     for table in whole_groups(batches, "anchor"):
-        for rows, places, hashes in _windows(table, length):
-            order = np.argsort(hashes, kind="stable")
-            same = hashes[order][1:] == hashes[order][:-1]
-            repeated = np.zeros(len(hashes), bool)
-            repeated[order[1:][same]] = True
-            repeated[order[:-1][same]] = True
-            yield _spans(table, rows[repeated], places[repeated], length)
+        data, starts, rows, places = _windows(table, length)
+        repeated = repeated_strings(data, starts, length)
+        yield _spans(table, rows[repeated], places[repeated], length)
 
 
 def _digests(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for rows, places, hashes in _windows(batch, length):
-            taken = pa.array(rows)
-            start = batch.column("start").take(taken).to_numpy() + places
-            yield pa.record_batch([batch.column("doc_id").take(taken), batch.column("text_key").take(taken),
-                                   pa.array(start.astype(np.int32)), pa.array(np.full(len(rows), length, np.int32)),
-                                   pa.array(signed(hashes))], ["doc_id", "text_key", "start", "size", "window"])
+        data, starts, rows, places = _windows(batch, length)
+        taken = pa.array(rows)
+        start = batch.column("start").take(taken).to_numpy() + places
+        yield pa.record_batch([batch.column("doc_id").take(taken), batch.column("text_key").take(taken),
+                               pa.array(start.astype(np.int32)), pa.array(np.full(len(rows), length, np.int32)),
+                               pa.array(signed(RangeHasher(data)(starts, starts + length)))], ["doc_id", "text_key", "start", "size", "window"])
 
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH, group_runs: int = GROUP_RUNS) -> DataFrame:

@@ -5,12 +5,13 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marquee.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from marquee.llm.near_dedup import drop_near_duplicates, near_duplicates
-from marquee.llm.repeats import remove_repeats
+from marquee.llm.repeats import remove_repeats, repeated_strings
 
 SCHEMA = "doc_id long, text string"
 ODD = [None, "", "  ", "a", "A", "a b", "b a", "é x", "éx", "x" * 3000, "x" * 3000]
@@ -117,3 +118,14 @@ def test_one_row_of_each_text_stays_with_repeated_and_missing_ids(spark):
     assert sorted((str(r.doc_id), str(r.text)) for r in left.collect()) == [
         ("0", "a b"), ("1", "only here"), ("2", "twi ce"), ("4", " "), ("None", "c"), ("None", "d")]
     assert drop_exact_duplicates(docs.union(docs)).count() == 6
+
+
+@pytest.mark.parametrize("length", [1, 5, 8, 13, 40])
+def test_radix_passes_leave_exactly_the_repeated_strings(length):
+    draw = np.random.default_rng(length)
+    part = draw.integers(0, 3, 90, np.uint8)
+    data = np.concatenate([draw.integers(0, 256, 200, np.uint8), part, draw.integers(0, 3, 300, np.uint8), part, np.zeros(60, np.uint8)])
+    starts = draw.permutation(len(data) - length + 1)
+    strings = [data[s: s + length].tobytes() for s in starts]
+    assert repeated_strings(data, starts, length).tolist() == [strings.count(s) > 1 for s in strings]
+    assert repeated_strings(data, starts[:0], length).tolist() == []
