@@ -40,7 +40,7 @@ def revenue_features(m: DataFrame, holdout_fraction: float = 0.2) -> DataFrame:
         F.coalesce(F.col("release_year").cast("double"), F.lit(2000.0)).alias("year"),
         F.coalesce(F.col("cast_size").cast("double"), F.lit(0.0)).alias("cast_n"),
         F.coalesce(F.col("crew_size").cast("double"), F.lit(0.0)).alias("crew_n"),
-        F.when(F.col("genres") == "", F.lit(0.0))
+        F.when(F.coalesce("genres", F.lit("")) == "", F.lit(0.0))
         .otherwise(F.size(F.split(F.col("genres"), "\\|")).cast("double")).alias("genre_n"),
         F.col("belongs_to_collection").isNotNull().cast("double").alias("franchise"),
         F.when(F.col("revenue_musd") > 0, F.log1p(F.col("revenue_musd"))).alias("label"),

@@ -3,6 +3,7 @@
 import statistics
 
 import pytest
+from pyspark.sql import functions as F
 
 import marquee.queries as Q
 from marquee.operators.predict import holdout_r2, predict_revenue, revenue_model_quality
@@ -66,3 +67,9 @@ def test_same_answer_without_ansi_mode(spark, name):
         spark.conf.set("spark.sql.ansi.enabled", before)
     ok, why = rows_equal(on, off, ordered=False, tol=1e-9)
     assert ok, why
+
+
+def test_films_without_genres_are_predicted(spark):
+    m = load_table(spark, data_dir("sf0.01"), "film_catalog")
+    pred = predict_revenue(m.withColumn("genres", F.when(F.col("id") % 2 == 0, F.col("genres"))))
+    assert pred.filter("predicted_revenue_musd IS NULL").count() == 0
