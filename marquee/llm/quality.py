@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from marquee.llm.textbytes import RangeHasher, text_blocks
 
-#: Documents of each label that the model is trained on, about.
-TRAIN_DOCS = 2_000
-PASSAGE_BYTES, MOST_PASSAGES = 1_000, 32
+#: Documents of each label that the model is trained on, about, and the most passages that one of them is split into.
+TRAIN_DOCS, TRAIN_PASSAGES = 2_000, 32
+PASSAGE_BYTES = 1_000
 _HIDDEN, _GATE, _STEPS = 24, 12, 250
 
 # Kinds of bytes: lower case, upper case, digit, space, line end, sentence mark, comma, shout,
@@ -34,14 +34,14 @@ _KINDS = 12
 FEATURES = _KINDS * _KINDS + 5
 
 
-def encode(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def encode(data: np.ndarray, bounds: np.ndarray, most: int | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Features of every passage of a block, and the number of passages of each document.
 
-    A passage is about 1,000 bytes; a document of more than 32 has 32 longer
-    ones, so the whole text always counts.  The features are the shares of
+    A passage is about 1,000 bytes; with `most`, a document of more passages has
+    that many longer ones, so the whole text always counts.  The features are the shares of
     each pair of neighbouring kinds of bytes, and how much its words repeat."""
     sizes = np.diff(bounds)
-    counts = np.clip(-(-sizes // PASSAGE_BYTES), 1, MOST_PASSAGES)
+    counts = np.clip(-(-sizes // PASSAGE_BYTES), 1, most)
     owner = np.repeat(np.arange(len(sizes)), counts)
     order = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
     starts = bounds[owner] + order * sizes[owner] // counts[owner]
@@ -118,7 +118,7 @@ def train(features: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Atten
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
-            features, counts = encode(data, bounds)
+            features, counts = encode(data, bounds, TRAIN_PASSAGES)
             bags = [x.astype(np.float16).tobytes() for x in np.split(features, np.cumsum(counts)[:-1])]
             yield pa.record_batch([batch.column("label").slice(first, len(bags)), pa.array(bags, pa.binary())], ["label", "bag"])
 

@@ -17,7 +17,7 @@ from marquee.llm.mixing import mix_sources, mixing_schedule
 from marquee.llm.near_dedup import band_count
 from marquee.llm.neighbours import nearest
 from marquee.llm.packing import Encoder, fullest, pack, sequences
-from marquee.llm.quality import fit_quality, score_quality
+from marquee.llm.quality import encode, fit_quality, score_quality
 from marquee.llm.toxicity import fit_toxicity, score_toxicity
 from marquee.llm.url_filter import filter_urls
 from marquee.sources import load_table
@@ -143,3 +143,10 @@ def test_pipeline_runs_on_odd_tables(spark):
     docs = load_table(spark, base, "documents")
     packed = corpus_pipeline.run(spark, base)
     assert 0 < packed.select("doc_id").distinct().count() < docs.count()
+
+
+def test_a_stretch_counts_the_same_in_a_long_text():
+    stretch = np.frombuffer(b"Some plain words, said twice. " * 33 + b"The end.. ", np.uint8)
+    alone, _ = encode(stretch, np.array([0, 1000]))
+    among, counts = encode(np.tile(stretch, 500), np.array([0, 500_000]))
+    assert counts.tolist() == [500] and np.allclose(among, alone, atol=0.01)
