@@ -21,6 +21,8 @@ from marquee.llm.storage import stored
 from marquee.session import new_run_dir
 
 WHITE_SPACE = " \t\n\v\f\r"
+#: Memory for the keyed state on each executor; the rest is on disk.
+STATE_MB = 200
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -51,6 +53,10 @@ def digest_state(spark: SparkSession, prints: str, schema: str, state: str) -> D
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
     # Every shuffle partition is a store of its own; without this each reserves disk for a large log.
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
+    # A new session has the default number of partitions; all stores of an executor share one bounded cache.
+    session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB", str(STATE_MB))
     changes = f"{state}/changes"
     groups = (session.readStream.schema(schema).parquet(prints).groupBy("digest")
               .agg(F.count("*").alias("copies"), _stays().alias("stays")))
