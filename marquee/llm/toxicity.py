@@ -3,9 +3,10 @@
 Labels say which documents are toxic, not which words are, so the words are
 labelled first: a word that occurs in far more of the toxic documents than of
 the others (by the likelihood ratio of the two shares) is toxic where it
-occurs in a toxic document.  Near copies count once there, or every word of a
+occurs in a toxic document.  So is a word whose beginning is that telling, which
+finds inflected forms that are rare by themselves.  Near copies count once there, or every word of a
 toxic text that is copied often would look toxic.  On sentences labelled that way a chain with two
-states is trained, whose potentials look at a word, its neighbours and how the
+states is trained, whose potentials look at a word, its beginning, its neighbours and how the
 word is written.  The forward-backward algorithm gives every word of a text
 its marginal probability of being toxic.  Words above one half are the
 offending spans; their sum and maximum give the document's score through a
@@ -27,12 +28,17 @@ from marquee.llm.textbytes import RangeHasher, mix, signed, text_blocks
 
 #: Documents of each label that the model is trained on, about.
 TRAIN_DOCS = 3_000
-#: Toxic words that label the training sentences, at most; the most telling ones.
+#: Toxic words and beginnings that label the training sentences, at most; the most telling ones.
 SEED_WORDS = 2_000
 #: Least likelihood ratio statistic of a toxic word.
 _TELLING = 15.0
 _CHAIN, _BUCKETS, _STEPS = 32, 1 << 16, 80
+#: Words that a chain shares with the next one on either side when texts are judged.
+_OVERLAP = 4
+#: Training reads so many chains of a document at most, those with the most toxic words first.
 _CHAINS_A_DOCUMENT = 3
+#: Bytes that count as a word's beginning.
+_BEGINNING = 5
 #: How often the training sentences must have a word for a potential of its own, and of its neighbours.
 _LEAST_SEEN = (3, 30)
 
@@ -42,10 +48,11 @@ _WORD = np.isin(np.arange(256), [*range(65, 91), *range(97, 123), *range(128, 25
 
 
 class Words(NamedTuple):
-    """Runs of letters in a block: where they are, a hash of their lower-case form, and their document."""
+    """Runs of letters in a block: where they are, hashes of their lower-case form and its beginning, and their document."""
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
+    stems: np.ndarray
     shouted: np.ndarray
     bounds: np.ndarray  # of the documents, in words
 
@@ -62,7 +69,9 @@ def words(data: np.ndarray, bounds: np.ndarray) -> Words:
     end[:-1] &= ~solid[1:] | edge[1:-1]
     starts, ends = np.flatnonzero(begin), np.flatnonzero(end) + 1
     shouted = (lower[ends - 1] != data[ends - 1]) if len(ends) else np.zeros(0, bool)
-    return Words(starts, ends, RangeHasher(lower)(starts, ends), shouted, np.searchsorted(starts, bounds))
+    hashed = RangeHasher(lower)
+    stems = mix(hashed(starts, np.minimum(ends, starts + _BEGINNING)))  # mixed again, so that no word equals a beginning
+    return Words(starts, ends, hashed(starts, ends), stems, shouted, np.searchsorted(starts, bounds))
 
 
 class Chain(NamedTuple):
@@ -70,13 +79,14 @@ class Chain(NamedTuple):
     word: np.ndarray
     before: np.ndarray
     after: np.ndarray
+    stem: np.ndarray
     shouted: np.ndarray
     bias: np.ndarray
     steps: np.ndarray  # 2 x 2, from and to
 
-    def pull(self, places: np.ndarray, shouted: np.ndarray) -> np.ndarray:
-        """Potential of the toxic state at each word of (chains, words); places are word buckets, 0 for none."""
-        out = self.word[places] + self.shouted * shouted + self.bias
+    def pull(self, places: np.ndarray, stems: np.ndarray, shouted: np.ndarray) -> np.ndarray:
+        """Potential of the toxic state at each word of (chains, words); places and stems are buckets, 0 for none."""
+        out = self.word[places] + self.stem[stems] + self.shouted * shouted + self.bias
         out[:, 1:] += self.before[places[:, :-1]]
         out[:, :-1] += self.after[places[:, 1:]]
         return out
@@ -109,24 +119,26 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
     return (hashes % np.uint64(_BUCKETS - 1)).astype(np.int64) + 1
 
 
-def train_chain(places: np.ndarray, shouted: np.ndarray, toxic: np.ndarray, lengths: np.ndarray) -> Chain:
+def train_chain(places: np.ndarray, stems: np.ndarray, shouted: np.ndarray, toxic: np.ndarray, lengths: np.ndarray) -> Chain:
     """Maximise the likelihood of the words' labels; every argument has one row per chain."""
-    chain = Chain(*(np.zeros(_BUCKETS) for _ in range(3)), np.zeros(1), np.full(1, -3.0), np.zeros((2, 2)))
+    chain = Chain(*(np.zeros(_BUCKETS) for _ in range(4)), np.zeros(1), np.full(1, -3.0), np.zeros((2, 2)))
     grown = [np.full_like(w, 1e-8) for w in chain]
     inside = np.arange(places.shape[1]) < lengths[:, None]
     states = toxic.astype(int)
     kept = inside[:, 1:]
     # Rare words would only be learned by heart, as neighbours above all.
     often = np.bincount(places.ravel(), minlength=_BUCKETS)
-    often[0] = 0  # no word
-    rare = (often < _LEAST_SEEN[0], often < _LEAST_SEEN[1], often < _LEAST_SEEN[1])
+    begun = np.bincount(stems.ravel(), minlength=_BUCKETS)
+    often[0] = begun[0] = 0  # no word
+    rare = (often < _LEAST_SEEN[0], often < _LEAST_SEEN[1], often < _LEAST_SEEN[1], begun < _LEAST_SEEN[0])
     counted = np.bincount((states[:, :-1] * 2 + states[:, 1:])[kept], minlength=4).reshape(2, 2)
     for _ in range(_STEPS):
-        found, pairs = chain.marginals(chain.pull(places, shouted), lengths)
+        found, pairs = chain.marginals(chain.pull(places, stems, shouted), lengths)
         error = np.where(inside, found - toxic, 0)
         slopes = (np.bincount(places.ravel(), error.ravel(), _BUCKETS),
                   np.bincount(places[:, :-1].ravel(), error[:, 1:].ravel(), _BUCKETS),
                   np.bincount(places[:, 1:].ravel(), error[:, :-1].ravel(), _BUCKETS),
+                  np.bincount(stems.ravel(), error.ravel(), _BUCKETS),
                   (error * shouted).sum(keepdims=True).ravel(), error.sum(keepdims=True).ravel(), pairs.sum(axis=(0, 1)) - counted)
         for weight, slope, total in zip(chain, slopes, grown, strict=True):  # AdaGrad with a small penalty
             slope = slope + 0.05 * weight
@@ -154,19 +166,23 @@ def _curve_inputs(evidence: np.ndarray) -> np.ndarray:
 def _judged(chain: Chain, found: Words) -> tuple[np.ndarray, np.ndarray]:
     """Marginal of every word of a block, and (sum, maximum, words) of every document.
 
-    A document's words are cut into chains of 32."""
+    A document's words are read in chains of 32 that overlap, and each word is
+    judged where it has neighbours on both sides."""
     sizes = np.diff(found.bounds)
     marginal = np.zeros(len(found.hashes))
     if len(marginal):
-        counts = -(-sizes // _CHAIN)
+        own = _CHAIN - 2 * _OVERLAP
+        counts = -(-sizes // own)
         owner = np.repeat(np.arange(len(sizes)), counts)
-        first = found.bounds[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * _CHAIN
-        lengths = np.minimum(_CHAIN, found.bounds[owner + 1] - first)
+        start = found.bounds[owner] + (np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)) * own
+        first = np.maximum(start - _OVERLAP, found.bounds[owner])
+        lengths = np.minimum(start + own + _OVERLAP, found.bounds[owner + 1]) - first
         at = np.minimum(first[:, None] + np.arange(_CHAIN), len(marginal) - 1)
         inside = np.arange(_CHAIN) < lengths[:, None]
-        places = np.where(inside, _buckets(found.hashes)[at], 0)
-        toxic, _ = chain.marginals(chain.pull(places, found.shouted[at] & inside), lengths)
-        marginal[at[inside]] = toxic[inside]
+        places, stems = (np.where(inside, _buckets(hashes)[at], 0) for hashes in (found.hashes, found.stems))
+        toxic, _ = chain.marginals(chain.pull(places, stems, found.shouted[at] & inside), lengths)
+        judged = inside & (at >= start[:, None]) & (at < start[:, None] + own)
+        marginal[at[judged]] = toxic[judged]
     sums = np.cumsum(np.append(0, marginal))
     most = np.zeros(len(sizes))
     some = sizes > 0
@@ -183,11 +199,12 @@ def _origins(found: Words) -> np.ndarray:
 
 
 def _distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every word of every document once, and the word 0 for the document itself."""
+    """Every word and beginning of every document once, and the word 0 for the document itself."""
     for batch in batches:
         for first, data, bounds in text_blocks(batch.column("text")):
             found = words(data, bounds)
-            sets = [np.unique(np.append(x, np.uint64(0))) for x in np.split(found.hashes, found.bounds[1:-1])]
+            sets = [np.unique(np.concatenate([found.hashes[a:b], found.stems[a:b], np.zeros(1, np.uint64)]))
+                    for a, b in zip(found.bounds[:-1], found.bounds[1:], strict=True)]
             rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
             yield pa.record_batch([batch.column("label").take(pa.array(first + rows)), pa.array(signed(np.concatenate(sets))),
                                    pa.array(signed(_origins(found)[rows]))], ["label", "word", "origin"])
@@ -199,16 +216,16 @@ def _sentences(batches: Iterator[pa.RecordBatch], seeds: np.ndarray) -> Iterator
         labels = batch.column("label").to_pylist()
         for first, data, bounds in text_blocks(batch.column("text")):
             found = words(data, bounds)
-            seeded = np.isin(found.hashes, seeds)
+            seeded = np.isin(found.hashes, seeds) | np.isin(found.stems, seeds)
             out = []
             for i, (a, b) in enumerate(zip(found.bounds[:-1], found.bounds[1:], strict=True)):
                 starts = sorted(range(a, b, _CHAIN), key=lambda s: (-seeded[s: min(b, s + _CHAIN)].sum(), found.hashes[s]))
                 for s in starts[:_CHAINS_A_DOCUMENT]:
                     part = slice(s, min(b, s + _CHAIN))
-                    out.append((_buckets(found.hashes[part]).tolist(), found.shouted[part].tolist(), (seeded[part] & (labels[first + i] == 1)).tolist()))
-            columns = list(zip(*out, strict=True)) or [()] * 3
-            yield pa.record_batch([pa.array(c, pa.list_(k)) for c, k in zip(columns, (pa.int32(), pa.bool_(), pa.bool_()), strict=True)],
-                                  ["places", "shouted", "toxic"])
+                    out.append((_buckets(found.hashes[part]).tolist(), _buckets(found.stems[part]).tolist(), found.shouted[part].tolist(), (seeded[part] & (labels[first + i] == 1)).tolist()))
+            columns = list(zip(*out, strict=True)) or [()] * 4
+            yield pa.record_batch([pa.array(c, pa.list_(k)) for c, k in zip(columns, (pa.int32(), pa.int32(), pa.bool_(), pa.bool_()), strict=True)],
+                                  ["places", "stems", "shouted", "toxic"])
 
 
 def _padded(rows: list[list], dtype: type) -> np.ndarray:
@@ -246,10 +263,10 @@ def fit_toxicity(labelled: DataFrame) -> Toxicity | float:
     telling = 2 * (surprise(bad, n_bad, share) + surprise(good, n_good, share))
     seeds = counts.filter("word <> 0").filter((bad >= 3) & (bad / n_bad > 5 * good / n_good)).withColumn("telling", telling).filter(F.col("telling") >= _TELLING)
     seeds = np.array([r.word for r in seeds.orderBy(F.desc("telling"), "word").limit(SEED_WORDS).collect()], np.int64).view(np.uint64)
-    chains = rows.mapInArrow(lambda b: _sentences(b, seeds), "places array<int>, shouted array<boolean>, toxic array<boolean>").collect()
+    chains = rows.mapInArrow(lambda b: _sentences(b, seeds), "places array<int>, stems array<int>, shouted array<boolean>, toxic array<boolean>").collect()
     chains.sort()
-    chain = train_chain(_padded([c.places for c in chains], np.int64), _padded([c.shouted for c in chains], bool),
-                        _padded([c.toxic for c in chains], bool), np.array([len(c.places) for c in chains]))
+    chain = train_chain(_padded([c.places for c in chains], np.int64), _padded([c.stems for c in chains], np.int64),
+                        _padded([c.shouted for c in chains], bool), _padded([c.toxic for c in chains], bool), np.array([len(c.places) for c in chains]))
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
