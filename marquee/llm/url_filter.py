@@ -36,6 +36,7 @@ _TREES, _DEPTH = 20, 4
 _PRIOR = 5
 _LEXICAL = ["length", "depth", "digit_ratio", "entropy", "parameters"]
 _SUFFIXES = ["domain", "site", "section"]
+_RATES = [f"{suffix}_rate" for suffix in _SUFFIXES]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -77,6 +78,14 @@ def _with_features(urls: DataFrame) -> DataFrame:
     })
 
 
+def _with_rates(urls: DataFrame, labelled: DataFrame, share: float) -> DataFrame:
+    """Add how often the labelled URLs with the same suffixes are blocked; `share` where there are none."""
+    for suffix, rate in zip(_SUFFIXES, _RATES, strict=True):
+        seen = labelled.groupBy(suffix).agg(((F.sum("blocked") + _PRIOR * share) / (F.count("*") + _PRIOR)).alias(rate))
+        urls = urls.join(seen, suffix, "left").fillna(share, rate)
+    return urls
+
+
 def filter_urls(pages: DataFrame, rules: Sequence[Rule], train_urls: int = TRAIN_URLS) -> DataFrame:
     """One row per page: page_id, host, path, rule (or null), verdict (allow or block) and score.
 
@@ -95,17 +104,16 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule], train_urls: int = TRAIN
     if not count or share in (0.0, 1.0):
         scored = urls.withColumn("score", F.lit(share or 0.0))
     else:
-        # Suffixes are counted on one half of the labelled URLs and the trees fitted on the other,
-        # so that the trees see a suffix as they will see it on new URLs.
+        # For training, suffixes are counted on one half of the labelled URLs and the trees fitted on the
+        # other, half of which hide their suffixes: so the trees also learn to judge a URL whose suffixes
+        # are new by its other features.
         place = F.pmod(F.xxhash64("url"), F.lit(1 << 20))
-        for suffix in _SUFFIXES:
-            seen = labelled.filter(place % 2 == 0).groupBy(suffix).agg(
-                ((F.sum("blocked") + _PRIOR * share) / (F.count("*") + _PRIOR)).alias(f"{suffix}_rate"))
-            urls = urls.join(seen, suffix, "left").fillna(share, f"{suffix}_rate")
-        features = [*_LEXICAL, *(f"{s}_rate" for s in _SUFFIXES)]
-        urls = VectorAssembler(inputCols=features, outputCol="features").transform(urls)
-        train = urls.filter("blocked is not null").filter((place % 2 == 1) & (place < (1 << 20) * min(1.0, 2 * train_urls / count)))
-        train = stored(train.select("features", "blocked").coalesce(2), "labelled-urls")
+        train = labelled.filter((place % 2 == 1) & (place < (1 << 20) * min(1.0, 2 * train_urls / count)))
+        train = _with_rates(train, labelled.filter(place % 2 == 0), share)
+        train = train.withColumns({rate: F.when(place % 4 == 1, F.lit(share)).otherwise(F.col(rate)) for rate in _RATES})
+        assembler = VectorAssembler(inputCols=[*_LEXICAL, *_RATES], outputCol="features")
+        train = stored(assembler.transform(train).select("features", "blocked").coalesce(2), "labelled-urls")
+        urls = assembler.transform(_with_rates(urls, labelled, share))
         if train.select("blocked").distinct().count() < 2:
             scored = urls.withColumn("score", F.lit(share))
         else:
