@@ -19,15 +19,18 @@ from pyspark.sql.window import Window
 
 from marquee.llm.storage import stored
 
-#: Vectors that the partition is learned from, about.
-SAMPLE = 4_096
-#: Vectors meant for one part, and the most parts.
-PART_ROWS, MOST_PARTS = 2_500, 256
+#: Vectors that the partition is learned from, about: so many for each part, between these bounds.
+SAMPLE_A_PART, SAMPLE = 16, (4_096, 16_384)
+#: Vectors meant for one part, and the fewest and most parts.
+PART_ROWS, PARTS = 2_500, (8, 1_024)
+#: Fewer vectors than this are too few to learn from and make one part.
+LEAST_SAMPLE = 1_000
 #: Share of the true neighbours that the visited parts must hold on the sample.
 RECALL = 0.95
 #: Vectors and queries that one task compares.
 BLOCK = 5_000
 _NEIGHBOURS, _HIDDEN, _STEPS = 10, 64, 100
+_ROUTED = 1_024  # vectors that the network judges at a time
 
 
 def usable(vector: Column) -> Column:
@@ -108,8 +111,20 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def _ranked_parts(vectors: np.ndarray, router: tuple[np.ndarray, ...]) -> np.ndarray:
+    """The parts of every vector, most probable first."""
     centre, scale, first, second = router
-    return np.argsort(-(np.tanh((vectors - centre) / scale @ first) @ second), axis=1, kind="stable")
+    blocks = (vectors[at: at + _ROUTED] for at in range(0, len(vectors), _ROUTED))
+    return np.concatenate([np.argsort(-(np.tanh((b - centre) / scale @ first) @ second), axis=1, kind="stable").astype(np.int32) for b in blocks])
+
+
+def learn_router(sample: np.ndarray, parts: int, recall: float) -> tuple[tuple[np.ndarray, ...], int]:
+    """Cut a sample in random order into parts; the network that names them, and how many parts a query must visit."""
+    graph = neighbour_graph(sample)
+    part = balanced_parts(sample, graph, parts)
+    wanted = np.eye(parts)[part] + np.eye(parts)[part[graph]].sum(axis=1)  # its own part and its neighbours'
+    known = len(sample) * 3 // 4
+    router = train_router(sample[:known], wanted[:known] / wanted[:known].sum(axis=1, keepdims=True))
+    return router, min(parts, parts_to_visit(_ranked_parts(sample, router), graph, np.arange(known, len(sample)), recall))
 
 
 def parts_to_visit(ranked: np.ndarray, graph: np.ndarray, rows: np.ndarray, recall: float) -> int:
@@ -126,7 +141,8 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 10, recall: float
     `vectors` has vec_id and embedding.  Every row but the query's own id is a
     candidate; equal distances go by the smaller id.  Rows whose vector is
     missing, zero or has a missing or non-finite component take no part, nor
-    do rows whose vector has another length than most."""
+    do rows whose vector has another length than most.  A repeated vec_id counts
+    once, with the smallest distance between any of its vectors and any of the query's."""
     spark = vectors.sparkSession
     schema = "query_id long, rank int, vec_id long, score double"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"), is_query.alias("asks"))
@@ -135,31 +151,28 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 10, recall: float
     if sizes is None:
         return spark.createDataFrame([], schema)
     rows = rows.filter(F.size("vector") == sizes["size"])
-    place = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
-    sample = np.array([r.vector for r in rows.filter(place <= (1 << 30) * min(1.0, SAMPLE / sizes["count"])).select("vector").orderBy(place, "vec_id").collect()])
-    parts = 1 << int(np.clip(np.log2(max(1, sizes["count"] / PART_ROWS)), 0, np.log2(MOST_PARTS)))
-    parts = min(parts, 1 << max(0, int(np.log2(max(1, len(sample) / 16)))))
     router, visits = None, 1
-    if parts > 1:
-        graph = neighbour_graph(sample)
-        part = balanced_parts(sample, graph, parts)
-        wanted = np.eye(parts)[part] + np.eye(parts)[part[graph]].sum(axis=1)  # its own part and its neighbours'
-        known = len(sample) * 3 // 4  # the sample is in random order
-        router = train_router(sample[:known], wanted[:known] / wanted[:known].sum(axis=1, keepdims=True))
-        visits = min(parts, parts_to_visit(_ranked_parts(sample, router), graph, np.arange(known, len(sample)), recall))
+    if sizes["count"] >= LEAST_SAMPLE:
+        parts = 1 << int(np.log2(np.clip(sizes["count"] / PART_ROWS, *PARTS)))
+        place = F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30))
+        share = min(1.0, np.clip(SAMPLE_A_PART * parts, *SAMPLE) / sizes["count"])
+        sample = rows.filter(place < (1 << 30) * share).dropDuplicates(["vec_id"]).select("vector").orderBy(place, "vec_id").collect()
+        if len(sample) >= LEAST_SAMPLE // 2:  # repeated ids may leave fewer
+            router, visits = learn_router(np.array([r.vector for r in sample]), parts, recall)
 
     @F.pandas_udf("array<int>")
-    def to_parts(vector: pd.Series) -> pd.Series:
+    def to_parts(vector: pd.Series, asks: pd.Series) -> pd.Series:
         if router is None or not len(vector):
             return pd.Series([[0]] * len(vector))
-        return pd.Series(list(_ranked_parts(np.stack(vector.to_numpy()), router)[:, :visits].astype(np.int32)))
+        ranked = _ranked_parts(np.stack(vector.to_numpy()), router)
+        return pd.Series([own[: visits if asked else 1] for own, asked in zip(ranked, asks, strict=True)])
 
-    dealt = stored(rows.withColumn("parts", to_parts("vector")), "vectors")
+    dealt = stored(rows.withColumn("parts", to_parts("vector", F.coalesce("asks", F.lit(False)))), "vectors")
     # Blocks of bounded size on both sides; every block of a part's queries meets every block of its vectors.
     held = dealt.select("vec_id", "vector", F.col("parts")[0].alias("part"))
     asked = dealt.filter("asks").select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), F.explode("parts").alias("part"))
-    blocks = held.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("held")).join(
-        asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("asked")), "part")
+    blocks = F.broadcast(held.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("held")).join(
+        asked.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("asked")), "part"))  # one row a part
     held = held.join(blocks, "part").withColumn("a", F.pmod(F.xxhash64("vec_id"), "held")).withColumn("b", F.explode(F.sequence(F.lit(0), F.col("asked") - 1)))
     asked = asked.join(blocks, "part").withColumn("b", F.pmod(F.xxhash64("query_id"), "asked")).withColumn("a", F.explode(F.sequence(F.lit(0), F.col("held") - 1)))
 
@@ -167,9 +180,10 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 10, recall: float
         found = []
         if len(queries) and len(candidates):
             candidates = candidates.sort_values("vec_id")
-            ids, points = candidates["vec_id"].to_numpy(), np.stack(candidates["vector"].to_numpy())
+            ids, first = np.unique(candidates["vec_id"].to_numpy(), return_index=True)
+            points = np.stack(candidates["vector"].to_numpy())
             for query, vector in zip(queries["query_id"], queries["query"], strict=True):
-                distance = np.sqrt(((points - vector) ** 2).sum(axis=1))
+                distance = np.minimum.reduceat(np.sqrt(((points - vector) ** 2).sum(axis=1)), first)
                 distance[ids == query] = np.inf
                 best = np.argsort(distance, kind="stable")[:count]
                 best = best[np.isfinite(distance[best])]
@@ -178,6 +192,6 @@ def nearest(vectors: DataFrame, is_query: Column, count: int = 10, recall: float
 
     key = ["part", "a", "b"]
     found = asked.select(*key, "query_id", "query").groupBy(*key).cogroup(held.select(*key, "vec_id", "vector").groupBy(*key)).applyInPandas(
-        compare, "query_id long, vec_id long, score double")
+        compare, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.withColumn("rank", rank).filter(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
