@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 
 from marquee.llm.textbytes import text_blocks
 
-#: Documents of each language that the model is trained on, about; landmarks among all of them.
-TRAIN_DOCS, LANDMARKS = 300, 128
+#: Documents that the model is trained on, about: of each language, and of all together; landmarks among all of them.
+TRAIN_DOCS, TRAIN_DOCS_IN_ALL, LANDMARKS = 300, 3_000, 128
 _GRAMS, _BUCKETS, _RIDGE = 4, 1 << 14, 1e-3
+_BLOCK_ROWS = 256  # documents scored at a time, each with a number per bucket
 UNKNOWN = "und"
 
 # Letters in lower case; every other ASCII byte is a gap between words.
@@ -64,7 +65,7 @@ class Languages(NamedTuple):
 
 def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for first, data, bounds in text_blocks(batch.column("text")):
+        for first, data, bounds in text_blocks(batch.column("text"), _BLOCK_ROWS):
             bits = [b.tobytes() for b in np.packbits(presence(data, bounds), axis=1)]
             yield pa.record_batch([batch.column("lang").slice(first, len(bits)), pa.array(bits, pa.binary())], ["lang", "bits"])
 
@@ -97,7 +98,7 @@ def identify_languages(docs: DataFrame, model: Languages | None) -> DataFrame:
     is `und` with score 0.  Other columns are ignored."""
     def named(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, data, bounds in text_blocks(batch.column("text")):
+            for first, data, bounds in text_blocks(batch.column("text"), _BLOCK_ROWS):
                 size = len(bounds) - 1
                 plain = np.cumsum(np.append(0, (_LETTER[data] > 32) & (data < 128)))
                 lettered = plain[bounds[1:]] > plain[bounds[:-1]]

@@ -75,7 +75,8 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Name the language of every document."""
     docs = load_table(spark, sf_dir, "documents")
-    model = language.fit_languages(sampling.class_sample(docs.filter(_fold(3) != 1), "lang", "doc_id", language.TRAIN_DOCS))
+    model = language.fit_languages(sampling.class_sample(
+        docs.filter(_fold(3) != 1), "lang", "doc_id", language.TRAIN_DOCS, language.TRAIN_DOCS_IN_ALL))
     return language.identify_languages(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
 
 

@@ -19,8 +19,8 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(first row, UTF-8 bytes, document offsets) of consecutive rows; null counts as empty."""
+def text_blocks(column: pa.Array, most_rows: int | None = None) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first row, UTF-8 bytes, document offsets) of consecutive rows, `most_rows` at most; null counts as empty."""
     column = column.fill_null("")
     _, offsets, data = column.buffers()
     wide = np.int64 if pa.types.is_large_string(column.type) else np.int32
@@ -29,7 +29,7 @@ def text_blocks(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     first = 0
     while first < len(column):
         last = int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1
-        last = min(max(last, first + 1), len(column))
+        last = min(max(last, first + 1), len(column), first + (most_rows or len(column)))
         yield first, raw[bounds[first]: bounds[last]], bounds[first: last + 1] - bounds[first]
         first = last
 
