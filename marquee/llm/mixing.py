@@ -114,7 +114,8 @@ def mix_sources(docs: DataFrame, max_repetition: float = MAX_REPETITION, target_
     """The rows of `docs`, all columns, each as often as `mixing_schedule` reads it.
 
     A source's last, partial pass ends at one place of its permutation, so only
-    that place per source is joined to the texts and no text is shuffled for it."""
+    that place per source is joined to the texts and no text is shuffled for it.
+    Rows that repeat an id are each read that often.  Rows without an id are read in whole passes alone."""
     slim, sizes = _sizes(docs)
     weights = stored(source_weights(sizes, max_repetition, target_entropy), "weights")
     last = _scheduled(slim, weights, BLOCK_TOKENS).filter(F.col("epoch") == F.ceil("repetition") - 1)
@@ -124,4 +125,5 @@ def mix_sources(docs: DataFrame, max_repetition: float = MAX_REPETITION, target_
     times = ends["_epoch"] + F.when(own <= ends["_end"], 1).otherwise(0)
     source = F.coalesce(docs["source"].cast("string"), F.lit(""))
     rows = docs.join(ends, source == ends["_source"])
-    return rows.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(0), times)).alias("_time")).drop("_time")
+    time = "_" * (1 + max(map(len, docs.columns)))  # longer than the name of any column, so it hides none
+    return rows.select(*(docs[c] for c in docs.columns), F.explode(F.array_repeat(F.lit(0), times)).alias(time)).drop(time)

@@ -113,8 +113,11 @@ def test_classifiers_on_held_out_labels(spark):
     labels = load_table(spark, base, "labels")
     right = F.avg((F.col("predicted") == F.col("label")).cast("int"))
     for job, label, least in ((Q.document_quality, "quality", 0.98), (Q.toxic_documents, "toxic", 0.95)):
-        found = job(spark, base).filter("held_out").join(labels.withColumnRenamed(label, "label"), "doc_id")
+        found = job(spark, base).filter("held_out").join(labels.withColumnRenamed(label, "label"), "doc_id").cache()
         assert found.agg(right).first()[0] >= least
+        if label == "toxic":
+            hits, named, wanted = found.agg(F.sum(F.col("predicted") * F.col("label")), F.sum("predicted"), F.sum("label")).first()
+            assert hits / named >= 0.95 and hits / wanted >= 0.85
     found = Q.document_languages(spark, base).filter("held_out").join(load_table(spark, base, "documents"), "doc_id")
     assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] >= 0.98
 
