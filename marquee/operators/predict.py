@@ -10,6 +10,7 @@ partitioning.  The model predicts log(1 + revenue in millions).
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
@@ -79,6 +80,39 @@ def predict_revenue(m: DataFrame, holdout_fraction: float = 0.2, reg: float = 0.
     return _predicted(feats, model).select("id", "title", "split", "revenue_musd", "predicted_revenue_musd")
 
 
+def fold_weights(known: DataFrame, folds: int, reg: float) -> dict[int, list[float]]:
+    """For each fold the intercept and weights learned from all other folds, as `LinearRegression` finds them.
+
+    One pass sums the products of all columns per fold; a model needs the total
+    less its own fold.  Folds that no other row with a label can teach are left out."""
+    columns = [F.lit(1.0), *map(F.col, FEATURES), F.col("label")]
+    size = len(columns)
+    upper = [(i, j) for i in range(size) for j in range(i, size)]
+    rows = known.filter("label IS NOT NULL").groupBy("fold").agg(
+        *(F.sum(columns[i] * columns[j]).alias(f"s{i}_{j}") for i, j in upper)).collect()
+    sums = np.zeros((folds, size, size))
+    for row in rows:
+        for i, j in upper:
+            sums[row["fold"], i, j] = sums[row["fold"], j, i] = row[f"s{i}_{j}"]
+    found = {}
+    for k in range(folds):
+        products = np.delete(sums, k, axis=0).sum(axis=0)
+        if products[0, 0] < 1:
+            continue
+        mean = products[0] / products[0, 0]
+        spread = products / products[0, 0] - np.outer(mean, mean)
+        deviation = np.sqrt(np.maximum(np.diag(spread), 0))
+        varied = np.flatnonzero(deviation[:-1] > 1e-6)
+        weights = np.zeros(size - 1)
+        if deviation[-1] > 1e-6 and len(varied):
+            scaled = spread[np.ix_(varied, varied)] / np.outer(deviation[varied], deviation[varied])
+            scaled += reg / deviation[-1] * np.eye(len(varied))
+            weights[varied] = np.linalg.solve(scaled, spread[varied, -1] / deviation[varied]) / deviation[varied]
+        weights[0] = mean[-1] - weights[1:] @ mean[1:-1]
+        found[k] = weights.tolist()
+    return found
+
+
 def revenue_model_quality(films: DataFrame, folds: int = 5, reg: float = 0.01) -> DataFrame:
     """Error of the revenue model on films it has not seen, by budget band.
 
@@ -90,15 +124,15 @@ def revenue_model_quality(films: DataFrame, folds: int = 5, reg: float = 0.01) -
     median revenue.  mae_musd skips films that no other film can predict.
     """
     spark = films.sparkSession
-    path = new_run_dir(spark, "revenue-features")  # every fold reads the features, so they are stored once
+    path = new_run_dir(spark, "revenue-features")  # read for the fit, the median and the predictions, so stored once
     fold = F.pmod(F.xxhash64("id"), F.lit(folds))
     revenue_features(films.filter(F.col("revenue_musd").isNotNull())).withColumn("fold", fold).write.parquet(path)
-    known = _assembled(spark.read.parquet(path))
-    parts = [_predicted(known.filter(F.col("fold") == k), _fit(known.filter(F.col("fold") != k), reg))
-             .select("budget_musd", "revenue_musd", "predicted_revenue_musd") for k in range(folds)]
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
+    known = spark.read.parquet(path)
+    predicted = F.lit(None).cast("double")
+    for k, (intercept, *weights) in fold_weights(known, folds, reg).items():
+        line = sum((F.col(name) * weight for name, weight in zip(FEATURES, weights, strict=True)), F.lit(intercept))
+        predicted = F.when(F.col("fold") == k, F.expm1(line)).otherwise(predicted)
+    scored = known.select("budget_musd", "revenue_musd", predicted.alias("predicted_revenue_musd"))
     median = interpolated_quantiles(known, "revenue_musd", (0.5,)).select(F.col("_q0_5").alias("_median"))
     budget, revenue = F.col("budget_musd"), F.col("revenue_musd")
     band = (F.when(budget.isNull(), "unknown").when(budget < 10, "under_10")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import marquee.queries as Q
-from marquee.operators.predict import holdout_r2, predict_revenue, revenue_model_quality
+from marquee.operators.predict import FEATURES, _assembled, _fit, fold_weights, holdout_r2, predict_revenue, revenue_features, revenue_model_quality
 from marquee.sources.tables import load_table
 from tests.conftest import data_dir
 from tests.duckdb_compare import rows_equal
@@ -45,6 +45,15 @@ def test_revenue_model_quality_by_budget_band(spark):
         < sum(r["films"] * r["baseline_mae_musd"] for r in got.values())
 
 
+def test_one_pass_over_the_folds_learns_the_same_models(spark):
+    rows = revenue_features(load_table(spark, data_dir("sf0.01"), "film_catalog")).withColumn("fold", F.pmod(F.xxhash64("id"), F.lit(3)))
+    found = fold_weights(rows, 3, 0.01)
+    for k in range(3):
+        model = _fit(_assembled(rows.filter(F.col("fold") != k)), 0.01)
+        assert len(found[k]) == len(FEATURES) + 1
+        assert found[k] == pytest.approx([model.intercept, *model.coefficients], rel=1e-4, abs=1e-6)
+
+
 def test_revenue_model_quality_of_one_film_and_of_none(spark):
     m = load_table(spark, data_dir("sf0.001"), "film_catalog").filter("revenue_musd > 0").limit(1)
     row = revenue_model_quality(m).collect()
