@@ -5,12 +5,16 @@ intersection of films.  The first ones come from pairs of films; new groups are
 intersected with films again until no other set of people appears.
 
 Films are compared only when they may share enough people.  With everybody in one
-order, rarest first, two lists that share k people also share one before the last
-k - 1 places of each list.  The people with the most films so rarely bring films together.
+order, rarest first, two lists that share k people also share two before the last
+k - 2 places of each list.  Few films that share two people share no third, so whole
+lists are looked up for little more than the films that form groups, and the people
+with the most films rarely bring films together.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,14 +23,16 @@ from marquee.schemas import SEP
 from marquee.session import new_run_dir
 
 
-def _prefix(people: str, least: int) -> Column:
-    return F.slice(people, F.lit(1), F.greatest(F.size(people) - (least - 1), F.lit(0)))
-
-
 def _met(groups: DataFrame, films: DataFrame, least: int) -> DataFrame:
     """Each group's people with the people of every film that may share `least` of them (`people`, `others`, `film`)."""
-    pairs = (groups.select("group", F.explode(_prefix("people", least)).alias("person"))
-             .join(films.select("film", F.explode(_prefix("others", least)).alias("person")), "person").select("group", "film").distinct())
+    seen = min(least, 2)
+
+    def leading(table: DataFrame, key: str, people: str) -> DataFrame:
+        places = F.greatest(F.size(people) - (least - seen), F.lit(0))
+        return table.select(key, F.explode(F.slice(people, F.lit(1), places)).alias("person"))
+
+    pairs = (leading(groups, "group", "people").join(leading(films, "film", "others"), "person")
+             .groupBy("group", "film").agg(F.count(F.lit(1)).alias("seen")).filter(F.col("seen") >= seen).drop("seen"))
     return pairs.join(groups, "group").join(films, "film")
 
 
@@ -52,24 +58,28 @@ def recurring_crews(lines: DataFrame, min_people: int = 3, min_films: int = 2) -
         return F.concat_ws(SEP, people.cast("array<string>"))
 
     pairs = _met(films.select(F.col("film").alias("group"), F.col("others").alias("people")), films, min_people).filter("group < film")
-    groups, turn = None, 0
+    groups, counted, turn = None, [], 0
     while True:
-        shared = pairs.select(F.array_intersect("people", "others").alias("people")).filter(F.size("people") >= min_people)
-        new = shared.distinct().select(name(F.col("people")).alias("group"), "people")
-        (new if groups is None else new.join(groups.select("group"), "group", "left_anti")).write.parquet(f"{run}/groups-{turn}")
-        new = spark.read.parquet(f"{run}/groups-{turn}")
-        groups = new if groups is None else groups.unionByName(new)
+        shared = F.array_intersect("people", "others")
+        # A group that shares all its people with a film is held by it; the films of the first turn are no groups yet.
+        held = F.size(shared) == F.size("people") if turn else F.lit(False)
+        found = (pairs.select(shared.alias("people"), held.alias("held")).filter(F.size("people") >= min_people)
+                 .groupBy("people").agg(F.count_if("held").alias("films")).select(name(F.col("people")).alias("group"), "people", "films"))
+        known = F.lit(False) if groups is None else F.col("known").isNotNull()
+        if groups is not None:
+            found = found.join(groups.select("group", F.lit(True).alias("known")), "group", "left")
+        found.withColumn("known", known).write.parquet(f"{run}/groups-{turn}")
+        found = spark.read.parquet(f"{run}/groups-{turn}")
+        counted.append(found.filter(F.col("films") >= max(min_films, 1)))
+        new = found.filter("not known").select("group", "people")
         if new.isEmpty():
             break
+        groups = new if groups is None else groups.unionByName(new)
         pairs, turn = _met(new, films, min_people), turn + 1
 
-    # A group's films all hold its rarest person.
-    held = groups.withColumn("person", F.col("people")[0]).join(films.select("film", "others", F.explode("others").alias("person")), "person")
-    counted = (held.filter(F.size(F.array_except("people", "others")) == 0).groupBy("group").agg(F.count(F.lit(1)).alias("films"))
-               .filter(F.col("films") >= min_films))
     people = credited_people(credits).select("person_id", F.coalesce("name", F.lit("")).alias("name"))
     listed = F.array_sort(F.collect_list(F.struct("person_id", "name"))).alias("listed")
-    return (counted.join(groups, "group").select("group", "films", F.explode("people").alias("person_id")).join(people, "person_id")
+    return (reduce(DataFrame.unionByName, counted).select("group", "films", F.explode("people").alias("person_id")).join(people, "person_id")
             .groupBy("group", "films").agg(listed)
             .select(name(F.col("listed")["person_id"]).alias("person_ids"), F.concat_ws(SEP, F.col("listed")["name"]).alias("names"),
                     F.size("listed").alias("people"), "films"))

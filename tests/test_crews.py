@@ -3,7 +3,7 @@
 import pytest
 
 import marquee.queries as Q
-from marquee.plans.crews import recurring_crews
+from marquee.plans.crews import _met, recurring_crews
 from marquee.plans.people import film_credits
 from marquee.schemas import FILM_LINES
 from marquee.sources.tables import load_table
@@ -45,3 +45,13 @@ def test_groups_within_groups(spark):
         got = recurring_crews(lines, least, times).collect()
         assert {r["person_ids"]: (r["people"], r["films"]) for r in got} == _enumerated(_films(lines), least, times)
     assert recurring_crews(lines.limit(0)).collect() == []
+
+
+def test_films_that_share_one_person_are_not_compared(spark):
+    # Person 1 is in every film; films 0 and 1 also share two others, all further films nobody.
+    films = spark.createDataFrame([(i, [100 * i + 10, *([2, 3] if i < 2 else []), 1, *range(100 * i + 11, 100 * i + 14)]) for i in range(30)],
+                                  "film long, others array<long>")
+    groups = films.selectExpr("film as group", "others as people")
+    for least in (3, 4):
+        met = {(r["people"][0] // 100, r["film"]) for r in _met(groups, films, least).filter("group < film").collect()}
+        assert met == {(0, 1)}
