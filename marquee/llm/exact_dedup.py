op5_exact_dedup: move only texts that may have a copy

Symptom: Finding exact copies shuffled more data than it read, 670 MB for 0.51 GB of documents (1,314 MB a GB).
Evidence: One stage sent every text to a join with the digests that occur twice, 514 MB for 32,468 matching rows of 256,410; the copies were then shuffled twice more, and single texts went through two joins and groupings that only copies need.
Fix: Spark's runtime Bloom filter, at most 8 MB at any data size, drops texts without a copy at the scan; equal texts are merged before they are sent and compared byte for byte in one aggregation; only digests with copies are grouped and joined.
Effect: at 0.6 GB of input CPU 353 -> 363 s, shuffle 0.86 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.29 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 135 -> 101 MB; at 6 GB of input CPU 1403 -> 1124 s, shuffle 8.58 -> 1.45 GB, spill 0.00 -> 0.00 GB, read 14.51 -> 12.91 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 204 -> 102 MB; with hot keys, at 0.6 GB of input CPU 298 -> 270 s, shuffle 0.28 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.42 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 102 -> 101 MB.

@@ -6,14 +6,18 @@ how many rows had it, and which row stays (its id locates the content).  The
 store has no watermark, so a copy is recognised however much later it comes,
 and its checkpoint lets a stopped run go on where it was.
 
-A digest is only a hint: all rows that hit an entry are compared with the row
-that stays byte for byte, and texts that merely share a digest are told apart.
+A digest is only a hint: all texts that hit an entry are compared byte for byte,
+and texts that merely share a digest are told apart.  Only these texts leave the
+scan, as a Bloom filter of their digests holds most others back there.
 
 Everything is written with DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +27,8 @@ from marquee.session import new_run_dir
 WHITE_SPACE = " \t\n\v\f\r"
 #: Memory for the keyed state on each executor; the rest is on disk.
 STATE_MB = 200
+#: Size of the Bloom filter; with ten bits a key, it lets some 1 % of the other texts pass.
+BITS_PER_KEY = 10
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -43,10 +49,33 @@ def _stays() -> Column:
     return F.min(F.struct((-F.col("points")).alias("order"), F.col("doc_id")))
 
 
-def digest_state(spark: SparkSession, prints: str, schema: str, state: str) -> DataFrame:
+@contextmanager
+def _filtered_scans(spark: SparkSession, keys: int) -> Iterator[None]:
+    """Joins run inside drop rows at the scan by a Bloom filter of the other side's keys.
+
+    Spark has this filter, but by default only uses it for few keys and very large
+    scans.  It is sized for `keys` keys, up to Spark's `maxNumBits` (8 MB).  With far
+    more keys it lets more rows pass; results are the same with and without it."""
+    settings = {f"spark.sql.optimizer.runtime.bloomFilter.{name}": value for name, value in {
+        "enabled": "true", "applicationSideScanSizeThreshold": "0", "creationSideThreshold": str(10**18),
+        "expectedNumItems": str(keys), "maxNumItems": str(keys), "numBits": str(BITS_PER_KEY * keys)}.items()}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def digest_state(spark: SparkSession, prints: str, schema: str, state: str, least: int = 1) -> DataFrame:
     """Run the stream over the fingerprints landed in folder `prints` since the last call.
 
-    Returns one row per digest: digest, copies, stays.  `state` is the folder
+    Returns one row per digest that `least` rows or more have: digest, copies, stays.  `state` is the folder
     of the keyed state; with the same folder, later calls take up new files
     only and return the groups over everything seen so far."""
     session = spark.newSession()
@@ -67,9 +96,10 @@ def digest_state(spark: SparkSession, prints: str, schema: str, state: str) -> D
              .foreachBatch(lambda rows, batch: rows.write.mode("overwrite").parquet(f"{changes}/batch={batch}"))
              .start())
     query.awaitTermination()
-    # Counts only rise and the order of what stays only falls, so the last entry is the extreme one.
+    # Counts only rise and the order of what stays only falls, so the last entry is the extreme one,
+    # and entries below `least` can go before they are grouped.
     return (spark.read.schema("digest string, copies long, stays struct<order: int, doc_id: bigint>").parquet(changes)
-            .groupBy("digest").agg(F.max("copies").alias("copies"), F.min("stays").alias("stays")))
+            .filter(F.col("copies") >= least).groupBy("digest").agg(F.max("copies").alias("copies"), F.min("stays").alias("stays")))
 
 
 def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
@@ -89,23 +119,25 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
     folder = new_run_dir(spark, "exact")
     docs.select(ids, points, digest(text).alias("digest"), *([] if digest is sha256 else [sha256(text).alias("sha256")])).write.parquet(f"{folder}/prints")
     prints = spark.read.parquet(f"{folder}/prints")
-    groups = stored(digest_state(spark, f"{folder}/prints", "doc_id long, points int, digest string", f"{folder}/state"), "groups")
+    # Copies grow with the corpus, so everything is joined with them by a shuffle at every size.
+    copied = stored(digest_state(spark, f"{folder}/prints", "doc_id long, points int, digest string", f"{folder}/state", least=2), "copied").hint("merge")
 
-    # Copies grow with the corpus, so the texts are joined with them by a shuffle at every size.
-    copied = groups.filter("copies > 1").select("digest", F.col("stays.doc_id").alias("keep_id")).hint("merge")
-    hits = stored(docs.select(ids, points, text.alias("content")).withColumn("digest", digest(F.col("content"))).join(copied, "digest"), "hits")
-    # Both sides of the comparison are plain tables, which lets Spark split the rows of a very common text.
-    stay = stored(hits.filter(F.col("doc_id").eqNullSafe(F.col("keep_id"))).groupBy("digest").agg(F.min("content").alias("stays")), "stays")
-    differing = stored(hits.join(stay, "digest").filter("content <> stays").select("digest"), "differing").distinct()
+    # A digest is never null; saying so spares Spark a second hash of every text to test it.
+    texts = docs.select(ids, points, text.alias("content")).withColumn("digest", F.coalesce(digest(F.col("content")), F.lit("")))
+    differing = texts.groupBy("digest").agg(F.count_distinct("content").alias("texts")).filter("texts > 1")
+    # The join changes no result: it is there for its filter, which Spark only builds from a selection of rows.
+    with _filtered_scans(spark, max(1, copied.count())):
+        differing = stored(differing.join(copied.filter("copies > 1"), "digest", "left_semi").select("digest"), "differing")
 
     sha = F.col("digest") if digest is sha256 else F.col("sha256")
-    found = prints.join(groups, "digest")
+    found = prints.join(copied, "digest", "left")
     if not differing.isEmpty():  # texts that share a digest and differ: group these by their bytes
-        apart = hits.join(differing, "digest", "left_semi").groupBy("content").agg(F.count("*").alias("copies"), _stays().alias("stays"))
+        apart = texts.join(differing, "digest", "left_semi").groupBy("content").agg(F.count("*").alias("copies"), _stays().alias("stays"))
         found = found.join(differing, "digest", "left_anti").unionByName(
             prints.join(differing, "digest", "left_semi").join(apart.withColumn("sha256", sha256(F.col("content"))).drop("content"), "sha256"))
-    return found.select("doc_id", F.col("stays.doc_id").alias("keep_id"), F.col("copies").alias("group_size"),
-                        F.col("doc_id").eqNullSafe(F.col("stays.doc_id")).alias("kept"), sha.alias("text_sha256"))
+    keep_id = F.when(F.col("copies").isNull(), F.col("doc_id")).otherwise(F.col("stays.doc_id"))  # a single text stays
+    return found.select("doc_id", keep_id.alias("keep_id"), F.coalesce("copies", F.lit(1)).alias("group_size"),
+                        F.col("doc_id").eqNullSafe(keep_id).alias("kept"), sha.alias("text_sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:

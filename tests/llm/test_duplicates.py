@@ -9,7 +9,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
+from marquee.llm import exact_dedup
+from marquee.llm.exact_dedup import digest_state, drop_exact_duplicates, exact_duplicates
 from marquee.llm.near_dedup import drop_near_duplicates, near_duplicates
 from marquee.llm.repeats import remove_repeats, repeated_strings
 
@@ -37,6 +38,38 @@ def test_exact_copies_also_when_different_texts_share_a_digest(spark, weak):
     assert sorted(map(tuple, exact_duplicates(_table(spark, texts), **options).collect())) == _exact(texts)
 
 
+def test_only_texts_with_copies_leave_the_scan(spark, scratch, monkeypatch):
+    texts, plans, stored = [*ODD, "a  b"], {}, exact_dedup.stored
+    _table(spark, texts).write.parquet(f"{scratch}/docs")
+
+    def planned(df, label):
+        plans[label] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, label)
+
+    monkeypatch.setattr(exact_dedup, "stored", planned)
+    own, unset = (f"spark.sql.optimizer.runtime.bloomFilter.{name}" for name in ("numBits", "applicationSideScanSizeThreshold"))
+    spark.conf.set(own, "4096")
+    try:
+        found = exact_duplicates(spark.read.parquet(f"{scratch}/docs"))
+        assert sorted(map(tuple, found.collect())) == _exact(texts)
+        assert (spark.conf.get(own), spark.conf.get(unset, None)) == ("4096", None)
+    finally:
+        spark.conf.unset(own)
+    moving_texts = [plan for plan in plans.values() if re.search(r"Exchange hashpartitioning.*\n(.*\n)*.*FileScan parquet \[[^]]*text#", plan)]
+    assert moving_texts and all("might_contain" in plan for plan in moving_texts)
+
+
+def test_keyed_state_goes_on_with_new_files_and_passes_over_rare_digests(spark, scratch):
+    schema, seen = "doc_id long, points int, digest string", []
+    for rows in ([(5, 1, "a"), (2, 1, "b"), (3, 1, "c"), (4, 1, "c")], [(1, 1, "a"), (6, 2, "c"), (7, 1, "d")]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(f"{scratch}/prints")
+        found = digest_state(spark, f"{scratch}/prints", schema, f"{scratch}/state", least=2)
+        seen.append(sorted((r.digest, r.copies, r.stays.doc_id) for r in found.collect()))
+    assert seen == [[("c", 2, 3)], [("a", 2, 1), ("c", 3, 6)]]
+    everything = digest_state(spark, f"{scratch}/prints", schema, f"{scratch}/state")
+    assert sorted((r.digest, r.copies) for r in everything.collect()) == [("a", 2), ("b", 1), ("c", 3), ("d", 1)]
+
+
 def _near(texts, threshold=85):
     sets = []
     for text in texts:
